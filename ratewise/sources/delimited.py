@@ -27,9 +27,15 @@ def _field_text(field: T.StructField) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
+def joined_text(df: DataFrame, sep: str, cols: list[str] | None = None) -> Column:
+    """The columns ``cols`` (default all) rendered as one separator-joined text."""
+    fields = [df.schema[c] for c in cols] if cols else list(df.schema.fields)
+    return F.concat_ws(sep, *[_field_text(f) for f in fields])
+
+
 def render_lines(df: DataFrame, sep: str) -> DataFrame:
     """One ``value`` line per row: fields joined by ``sep``, null as empty."""
-    return df.select(F.concat_ws(sep, *[_field_text(f) for f in df.schema.fields]).alias("value"))
+    return df.select(joined_text(df, sep).alias("value"))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", overwrite: bool = True) -> None:

@@ -104,3 +104,26 @@ def test_resumable_load_redo_after_crash_before_progress(spark, sf001, scratch_d
     shutil.copytree(root + "/records", root + "2/records")
     out = L.load_review_files(spark, raw, root + "2")
     assert_same_rows(out.toPandas(), TJ.load_review_text(raw).toPandas())
+
+
+def test_nightly_refresh(spark, sf001, scratch_dir):
+    from ratewise.plans import refresh
+    out = scratch_dir + "/nightly"
+    args = (tables.businesses(spark, sf001), tables.reviews(spark, sf001),
+            tables.business_lines(spark, sf001), tables.review_lines(spark, sf001))
+    lines = refresh.nightly_review_refresh(spark, *args, out).toPandas()
+    assert set(lines.report) == {"top_rated_in_region", "most_reviewed_outside",
+                                 "top_rated_details"}
+    biz = spark.read.parquet(out + "/businesses")
+    assert biz.count() == biz.select("business_id").distinct().count()
+    rev = spark.read.parquet(out + "/reviews")
+    assert rev.count() == rev.select("review_id").distinct().count()
+    # text records are newer: every loaded business record wins for its id
+    loaded = TJ.latest_business_records(TJ.load_business_text(args[2])).select(
+        "business_id", F.col("full_address").alias("loaded_address"))
+    joined = loaded.join(biz, "business_id").where(
+        ~F.col("full_address").eqNullSafe(F.col("loaded_address")))
+    assert joined.count() == 0
+    # running it again with the same text changes nothing
+    again = refresh.nightly_review_refresh(spark, *args, scratch_dir + "/nightly2").toPandas()
+    assert_same_rows(again, lines)
