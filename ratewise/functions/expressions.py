@@ -3,15 +3,17 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed by field trimming: every code point from U+0000 to U+0020.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x00, 0x21))
 
-# A finite decimal number: optional sign, digits with an optional fraction
-# (or a bare fraction), optional exponent. NaN, Infinity, commas and words fail.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits with an optional fraction (or a
+# bare fraction). NaN, Infinity, exponents, commas and words fail.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def col_of(c) -> Column:
@@ -24,26 +26,29 @@ def trim_control(c) -> Column:
 
 
 def empty_to_null(c) -> Column:
-    c = col_of(c)
-    return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
+    return F.nullif(col_of(c), F.lit(""))
 
 
-def strip_trailing_separators(c, sep_regex: str) -> Column:
-    return F.regexp_replace(col_of(c), f"(?:{sep_regex})+$", "")
+def strip_trailing_separators(c, sep: str) -> Column:
+    """Drop trailing separators: a character-set trim for a one-character
+    separator, a regular expression otherwise."""
+    if len(sep) == 1:
+        return F.rtrim(col_of(c), F.lit(sep))
+    return F.regexp_replace(col_of(c), f"(?:{re.escape(sep)})+$", "")
 
 
-def split_fields(c, sep_regex: str) -> Column:
-    """Split on a separator, dropping trailing empty fields.
+def split_fields(c, sep: str) -> Column:
+    """Split on the literal separator ``sep``, dropping trailing empty fields.
 
     Text that is empty after dropping trailing separators has no fields.
     """
-    stripped = strip_trailing_separators(c, sep_regex)
+    stripped = strip_trailing_separators(c, sep)
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, sep_regex, -1))
+        F.split(stripped, re.escape(sep), -1))
 
 
-def field_count(c, sep_regex: str) -> Column:
-    return F.size(split_fields(c, sep_regex))
+def field_count(c, sep: str) -> Column:
+    return F.size(split_fields(c, sep))
 
 
 def is_blank(c) -> Column:
@@ -52,10 +57,14 @@ def is_blank(c) -> Column:
 
 
 def finite_decimal(c) -> Column:
-    """Parse text as a finite double, or null when it is not a decimal number."""
+    """Parse text as a finite double, or null when it is not a decimal number.
+
+    The pattern admits no NaN or Infinity spelling, and text of at most 308
+    characters cannot exceed the largest double, so every accepted value is
+    finite.
+    """
     c = col_of(c)
-    parsed = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
-    return F.when(~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf"))), parsed)
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.length(c) <= 308), c.try_cast("double"))
 
 
 def whole_match(c, regex: str) -> Column:

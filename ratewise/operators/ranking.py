@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.session import checkpoint_root
+from ratewise.session import materialize
 
 
 def order_spec(desc: Sequence[str] = (), asc: Sequence[str] = (),
@@ -62,13 +62,12 @@ def full_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     sizes of all earlier partitions. Only the per-partition counts -- one
     number per partition -- are combined across partitions.
     """
-    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     sorted_df = sorted_df.withColumn("_mono", F.monotonically_increasing_id())
     # Materialise once in the shared checkpoint folder so the counts and the
     # indexed rows come from the very same partitions (and survive a lost
     # executor without re-sampling the range boundaries).
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(sorted_df, "ranked")
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -9,11 +9,12 @@ its members; an empty cluster keeps its centroid. Iteration stops when no
 centroid moves by ``tol`` or more, or after ``max_passes`` assignment passes;
 the last assignment is the result.
 
-Distribution: the points stay partitioned on the executors (persisted once).
-Assignment is a vectorised numpy step per Arrow batch against the k
-centroids shipped with the task; the update is a built-in grouped sum per
-cluster (partial sums per partition, then one tiny shuffle). Only the k
-centroids -- k x width numbers -- travel to the driver each pass.
+Distribution: the points are repartitioned to about 64 MB per partition and
+kept on the executors. Each pass is one vectorised numpy step per Arrow
+batch against the k centroids shipped with the task, which reduces the
+batch at once to k partial (count, sum) rows; one small shuffle adds those
+up per cluster. Only the k centroids -- k x width numbers -- travel to the
+driver each pass.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.ranking import top_k_per_group
+from ratewise.session import partitions_for
 from ratewise.sources import tables
 
 WIDTH = 100
@@ -79,32 +81,60 @@ def assign(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     return points.mapInPandas(nearest, schema)
 
 
-def _update(assigned: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """New centroids (empty clusters keep theirs) and cluster sizes."""
-    k, width = centroids.shape
-    sums = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.sum(F.col("features")[i]) for i in range(width)]).alias("s"))
-    new = centroids.copy()
+def _update(points: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One Lloyd pass: assign, then move each centroid to its members' mean
+    (an empty cluster keeps its centroid). Returns (new centroids, sizes).
+
+    Each Arrow batch is assigned with numpy and reduced at once to k partial
+    (count, sum) rows, so the shuffle carries k rows per batch, not one row
+    per point; the final sums per cluster are built-in aggregates.
+    """
+    c = np.asarray(centroids, dtype=np.float64)
+    k, width = c.shape
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy())
+            best = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+            n = np.bincount(best, minlength=k)
+            sums = np.zeros((k, width))
+            np.add.at(sums, best, x)
+            used = n > 0
+            yield pd.DataFrame({"cluster": np.arange(k)[used].astype("int32"),
+                                "n": n[used].astype("int64"), "s": list(sums[used])})
+
+    partial = points.mapInPandas(partial_sums, "cluster int, n long, s array<double>")
+    totals = partial.groupBy("cluster").agg(
+        F.sum("n").alias("n"), F.array(*[F.sum(F.col("s")[i]) for i in range(width)]).alias("s"))
+    new = c.copy()
     sizes = np.zeros(k, dtype=np.int64)
-    for r in sums.collect():
+    for r in totals.collect():
         sizes[r["cluster"]] = r["n"]
         new[r["cluster"]] = np.array(r["s"], dtype=np.float64) / r["n"]
     return new, sizes
 
 
+def _sized(points: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Repartition the points to about 64 MB per partition and keep them on
+    the executors for the iterations."""
+    n = points.count()
+    return points.repartition(partitions_for(n * width * 8.0)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+
+
 def kmeans(points: DataFrame, k: int = K, seed: int | str = 0, max_passes: int = MAX_PASSES,
            tol: float = TOL):
     """Run Lloyd's algorithm. Returns (assignment DataFrame with item_id,
     cluster, distance; final centroids array; sizes array)."""
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = _sized(points)
     centroids = _centroid_matrix(seed_points(points, k, seed), k)
     sizes = np.zeros(k, dtype=np.int64)
     used = centroids
     for _ in range(int(max_passes)):
         used = centroids
-        assigned = assign(points, used)
-        centroids, sizes = _update(assigned, used)
+        centroids, sizes = _update(points, used)
         moved = np.sqrt(((centroids - used) ** 2).sum(axis=1)).max()
         if moved < tol:
             break

@@ -12,8 +12,9 @@ factors and one grouped aggregate of the rank*(rank+1)/2 Gram entries and
 the rank right-hand-side entries -- built-in sums, so a popular movie or a
 busy user is reduced map-side to one partial row per partition. The small
 per-key systems are then solved in Arrow batches with numpy. After each
-half-step the factor table is checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor recompute only one step.
+half-step the factor table is written to the shared checkpoint folder and
+read back, which cuts the lineage and lets a lost executor recompute only
+one step.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.expressions import dot
 from ratewise.operators.ranking import top_k_per_group
-from ratewise.session import checkpoint_root
+from ratewise.session import materialize
 from ratewise.sources import tables
 
 RANK = 5
@@ -129,13 +130,12 @@ def run_ridge_user_step(spark: SparkSession, folder: str) -> DataFrame:
 def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, rounds: int = ROUNDS,
         init: str = "hash"):
     """Train (user_factors, item_factors), each (id, factors), users first."""
-    checkpoint_root(ratings.sparkSession)
     r = ratings.select("user_id", "item_id", "rating").persist()
-    items = start_factors(r, "item", rank, init).checkpoint(eager=True)
+    items = materialize(start_factors(r, "item", rank, init), "als-items")
     users = None
     for _ in range(int(rounds)):
-        users = ridge_step(r, items, "user_id", "item_id", rank, reg).checkpoint(eager=True)
-        items = ridge_step(r, users, "item_id", "user_id", rank, reg).checkpoint(eager=True)
+        users = materialize(ridge_step(r, items, "user_id", "item_id", rank, reg), "als-users")
+        items = materialize(ridge_step(r, users, "item_id", "user_id", rank, reg), "als-items")
     if users is None:
         users = start_factors(r, "user", rank, init)
     return users, items

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.session import checkpoint_root, scratch_path
+from ratewise.session import checkpoint_root, materialize, scratch_path
 from ratewise.sources import delimited, records, tables
 
 REVIEW_TEXT_SCHEMA = T.StructType([
@@ -93,13 +93,13 @@ def load_review_files_once(spark: SparkSession, review_lines: DataFrame, out_roo
     pending = review_lines.select("file").distinct().join(done, "file", "left_anti")
     if max_files is not None:
         pending = pending.orderBy("file").limit(int(max_files))
-    pending = pending.checkpoint(eager=True)
+    pending = materialize(pending, "pending-files")
     n = pending.count()
     if n == 0:
         return 0
     lines = review_lines.join(F.broadcast(pending), "file", "left_semi")
     units = records.review_units(lines).withColumn("file_key", F.xxhash64("file"))
-    units = units.checkpoint(eager=True)
+    units = materialize(units, "loaded-units")
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.expressions import split_fields, trim_control, empty_to_null
+from ratewise.functions.expressions import split_fields, trim_control
 from ratewise.operators.aggregates import floor_mean
 from ratewise.operators.keyed import latest_per_key
 from ratewise.operators.ranking import order_spec, top_k
@@ -58,7 +58,7 @@ def ids_in_city(business_lines: DataFrame, text: str = "Palo Alto") -> DataFrame
     A map-only job: lines with other than exactly three fields are skipped
     (no repair of broken lines), duplicates are kept.
     """
-    fields = split_fields("line", r"\^")
+    fields = split_fields("line", "^")
     return business_lines.select(fields.alias("f")).where(
         (F.size("f") == 3) & F.get(F.col("f"), 1).contains(F.lit(text))
     ).select(trim_control(F.get(F.col("f"), 0)).alias("business_id"))

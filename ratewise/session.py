@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,9 +62,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back: one job, and the result has no lineage to recompute if an
+    executor is lost (unlike ``checkpoint(eager=True)``, which runs the plan
+    once to count and again to write)."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def local_dir_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.isdir(path.replace("file://", ""))
+# Target bytes per partition for data the library sizes itself.
+PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def partitions_for(n_bytes: float) -> int:
+    """Partitions needed to keep each near ``PARTITION_BYTES``."""
+    return max(1, int(-(-float(n_bytes) // PARTITION_BYTES)))

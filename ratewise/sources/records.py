@@ -30,8 +30,6 @@ smaller) per-chunk summaries.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +45,6 @@ REVIEW_FIELDS = ["review_id", "user_id", "business_id", "stars"]
 BUSINESS_FIELDS = ["business_id", "full_address", "categories"]
 
 
-def _sep_regex(sep: str) -> str:
-    return re.escape(sep)
-
-
 def _last_standalone_before(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Add ``run_start``: line_no of the nearest stand-alone line at or before
     each line in its file (0 when there is none).
@@ -89,7 +83,6 @@ def _fold_runs(short: DataFrame, n_fields: int, sep: str) -> DataFrame:
 
 def _fold_expression(n: int, sep: str):
     """Built-in ``aggregate`` that folds a sorted array of (line_no, line)."""
-    sep_re = _sep_regex(sep)
     empty_units = F.array().cast(
         "array<struct<line_no: bigint, text: string, status: string>>")
     init = F.struct(F.lit(None).cast("string").alias("frag"),
@@ -102,7 +95,7 @@ def _fold_expression(n: int, sep: str):
     def merge(acc, x):
         frag2 = F.concat(F.coalesce(acc["frag"], F.lit("")), x["line"])
         start2 = F.coalesce(acc["start"], x["line_no"])
-        cnt = field_count(frag2, sep_re)
+        cnt = field_count(frag2, sep)
         closed_units = F.when(cnt == n, F.array_append(acc["units"], unit(start2, frag2, "record"))) \
             .otherwise(F.array_append(acc["units"], unit(start2, frag2, "too_many_fields")))
         still_open = cnt < n
@@ -127,9 +120,8 @@ def recover_units(lines: DataFrame, n_fields: int, sep: str = "^",
     or the reject reason ``too_many_fields`` / ``too_few_fields``.
     ``text`` is the unit's lines concatenated, untrimmed.
     """
-    sep_re = _sep_regex(sep)
     base = lines.select("file", "line_no", "line").where(~is_blank("line"))
-    base = base.withColumn("n", field_count("line", sep_re))
+    base = base.withColumn("n", field_count("line", sep))
     base = base.withColumn("standalone", F.col("n") >= n_fields)
 
     alone = base.where("standalone").select(
@@ -145,11 +137,14 @@ def recover_units(lines: DataFrame, n_fields: int, sep: str = "^",
 
 
 def typed_fields(units: DataFrame, names: list[str], sep: str = "^") -> DataFrame:
-    """Split record units into trimmed named fields (empty becomes null)."""
-    parts = split_fields("text", _sep_regex(sep))
-    cols = [empty_to_null(trim_control(F.get(parts, i))).alias(name)
+    """Split record units into trimmed named fields (empty becomes null).
+
+    The split array is its own column, referenced by every field, so the
+    split runs once per unit."""
+    with_parts = units.withColumn("_parts", split_fields("text", sep))
+    cols = [empty_to_null(trim_control(F.get(F.col("_parts"), i))).alias(name)
             for i, name in enumerate(names)]
-    return units.select("file", "line_no", "text", "status", *cols)
+    return with_parts.select("file", "line_no", "text", "status", *cols)
 
 
 def review_units(review_lines: DataFrame, sep: str = "^") -> DataFrame:
@@ -158,7 +153,7 @@ def review_units(review_lines: DataFrame, sep: str = "^") -> DataFrame:
     A record whose stars is not a finite decimal number gets ``bad_number``.
     """
     units = typed_fields(recover_units(review_lines, 4, sep), REVIEW_FIELDS[:3] + ["stars_text"], sep)
-    stars = finite_decimal(F.coalesce(F.col("stars_text"), F.lit("")))
+    stars = finite_decimal("stars_text")
     return units.withColumn("stars", stars).withColumn(
         "status",
         F.when((F.col("status") == "record") & F.col("stars").isNull(), F.lit("bad_number"))

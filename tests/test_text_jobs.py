@@ -13,7 +13,7 @@ from ratewise.plans import text_jobs as TJ
 from ratewise.sources import records, tables
 
 CTL = "".join(chr(c) for c in range(0x21))
-DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 
 
 def fields_of(text: str) -> list[str]:
