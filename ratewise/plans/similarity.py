@@ -1,9 +1,11 @@
 """Item-to-item similarity: Pearson correlation of rating vectors.
 
 Pearson correlation of two vectors equals the cosine of the vectors centred
-on their own means, so every item is first centred and scaled to unit norm
-(an item whose centred vector is zero -- all-zero or constant rows -- has no
-defined similarity and is left out). Similarity is then a dot product.
+on their own means. An item whose centred vector is zero (all-zero or
+constant rows) has no defined similarity and is left out. Candidates are
+found with unit-length centred vectors (a dot product per pair); every
+reported value is then computed exactly from integer sums (see
+:func:`moments`).
 
 * :func:`similar_items` -- one probe against every item (the probe's vector
   travels with the query as a literal; no join).
@@ -42,20 +44,21 @@ BLOCK_ROWS = 2048
 TIE_SLACK = 1e-9
 
 
-def centred(points: DataFrame) -> DataFrame:
-    """(item_id, c, nrm): each vector minus the mean of its elements, and the
-    norm of the result; items with a zero norm are dropped (undefined)."""
-    n = F.size("features")
-    mean = F.aggregate("features", F.lit(0.0), lambda a, x: a + x) / n
-    cent = points.select("item_id", F.transform("features", lambda x: x - mean).alias("c"))
-    norm = F.sqrt(F.aggregate("c", F.lit(0.0), lambda a, x: a + x * x))
-    return cent.select("item_id", "c", norm.alias("nrm")).where(F.col("nrm") > 0)
+def unit_centred(points: DataFrame) -> DataFrame:
+    """(item_id, v): each defined item's vector minus its own mean, scaled to
+    unit norm, computed with numpy per Arrow batch. Used only to pick
+    candidates quickly; reported similarities come from :func:`pearson`."""
 
+    def centre(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["x"].to_numpy())
+            c = x - x.mean(axis=1, keepdims=True)
+            v = c / np.linalg.norm(c, axis=1, keepdims=True)
+            yield pd.DataFrame({"item_id": pdf["item_id"].to_numpy(dtype=np.int64), "v": list(v)})
 
-def unit_centred(points: DataFrame) -> DataFrame:
-    """(item_id, v): centred vectors scaled to unit norm."""
-    return centred(points).select(
-        "item_id", F.transform("c", lambda x: x / F.col("nrm")).alias("v"))
+    return moments(points).select("item_id", "x").mapInPandas(centre, "item_id long, v array<double>")
 
 
 def moments(points: DataFrame) -> DataFrame:
@@ -125,10 +128,8 @@ def similar_items(points: DataFrame, movies: DataFrame, item_id: int, k: int = 5
 def default_probe(matrix: DataFrame) -> int | None:
     """A probe for the registered query: the item rated by most panel users
     (ties to the smallest id)."""
-    points = matrix_points(matrix)
-    defined = centred(points).select("item_id")
-    row = (points.join(defined, "item_id", "left_semi")
-           .select("item_id", F.size(F.filter("features", lambda x: x != 0)).alias("r"))
+    defined = moments(matrix_points(matrix))
+    row = (defined.select("item_id", F.size(F.filter("x", lambda v: v != 0)).alias("r"))
            .orderBy(F.col("r").desc(), "item_id").limit(1).first())
     return None if row is None else int(row["item_id"])
 
