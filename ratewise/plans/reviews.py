@@ -237,20 +237,23 @@ def pairwise_scores(reviews: DataFrame, tail: int = PAIRWISE_TAIL) -> DataFrame:
     """Exact pairwise fold per business without one task per hot business.
 
     ``s -> fl(s + x) / 2`` is monotone in ``s`` and keeps ``s`` between the
-    smallest and largest value seen, so the score equals the fold of the
-    last ``tail`` values started from any state in [min, max]. Folding that
-    tail from both ends of the range brackets the answer; when the two
-    results are the same double, that double is the exact score. The tail
-    is a per-business top-k by seq (a partial limit before the shuffle), so
-    a hot business ships at most ``tail`` rows per partition. Businesses with
-    at most ``tail`` rows are folded exactly from x1; the rare business whose
-    bracket does not close is folded over all its rows in order.
+    smallest and largest value in the table, so a business's score equals
+    the fold of its last ``tail`` values started from some state in that
+    range. Folding the tail from both ends of the range brackets the
+    answer; when the two results are the same double, that double is the
+    exact score. The tail is a per-business top-k by seq, which Spark limits
+    per partition before the shuffle, so a hot business ships at most
+    ``tail + 1`` rows from any partition. A business with at most ``tail``
+    rows is folded exactly from its first value; one whose bracket does not
+    close (not seen in practice) is folded over all its rows in order.
     """
     rows = reviews.where(F.col("business_id").isNotNull() & F.col("stars").isNotNull()) \
         .select("business_id", "seq", "stars")
-    stats = rows.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("stars").alias("lo"), F.max("stars").alias("hi"))
-    last = top_k_per_group(rows, ["business_id"], [F.col("seq").desc()], tail, "_pos")
+    bounds = rows.agg(F.min("stars").alias("lo"), F.max("stars").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return reviews.sparkSession.createDataFrame([], "business_id string, score double")
+    lo, hi = F.lit(float(bounds["lo"])), F.lit(float(bounds["hi"]))
+    last = top_k_per_group(rows, ["business_id"], [F.col("seq").desc()], tail + 1, "_pos")
     tails = last.groupBy("business_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "stars"))).alias("xs"))
 
@@ -258,17 +261,16 @@ def pairwise_scores(reviews: DataFrame, tail: int = PAIRWISE_TAIL) -> DataFrame:
         return F.aggregate(xs, start, lambda s, x: (s + x["stars"]) / F.lit(2.0))
 
     xs = F.col("xs")
-    exact_short = fold_from(xs[0]["stars"], F.slice(xs, 2, tail))
-    joined = tails.join(stats, "business_id").select(
-        "business_id", "n", exact_short.alias("short"),
-        fold_from(F.col("lo"), xs).alias("from_lo"),
-        fold_from(F.col("hi"), xs).alias("from_hi"))
-    decided = joined.select(
+    whole = F.size(xs) <= tail
+    exact = fold_from(xs[0]["stars"], F.slice(xs, 2, tail))
+    recent = F.slice(xs, 2, tail)
+    from_lo, from_hi = fold_from(lo, recent), fold_from(hi, recent)
+    decided = tails.select(
         "business_id",
-        F.when(F.col("n") <= tail, F.col("short"))
-         .when(F.col("from_lo") == F.col("from_hi"), F.col("from_lo")).alias("score"))
-    # Fallback: full ordered fold for any business whose bracket stayed open.
+        F.when(whole, exact).when(from_lo == from_hi, from_lo).alias("score")).persist()
     open_ids = decided.where(F.col("score").isNull()).select("business_id")
+    if open_ids.limit(1).count() == 0:
+        return decided
     full = rows.join(open_ids, "business_id", "left_semi").groupBy("business_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", "stars"))).alias("xs"))
     full_scores = full.select(
