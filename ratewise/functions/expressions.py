@@ -70,15 +70,16 @@ def finite_decimal(c) -> Column:
 def whole_match(c, regex: str) -> Column:
     """True when the whole value matches ``regex`` (case-sensitive).
 
-    ``rlike`` searches, so the pattern is anchored; null never matches.
+    ``rlike`` searches, so the pattern is anchored with ``\\A`` and ``\\z``
+    (``$`` would also match before a final line break); null never matches.
     """
-    return F.coalesce(col_of(c).rlike(f"^(?:{regex})$"), F.lit(False))
+    return F.coalesce(col_of(c).rlike(f"\\A(?:{regex})\\z"), F.lit(False))
 
 
 def not_whole_match(c, regex: str) -> Column:
     """Negation of :func:`whole_match` where a null value qualifies for neither."""
     c = col_of(c)
-    return c.isNotNull() & ~c.rlike(f"^(?:{regex})$")
+    return c.isNotNull() & ~c.rlike(f"\\A(?:{regex})\\z")
 
 
 def double_text(c) -> Column:
