@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.expressions import double_text, not_whole_match, whole_match
+from ratewise.functions.expressions import double_text, not_whole_match
+from ratewise.operators.filters import filter_contains, filter_matches, filter_not_matches
+from ratewise.operators.joins import broadcast_join
 from ratewise.operators.aggregates import bag, count_by, floor_mean, mean_by
 from ratewise.operators.ranking import full_rank, order_spec, top_k, top_k_per_group
 from ratewise.sources import tables
@@ -35,8 +37,7 @@ PAIRWISE_TAIL = 128
 def search_address(businesses: DataFrame, text: str) -> DataFrame:
     """Businesses whose address contains ``text`` (literal, case-sensitive),
     duplicates kept. A street name matches as well as a city."""
-    return businesses.where(F.col("full_address").contains(F.lit(text))).select(
-        "business_id", "full_address")
+    return filter_contains(businesses, "full_address", text).select("business_id", "full_address")
 
 
 def run_search_address(spark: SparkSession, folder: str, text: str = "Stanford") -> DataFrame:
@@ -55,7 +56,7 @@ WHERE contains(full_address, 'Stanford')
 
 def _region_rows(reviews: DataFrame, businesses: DataFrame, regex: str) -> DataFrame:
     means = mean_by(reviews, "business_id", "stars", "avg_stars")
-    region = businesses.where(whole_match("full_address", regex)).select(*BUSINESS_COLS)
+    region = filter_matches(businesses, "full_address", regex).select(*BUSINESS_COLS)
     # The join shuffles both sides on business_id; the distinct groups on a
     # superset of that key, so it reuses the join's partitioning.
     return region.join(means, "business_id").select(*BUSINESS_COLS, "avg_stars").distinct()
@@ -130,7 +131,8 @@ def top_rated_details_broadcast(reviews: DataFrame, businesses: DataFrame,
     proven bound) is broadcast, so the business table is never shuffled for
     the join."""
     ranked = _ranked_means(reviews, k)
-    joined = businesses.select(*BUSINESS_COLS).join(F.broadcast(ranked), "business_id")
+    joined = broadcast_join(businesses.select(*BUSINESS_COLS), ranked, "business_id",
+                            known_rows=k)
     return joined.select(*BUSINESS_COLS, "avg_stars", "rank").distinct()
 
 
@@ -165,7 +167,7 @@ def most_reviewed_outside(reviews: DataFrame, businesses: DataFrame,
                           regex: str = DEFAULT_REGION, k: int = 10) -> DataFrame:
     """The k most-reviewed distinct business rows whose whole address does
     not match ``regex`` (null addresses never qualify)."""
-    outside = businesses.where(not_whole_match("full_address", regex)).select(*BUSINESS_COLS)
+    outside = filter_not_matches(businesses, "full_address", regex).select(*BUSINESS_COLS)
     rows = outside.join(_outside_counts(reviews), "business_id").select(
         *BUSINESS_COLS, "n_reviews").distinct()
     return top_k(rows, order_spec(desc=["n_reviews"], asc=BUSINESS_COLS), k)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.expressions import split_fields, trim_control
 from ratewise.operators.aggregates import floor_mean
+from ratewise.operators.joins import broadcast_join, lookup_join
 from ratewise.operators.keyed import latest_per_key
 from ratewise.operators.ranking import order_spec, top_k
 from ratewise.sources import records, tables
@@ -93,10 +94,10 @@ def top_rated_floor_details(review_lines: DataFrame, business_lines: DataFrame,
     business record; ids without one drop out. The k ranked ids are
     broadcast to cut the business records down before the reduction."""
     ranked = top_rated_floor(review_lines, k)
-    biz = load_business_text(business_lines).join(
-        F.broadcast(ranked.select("business_id")), "business_id", "left_semi")
+    biz = broadcast_join(load_business_text(business_lines), ranked.select("business_id"),
+                         "business_id", "left_semi", known_rows=k)
     latest = latest_business_records(biz).select("business_id", "full_address", "categories")
-    return latest.join(F.broadcast(ranked), "business_id").select(
+    return broadcast_join(latest, ranked, "business_id", known_rows=k).select(
         "business_id", "full_address", "categories", "avg_stars", "rank")
 
 
@@ -112,10 +113,10 @@ def ratings_in_city(review_lines: DataFrame, business_lines: DataFrame,
 
     The business side has one row per id, so a business listed twice never
     doubles its reviews (a lookup join, never a multiplying one)."""
-    latest = latest_business_records(load_business_text(business_lines))
-    matching = latest.where(F.col("full_address").contains(F.lit(text))).select("business_id")
+    businesses = load_business_text(business_lines).where(F.col("business_id").isNotNull())
     revs = load_review_text(review_lines)
-    return revs.join(matching, "business_id", "left_semi").select("user_id", "stars")
+    return lookup_join(revs, businesses, "business_id", ["file", "line_no"],
+                       F.col("full_address").contains(F.lit(text))).select("user_id", "stars")
 
 
 def run_ratings_in_city(spark: SparkSession, folder: str, text: str = "Stanford,") -> DataFrame:

@@ -86,3 +86,63 @@ def round_trips(df: DataFrame, sep: str) -> Column:
         for i, text in enumerate(rendered):
             ok = ok & (F.get(parts, i) == text)
     return ok
+
+
+RATINGS_TEXT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("ts", T.LongType()),
+])
+
+MOVIES_TEXT_SCHEMA = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("genres", T.StringType()),
+])
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """``user::item::rating::ts`` lines as typed ratings."""
+    return read_delimited(spark, path, RATINGS_TEXT_SCHEMA, sep="::")
+
+
+def read_movies(spark: SparkSession, path: str) -> DataFrame:
+    """``item::title::genres`` lines; titles may hold commas, quotes and
+    single colons."""
+    return read_delimited(spark, path, MOVIES_TEXT_SCHEMA, sep="::")
+
+
+def parse_matrix(lines: DataFrame, width: int | None = None,
+                 value_col: str = "value") -> DataFrame:
+    """Space-separated matrix lines (an id, then the row's values) as
+    (item_id, features array<double>). With ``width``, rows of any other
+    width are dropped; values that are not numbers become null."""
+    parts = F.split(F.trim(F.col(value_col)), " +", -1)
+    out = lines.select(
+        F.get(parts, 0).try_cast("long").alias("item_id"),
+        F.transform(F.slice(parts, 2, F.size(parts) - 1),
+                    lambda x: x.try_cast("double")).alias("features"))
+    out = out.where(F.col("item_id").isNotNull())
+    if width is not None:
+        out = out.where(F.size("features") == int(width))
+    return out
+
+
+def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
+    """Read a dense item-by-user matrix from space-separated text."""
+    return parse_matrix(spark.read.text(path), width)
+
+
+def write_matrix(matrix: DataFrame, path: str) -> None:
+    """Write (item_id, features) as space-separated text lines."""
+    line = F.concat_ws(" ", F.col("item_id").cast("string"),
+                       F.array_join(F.transform("features", lambda x: x.cast("string")), " "))
+    matrix.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+def matrix_long(matrix: DataFrame) -> DataFrame:
+    """The long form of a dense matrix: (item_id, user_index, rating) for
+    every non-zero entry."""
+    return matrix.select("item_id", F.posexplode("features").alias("user_index", "rating")) \
+        .where(F.col("rating") != 0)

@@ -142,7 +142,9 @@ def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: st
     table is the latest published row per day.
     """
     spark = ratings_stream.sparkSession
-    dated = ratings_stream.withColumn("day", F.to_date(F.timestamp_seconds("ts")))
+    # UTC calendar day straight from epoch seconds, whatever the session time zone
+    dated = ratings_stream.withColumn(
+        "day", F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
