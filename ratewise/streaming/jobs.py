@@ -20,6 +20,8 @@ from ratewise.sources import records
 from ratewise.streaming.changelog import append_batch, latest_view, run_to_end, table_stream
 
 REGION = ".*CA.*"
+# Ratings can arrive up to this many days after their timestamp.
+LATENESS_DAYS = 40
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
@@ -133,38 +135,42 @@ def run_stream_review_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # Daily rating counts with late rows
 # --------------------------------------------------------------------------
 
-def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Per UTC day of ts: rows, distinct users and mean rating, with rows
-    up to 40 days late counted in their own day.
+def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: str,
+                        lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Per UTC day of ts: rows, distinct users and mean rating; rows up to
+    ``lateness_days`` late are counted in their own day.
 
-    Each batch appends per-day partial sums and its distinct (day, user)
-    pairs to two logs, then republishes the days it touched. The final
-    table is the latest published row per day.
+    The state store keeps running (rows, star sum) per (day, user) under an
+    event-time watermark one day wider than the lateness bound, so a day's
+    state is dropped only once no row can still arrive for it. Each batch
+    publishes the (day, user) totals it changed, then republishes the days
+    it touched; the final table is the latest published row per day.
     """
     spark = ratings_stream.sparkSession
-    # UTC calendar day straight from epoch seconds, whatever the session time zone
-    dated = ratings_stream.withColumn(
-        "day", F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int")))
+    timed = ratings_stream.withColumn("event_time", F.timestamp_seconds("ts")) \
+        .withWatermark("event_time", f"{int(lateness_days) + 1} days")
+    per_user_day = timed.groupBy(F.window("event_time", "1 day").alias("w"), "user_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("rating").alias("sum_rating"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.sum("rating").alias("sum_rating"))
-        pairs = batch.select("day", "user_id").distinct()
-        append_batch(sums, f"{out_root}/sums", batch_id)
-        append_batch(pairs, f"{out_root}/pairs", batch_id)
-        touched = sums.select("day")
-        all_sums = spark.read.parquet(f"{out_root}/sums").where(F.col("batch_id") <= batch_id)
-        all_pairs = spark.read.parquet(f"{out_root}/pairs").where(F.col("batch_id") <= batch_id)
-        day_sums = all_sums.join(touched, "day", "left_semi").groupBy("day").agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("sum_rating").alias("sum_rating"))
-        day_users = all_pairs.join(touched, "day", "left_semi").select("day", "user_id") \
-            .distinct().groupBy("day").agg(F.count(F.lit(1)).alias("n_users"))
-        published = day_sums.join(day_users, "day").select(
-            "day", F.col("n_rows").cast("long"), "n_users",
-            (F.col("sum_rating") / F.col("n_rows")).alias("mean_rating"))
-        append_batch(published, f"{out_root}/days", batch_id)
-
-    run_to_end(_start(dated, handle, checkpoint))
+        # UTC calendar day straight from epoch seconds, whatever the session time zone
+        day = F.date_from_unix_date(
+            F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
+        changed = batch.select(day.alias("day"), "user_id", "n_rows", "sum_rating")
+        append_batch(changed, f"{out_root}/pairs", batch_id)
+        pairs = spark.read.parquet(f"{out_root}/pairs").where(F.col("batch_id") <= batch_id)
+        touched = pairs.where(F.col("batch_id") == batch_id).select("day").distinct()
+        row = F.struct("n_rows", "sum_rating")
+        current = pairs.join(touched, "day", "left_semi").groupBy("day", "user_id").agg(
+            F.max_by(row, F.col("batch_id")).alias("r"))
+        days = current.groupBy("day").agg(
+            F.sum("r.n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"),
+            F.sum("r.sum_rating").alias("sum_rating"))
+        append_batch(days.select("day", F.col("n_rows").cast("long"), "n_users",
+                                 (F.col("sum_rating") / F.col("n_rows")).alias("mean_rating")),
+                     f"{out_root}/days", batch_id)
+
+    run_to_end(_start(per_user_day, handle, checkpoint, "update"))
     return latest_view(spark, f"{out_root}/days", ["day"]).select(
         "day", "n_rows", "n_users", "mean_rating")
 

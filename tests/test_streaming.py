@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratewise.plans import reviews as R
@@ -27,6 +28,16 @@ def land(df, landing: str, parts: int, start: int = 0):
         chunk.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"part-{start + p}"))
 
 
+def land_in_order(df, landing: str, parts: int, start: int = 0):
+    """Write ``df`` as ``parts`` files that keep its row (arrival) order."""
+    pos = df.withColumn("_i", F.monotonically_increasing_id())
+    pos = pos.withColumn("_r", F.row_number().over(Window.orderBy("_i")) - 1)
+    n = pos.count()
+    for p in range(parts):
+        chunk = pos.where((F.col("_r") * parts / n).cast("int") == p).drop("_i", "_r")
+        chunk.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"part-{start + p}"))
+
+
 def two_runs(spark, df, name, scratch, job, **kw):
     """Land half the files, run, land the rest, restart from the same
     checkpoint and run again."""
@@ -53,8 +64,15 @@ def test_running_stats_stream(spark, odd_dir, scratch_dir):
 
 
 def test_daily_counts_stream(spark, sf001, scratch_dir):
+    # ratings arrive in table order, late rows at most 40 days behind
     rat = tables.ratings(spark, sf001)
-    got = two_runs(spark, rat, "ratings", scratch_dir, J.daily_rating_counts).toPandas()
+    landing = os.path.join(scratch_dir, "landing")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    land_in_order(rat, landing, 4)
+    J.daily_rating_counts(path_stream(spark, landing + "/part-[01]", SCHEMAS["ratings"], 1),
+                          out, ckpt)
+    got = J.daily_rating_counts(path_stream(spark, landing + "/*", SCHEMAS["ratings"], 1),
+                                out, ckpt).toPandas()
     exp = duck(sf001, J.DAILY_RATING_COUNTS_SQL)
     exp["day"] = pd.to_datetime(exp["day"]).dt.date
     assert_same_rows(got, exp)
