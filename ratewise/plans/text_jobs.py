@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.expressions import split_fields, trim_control
+from ratewise.functions.expressions import is_blank, split_fields, trim_control
 from ratewise.operators.aggregates import floor_mean
 from ratewise.operators.joins import broadcast_join, lookup_join
 from ratewise.operators.keyed import latest_per_key
@@ -134,3 +134,29 @@ SELECT regexp_replace(parts[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS busin
 FROM f
 WHERE stripped <> '' AND len(parts) = 3 AND contains(parts[2], 'Palo Alto')
 """
+
+
+def review_load_audit(review_lines: DataFrame) -> DataFrame:
+    """Per raw review file: lines, blank lines, accepted records and rejected
+    units by reason -- a quality report to watch exports over time.
+
+    Both sides are per-file aggregates (partial before the shuffle), joined
+    on the file name."""
+    lines = review_lines.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(is_blank("line"), F.lit(1))).alias("n_blank"))
+    units = records.review_units(review_lines)
+    status = F.col("status")
+    per_file = units.groupBy("file").agg(
+        F.count(F.when(status == "record", F.lit(1))).alias("n_records"),
+        F.count(F.when(status == "too_many_fields", F.lit(1))).alias("n_too_many_fields"),
+        F.count(F.when(status == "too_few_fields", F.lit(1))).alias("n_too_few_fields"),
+        F.count(F.when(status == "bad_number", F.lit(1))).alias("n_bad_number"))
+    out = lines.join(per_file, "file", "left")
+    counts = ["n_records", "n_too_many_fields", "n_too_few_fields", "n_bad_number"]
+    return out.select("file", "n_lines", "n_blank",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def run_review_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return review_load_audit(tables.review_lines(spark, folder))

@@ -200,3 +200,18 @@ def test_top_rated_floor_details_and_ratings_in_city(spark, sf001):
     match = {b for b, p in last.items() if p[1] is not None and "Stanford," in p[1]}
     exp_city = srt((r[1], r[3]) for r in acc if r[2] in match)
     assert tuples(TJ.ratings_in_city(rl, bl)) == exp_city
+
+
+def test_review_load_audit(spark, odd_dir):
+    raw = tables.review_lines(spark, odd_dir)
+    lines = lines_of(raw)
+    acc, rej = expected_reviews(lines)
+    got = {r.file: r for r in TJ.review_load_audit(raw).collect()}
+    for f in {x[0] for x in lines}:
+        mine = [x for x in lines if x[0] == f]
+        r = got[f]
+        assert r.n_lines == len(mine)
+        assert r.n_blank == sum(1 for x in mine if x[2].strip(CTL) == "")
+        assert r.n_records == sum(1 for x in acc if x[4] == f)
+        for reason in ("too_many_fields", "too_few_fields", "bad_number"):
+            assert getattr(r, "n_" + reason) == sum(1 for x in rej if x[0] == f and x[3] == reason)
