@@ -151,6 +151,18 @@ def run_kmeans_seeds(spark: SparkSession, folder: str, k: int = K, seed: int = 0
     return seeds
 
 
+KMEANS_SEEDS_SQL = """
+WITH points AS (
+  SELECT DISTINCT item_id, CAST(features AS DOUBLE[]) AS features
+  FROM item_user_matrix WHERE len(features) = 100
+)
+SELECT CAST(row_number() OVER (ORDER BY md5('0:' || CAST(item_id AS VARCHAR)), item_id) - 1
+            AS INTEGER) AS cluster,
+       item_id, features
+FROM points ORDER BY md5('0:' || CAST(item_id AS VARCHAR)), item_id LIMIT 10
+"""
+
+
 def run_assign_nearest_centroid(spark: SparkSession, folder: str, k: int = K,
                                 seed: int = 0) -> DataFrame:
     points = matrix_points(tables.item_user_matrix(spark, folder))

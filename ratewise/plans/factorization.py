@@ -127,6 +127,12 @@ def run_ridge_user_step(spark: SparkSession, folder: str) -> DataFrame:
     return ridge_user_step(tables.ratings(spark, folder))
 
 
+RIDGE_USER_STEP_SQL = """
+SELECT user_id, [v, v, v, v, v] AS factors
+FROM (SELECT user_id, 0.5 * sum(rating) / (1 + 1.25 * count(*)) AS v FROM ratings GROUP BY user_id)
+"""
+
+
 def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, rounds: int = ROUNDS,
         init: str = "hash"):
     """Train (user_factors, item_factors), each (id, factors), users first."""

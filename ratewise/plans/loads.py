@@ -37,6 +37,11 @@ def run_review_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                   scratch_path(spark, "review-text"))
 
 
+REVIEW_TEXT_ROUND_TRIP_SQL = """
+SELECT review_id, user_id, business_id, stars FROM reviews
+"""
+
+
 def movie_text_round_trip(spark: SparkSession, movies: DataFrame, path: str,
                           rejects_path: str | None = None) -> DataFrame:
     """Write movies as ``item_id::title::genres`` text and read them back.
@@ -60,6 +65,16 @@ def run_movie_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                  scratch_path(spark, "movie-text-rejects"))
 
 
+MOVIE_TEXT_ROUND_TRIP_SQL = r"""
+SELECT item_id, title, genres FROM movies
+WHERE NOT contains(title, '::') AND NOT contains(genres, '::')
+  AND NOT regexp_matches(title, '[\n\r]') AND NOT regexp_matches(genres, '[\n\r]')
+  AND NOT ends_with(title, ':') AND NOT starts_with(title, ':')
+  AND NOT ends_with(genres, ':') AND NOT starts_with(genres, ':')
+  AND title <> '' AND genres <> ''
+"""
+
+
 # --------------------------------------------------------------------------
 # Restartable incremental load
 # --------------------------------------------------------------------------

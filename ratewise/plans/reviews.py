@@ -285,6 +285,19 @@ def run_top_rated_pairwise(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return top_rated_pairwise(tables.reviews(spark, folder), k)
 
 
+TOP_RATED_PAIRWISE_SQL = """
+WITH folded AS (
+  SELECT business_id,
+         list_reduce(list(stars ORDER BY seq), lambda acc, x: (acc + x) / 2) AS score
+  FROM reviews WHERE business_id IS NOT NULL AND stars IS NOT NULL
+  GROUP BY business_id
+)
+SELECT business_id, CAST(floor(score) AS DOUBLE) AS avg_stars,
+       CAST(row_number() OVER (ORDER BY floor(score) DESC, business_id) AS INTEGER) AS rank
+FROM folded ORDER BY floor(score) DESC, business_id LIMIT 10
+"""
+
+
 # --------------------------------------------------------------------------
 # Profiles, leaderboards and joins
 # --------------------------------------------------------------------------
@@ -435,6 +448,24 @@ def run_co_reviewed_businesses(spark: SparkSession, folder: str,
     return co_reviewed_businesses(reviews, business_id, k)
 
 
+CO_REVIEWED_BUSINESSES_SQL = """
+WITH probe AS (
+  SELECT business_id FROM reviews WHERE business_id IS NOT NULL
+  GROUP BY business_id ORDER BY count(*) DESC, business_id LIMIT 1
+), users AS (
+  SELECT DISTINCT user_id FROM reviews WHERE business_id = (SELECT business_id FROM probe)
+), shared AS (
+  SELECT r.business_id, count(DISTINCT r.user_id) AS shared
+  FROM reviews r JOIN users u ON r.user_id = u.user_id
+  WHERE r.business_id IS NOT NULL AND r.business_id <> (SELECT business_id FROM probe)
+  GROUP BY r.business_id
+)
+SELECT business_id, CAST(shared AS BIGINT) AS shared,
+       CAST(row_number() OVER (ORDER BY shared DESC, business_id) AS INTEGER) AS rank
+FROM shared ORDER BY shared DESC, business_id LIMIT 10
+"""
+
+
 def dangling_review_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Business ids named by reviews with no business row, with their review
     counts; null ids are counted together in one row."""

@@ -329,3 +329,30 @@ def run_item_similarity_from_ratings(spark: SparkSession, folder: str,
     if item_id is None:
         item_id = most_rated_item(ratings) or 0
     return item_similarity_from_ratings(ratings, item_id)
+
+
+ITEM_SIMILARITY_FROM_RATINGS_SQL = """
+WITH cur AS (
+  SELECT user_id, item_id, rating FROM ratings
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) = 1
+), probe AS (
+  SELECT item_id FROM ratings GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 1
+), n AS (SELECT CAST(count(DISTINCT user_id) AS DOUBLE) AS n FROM ratings),
+sums AS (SELECT item_id, sum(rating) AS sx, sum(rating * rating) AS sxx FROM cur GROUP BY item_id),
+py AS (SELECT user_id, rating AS y FROM cur WHERE item_id = (SELECT item_id FROM probe)),
+cross_sums AS (
+  SELECT c.item_id, sum(c.rating * py.y) AS sxy FROM cur c JOIN py USING (user_id) GROUP BY c.item_id
+), p AS (SELECT sx AS sy, sxx AS syy FROM sums WHERE item_id = (SELECT item_id FROM probe)),
+scored AS (
+  SELECT s.item_id,
+         ((SELECT n FROM n) * coalesce(x.sxy, 0) - s.sx * (SELECT sy FROM p)) /
+         sqrt(((SELECT n FROM n) * s.sxx - s.sx * s.sx) *
+              ((SELECT n FROM n) * (SELECT syy FROM p) - (SELECT sy FROM p) * (SELECT sy FROM p)))
+           AS similarity,
+         ((SELECT n FROM n) * s.sxx - s.sx * s.sx) *
+         ((SELECT n FROM n) * (SELECT syy FROM p) - (SELECT sy FROM p) * (SELECT sy FROM p)) AS den2
+  FROM sums s LEFT JOIN cross_sums x USING (item_id)
+  WHERE s.item_id <> (SELECT item_id FROM probe)
+)
+SELECT item_id, similarity FROM scored WHERE den2 > 0
+"""

@@ -83,6 +83,13 @@ def run_heavy_hitter_businesses(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_hitter_businesses(tables.reviews(spark, folder))
 
 
+HEAVY_HITTER_BUSINESSES_SQL = """
+SELECT business_id, CAST(count(*) AS BIGINT) AS n_est FROM reviews
+WHERE business_id IS NOT NULL GROUP BY business_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM reviews)
+"""
+
+
 def approx_distinct_users_items(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Sketch estimates of distinct users and distinct movies (one global
     aggregate; each partition ships two sketches)."""

@@ -102,6 +102,13 @@ def run_stream_business_running_stats(spark: SparkSession, folder: str) -> DataF
                                   scratch_path(spark, "stream-stats-ckpt"))
 
 
+BUSINESS_RUNNING_STATS_SQL = """
+SELECT business_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(stars) AS BIGINT) AS n_reviews,
+       avg(stars) AS mean_stars
+FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id
+"""
+
+
 # --------------------------------------------------------------------------
 # Keyed review upsert
 # --------------------------------------------------------------------------
