@@ -62,24 +62,51 @@ def save_keyed(df: DataFrame, table: str, key: Sequence[str], buckets: int = 8,
     """Write a keyed table, bucketed on its key (point lookups prune buckets)
     and optionally partitioned by a value column (equality lookups prune
     partitions)."""
-    writer = df.write.mode("overwrite").format("parquet")
+    # Cluster rows by the bucket key first, so each bucket is one file per
+    # table (or partition folder) rather than one per writing task.
+    writer = df.repartition(int(buckets), *key).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    else:
-        writer = writer.bucketBy(int(buckets), *key)
-        if sort_by:
-            writer = writer.sortBy(*sort_by)
+    writer = writer.bucketBy(int(buckets), *key)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)
 
 
 def lookup(spark: SparkSession, table: str, conditions: dict) -> DataFrame:
-    """Rows of ``table`` equal to every ``column: value`` in ``conditions``."""
+    """Rows of ``table`` equal to every ``column: value`` in ``conditions``.
+
+    On a bucketed table an equality on the bucket key reads one bucket, and
+    on a partitioned table an equality on the partition column reads one
+    folder. Run the lookup inside :func:`bucket_pruning` so Spark keeps the
+    bucketed scan for a plain filter."""
     df = spark.table(table)
     for column, value in conditions.items():
         df = df.where(F.col(column) == F.lit(value))
     return df
 
 
+class bucket_pruning:
+    """Context in which scans of bucketed tables stay bucketed, so a filter
+    on the bucket key prunes to one bucket (Spark otherwise drops the
+    bucketed scan when no join or aggregate needs it)."""
+
+    KEY = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.prior = None
+
+    def __enter__(self):
+        self.prior = self.spark.conf.get(self.KEY)
+        self.spark.conf.set(self.KEY, "false")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set(self.KEY, self.prior)
+        return False
+
+
 def truncate(spark: SparkSession, table: str) -> None:
     """Empty a table, keeping its schema."""
     spark.sql(f"TRUNCATE TABLE {table}")

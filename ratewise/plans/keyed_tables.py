@@ -113,9 +113,10 @@ def business_by_key(spark: SparkSession, businesses: DataFrame, business_id: str
     latest = latest_business_records(businesses).select("business_id", "full_address",
                                                         "categories")
     keyed.save_keyed(latest, table, ["business_id"], buckets=8)
-    found = keyed.lookup(spark, table, {"business_id": business_id})
     result_path = result_path or scratch_path(spark, "business-lookup")
-    found.write.mode("overwrite").parquet(result_path)
+    with keyed.bucket_pruning(spark):
+        found = keyed.lookup(spark, table, {"business_id": business_id})
+        found.write.mode("overwrite").parquet(result_path)
     keyed.truncate(spark, table)
     keyed.drop(spark, table)
     keyed.drop_namespace(spark, db)
@@ -151,8 +152,8 @@ def reviews_by_rating(spark: SparkSession, reviews: DataFrame, stars: float = 4.
     table = f"{db}.reviews_by_rating"
     latest = keyed.latest_per_key(reviews, ["business_id", "stars"], "seq").select(
         "review_id", "user_id", "business_id", "stars")
-    (latest.write.mode("overwrite").format("parquet").partitionBy("stars")
-     .bucketBy(8, "business_id").sortBy("business_id").saveAsTable(table))
+    keyed.save_keyed(latest, table, ["business_id"], buckets=8, partition_by=["stars"],
+                     sort_by=["business_id"])
     found = (keyed.lookup(spark, table, {"stars": float(stars)})
              .orderBy("business_id").limit(int(limit))
              .select("review_id", "user_id", "business_id", "stars"))
