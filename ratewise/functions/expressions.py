@@ -95,21 +95,3 @@ def dot(a, b) -> Column:
     """Dot product of two equally long numeric arrays."""
     return F.aggregate(F.zip_with(col_of(a), col_of(b), lambda x, y: x * y),
                        F.lit(0.0), lambda acc, v: acc + v)
-
-
-def norm(a) -> Column:
-    return F.sqrt(F.aggregate(F.transform(col_of(a), lambda x: x * x),
-                              F.lit(0.0), lambda acc, v: acc + v))
-
-
-def array_sum(a) -> Column:
-    return F.aggregate(col_of(a), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def squared_distance(a, b) -> Column:
-    return F.aggregate(F.zip_with(col_of(a), col_of(b), lambda x, y: (x - y) * (x - y)),
-                       F.lit(0.0), lambda acc, v: acc + v)
-
-
-def to_double_array(c) -> Column:
-    return col_of(c).cast("array<double>")

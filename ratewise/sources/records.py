@@ -185,9 +185,3 @@ def business_rejects(business_lines: DataFrame, sep: str = "^") -> DataFrame:
     units = recover_units(business_lines, 3, sep)
     return units.where(F.col("status") != "record").select(
         "file", "line_no", "text", F.col("status").alias("reason"))
-
-
-def split_records_and_rejects(units: DataFrame):
-    """Split a unit table into (accepted, rejected) by status."""
-    return (units.where(F.col("status") == "record"),
-            units.where(F.col("status") != "record"))

@@ -100,3 +100,23 @@ def test_matrix_text_round_trip_and_long_form(spark, sf001, scratch_dir):
     long = delimited.matrix_long(matrix_points(tables.item_user_matrix(spark, sf001)))
     dense = matrix_points(tables.item_user_matrix(spark, sf001)).toPandas()
     assert long.count() == sum(int((np.array(f) != 0).sum()) for f in dense.features)
+
+
+def test_top_k_after_skips_the_first(spark):
+    from pyspark.sql import functions as F
+
+    from ratewise.operators.ranking import top_k_after
+    df = spark.createDataFrame([(i, float(i % 4)) for i in range(10)], "id long, v double")
+    got = [(r.id, r.rank) for r in top_k_after(df, [F.col("v").desc(), F.col("id")], 3, 1)
+           .orderBy("rank").collect()]
+    assert got == [(7, 1), (2, 2), (6, 3)]
+
+
+def test_bags_render_as_json(spark, sf001):
+    import json
+
+    from ratewise.plans import reviews as R
+    groups = R.business_review_groups(tables.businesses(spark, sf001), tables.reviews(spark, sf001))
+    for row in R.bags_as_json(groups).collect():
+        assert all(b["business_id"] == row.business_id for b in json.loads(row.reviews))
+        assert isinstance(json.loads(row.businesses), list)
