@@ -69,3 +69,43 @@ def run_to_end(query) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def _versions_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_versions"
+
+
+def read_snapshot(spark: SparkSession, root: str, before_batch: int | None = None):
+    """The latest committed snapshot under ``root`` (before ``before_batch``
+    when given), or None when there is none yet."""
+    try:
+        versions = spark.read.parquet(_versions_path(root))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
+                or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    if before_batch is not None:
+        versions = versions.where(F.col("batch_id") < int(before_batch))
+    last = versions.agg(F.max("batch_id").alias("v")).first()["v"]
+    if last is None:
+        return None
+    return spark.read.parquet(f"{root.rstrip('/')}/v={int(last)}")
+
+
+def write_snapshot(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write ``df`` as the batch's snapshot and commit it; re-running a batch
+    rewrites the same snapshot. Returns the written snapshot."""
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/v={int(batch_id)}"
+    df.write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(
+        _versions_path(root))
+    return spark.read.parquet(path)
+
+
+def merge_snapshot(previous: DataFrame | None, changed: DataFrame, key: list[str]) -> DataFrame:
+    """The previous snapshot with the changed keys replaced."""
+    if previous is None:
+        return changed
+    return previous.join(changed.select(*key), key, "left_anti").unionByName(changed)

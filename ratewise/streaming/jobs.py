@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.expressions import whole_match
 from ratewise.operators.ranking import order_spec, top_k
-from ratewise.session import scratch_path
+from ratewise.session import materialize, scratch_path
 from ratewise.sources import records
-from ratewise.streaming.changelog import append_batch, latest_view, run_to_end, table_stream
+from ratewise.streaming.changelog import (append_batch, latest_view, merge_snapshot, read_snapshot,
+                                          run_to_end, table_stream, write_snapshot)
 
 REGION = ".*CA.*"
 # Ratings can arrive up to this many days after their timestamp.
@@ -150,8 +151,10 @@ def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: st
     The state store keeps running (rows, star sum) per (day, user) under an
     event-time watermark one day wider than the lateness bound, so a day's
     state is dropped only once no row can still arrive for it. Each batch
-    publishes the (day, user) totals it changed, then republishes the days
-    it touched; the final table is the latest published row per day.
+    merges the (day, user) totals it changed into a table partitioned by
+    day, rewriting only the day partitions it touched (at most the lateness
+    window plus new days), and republishes those days; the final table is
+    the latest published row per day.
     """
     spark = ratings_stream.sparkSession
     timed = ratings_stream.withColumn("event_time", F.timestamp_seconds("ts")) \
@@ -159,20 +162,35 @@ def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: st
     per_user_day = timed.groupBy(F.window("event_time", "1 day").alias("w"), "user_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("rating").alias("sum_rating"))
 
+    pairs_root = f"{out_root}/pairs"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         # UTC calendar day straight from epoch seconds, whatever the session time zone
         day = F.date_from_unix_date(
             F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
-        changed = batch.select(day.alias("day"), "user_id", "n_rows", "sum_rating")
-        append_batch(changed, f"{out_root}/pairs", batch_id)
-        pairs = spark.read.parquet(f"{out_root}/pairs").where(F.col("batch_id") <= batch_id)
-        touched = pairs.where(F.col("batch_id") == batch_id).select("day").distinct()
-        row = F.struct("n_rows", "sum_rating")
-        current = pairs.join(touched, "day", "left_semi").groupBy("day", "user_id").agg(
-            F.max_by(row, F.col("batch_id")).alias("r"))
-        days = current.groupBy("day").agg(
-            F.sum("r.n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"),
-            F.sum("r.sum_rating").alias("sum_rating"))
+        changed = materialize(batch.select(day.alias("day"), "user_id", "n_rows", "sum_rating"),
+                              "daily-changed")
+        touched = [r["day"] for r in changed.select("day").distinct().collect()]
+        if not touched:
+            return
+        try:
+            existing = spark.read.parquet(pairs_root).where(F.col("day").isin(touched)) \
+                .select(F.col("day").cast("date").alias("day"), "user_id", "n_rows", "sum_rating")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            existing = None
+        merged = materialize(merge_snapshot(existing, changed, ["day", "user_id"]),
+                             "daily-merged")
+        prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            merged.write.mode("overwrite").partitionBy("day").parquet(pairs_root)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+        days = merged.groupBy("day").agg(
+            F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"),
+            F.sum("sum_rating").alias("sum_rating"))
         append_batch(days.select("day", F.col("n_rows").cast("long"), "n_users",
                                  (F.col("sum_rating") / F.col("n_rows")).alias("mean_rating")),
                      f"{out_root}/days", batch_id)
@@ -208,8 +226,10 @@ def top_rated_in_region_stream(reviews_stream: DataFrame, businesses_stream: Dat
 
     Both streams are merged into one keyed stream; the state store keeps per
     business the star sum and count and the set of its matching business
-    rows. Changed businesses are published each batch, and the top-k is
-    recomputed from the current per-business state and published as well.
+    rows. Each batch merges the changed businesses into a compacted
+    per-business snapshot (one row per business, so the cost of a batch
+    does not grow with the stream's history) and republishes the top-k
+    computed from it.
     """
     spark = reviews_stream.sparkSession
     rev = reviews_stream.where(F.col("business_id").isNotNull()).select(
@@ -226,8 +246,9 @@ def top_rated_in_region_stream(reviews_stream: DataFrame, businesses_stream: Dat
         .alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{out_root}/state", batch_id)
-        current = latest_view(spark, f"{out_root}/state", ["business_id"])
+        previous = read_snapshot(spark, f"{out_root}/state", batch_id)
+        current = write_snapshot(merge_snapshot(previous, batch, ["business_id"]),
+                                 f"{out_root}/state", batch_id)
         current = current.where(F.col("n_review_rows") > 0)
         rows = current.select("business_id", F.explode("rows").alias("r"),
                               (F.col("sum_stars") / F.col("n_stars")).alias("avg_stars"))
