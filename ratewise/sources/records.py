@@ -129,8 +129,11 @@ def recover_units(lines: DataFrame, n_fields: int, sep: str = "^",
         F.when(F.col("n") == n_fields, F.lit("record"))
          .otherwise(F.lit("too_many_fields")).alias("status"))
 
-    scanned = _last_standalone_before(base.select("file", "line_no", "line", "standalone"),
-                                      chunk_lines)
+    # The scan needs every line's position, but only short lines need their
+    # text afterwards: stand-alone lines cross the shuffle without it.
+    narrow = base.select("file", "line_no", F.when(~F.col("standalone"), F.col("line")).alias("line"),
+                         "standalone")
+    scanned = _last_standalone_before(narrow, chunk_lines)
     short = scanned.where(~F.col("standalone")).select("file", "line_no", "line", "run_start")
     folded = _fold_runs(short, n_fields, sep)
     return alone.unionByName(folded)
