@@ -22,10 +22,11 @@ Scale: files can be very large (one file may hold a third of all lines), so
 no step puts a whole file into one task. Stand-alone lines -- the vast
 majority -- become units with plain column expressions. Only the short
 lines are grouped, into the *runs* between two stand-alone lines, and each
-run is folded in order with a built-in higher-order ``aggregate``. The run a
-short line belongs to is found with a two-level prefix scan: a window over
-fixed-size chunks of line numbers, then a running maximum over the (much
-smaller) per-chunk summaries.
+run is folded in order with a built-in higher-order ``aggregate``; a run
+longer than a few thousand lines is folded in bounded chunks instead (see
+:mod:`ratewise.sources.long_runs`). The run a short line belongs to is found
+with a two-level prefix scan: a window over fixed-size chunks of line
+numbers, then a running maximum over the (much smaller) per-chunk summaries.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import materialize
+from ratewise.sources.long_runs import fold_long_runs
 from ratewise.functions.expressions import (
     field_count, finite_decimal, empty_to_null, is_blank, split_fields, trim_control,
 )
@@ -40,6 +43,9 @@ from ratewise.functions.expressions import (
 # Lines per chunk in the two-level prefix scan: bounds the rows one window
 # partition sees, independent of file size.
 CHUNK_LINES = 1 << 20
+# Runs of short lines longer than this are folded in chunks of this size
+# (see long_runs), so no run puts more than this many lines in one group.
+LONG_RUN_LINES = 4096
 
 REVIEW_FIELDS = ["review_id", "user_id", "business_id", "stars"]
 BUSINESS_FIELDS = ["business_id", "full_address", "categories"]
@@ -113,7 +119,7 @@ def _fold_expression(n: int, sep: str):
 
 
 def recover_units(lines: DataFrame, n_fields: int, sep: str = "^",
-                  chunk_lines: int = CHUNK_LINES) -> DataFrame:
+                  chunk_lines: int = CHUNK_LINES, long_run: int = LONG_RUN_LINES) -> DataFrame:
     """Turn raw lines into units ``(file, line_no, text, status)``.
 
     ``status`` is ``record`` for a unit with exactly ``n_fields`` fields,
@@ -135,7 +141,21 @@ def recover_units(lines: DataFrame, n_fields: int, sep: str = "^",
                          "standalone")
     scanned = _last_standalone_before(narrow, chunk_lines)
     short = scanned.where(~F.col("standalone")).select("file", "line_no", "line", "run_start")
-    folded = _fold_runs(short, n_fields, sep)
+    if len(sep) != 1:
+        return alone.unionByName(_fold_runs(short, n_fields, sep))
+    # Runs are a few lines in practice and are folded whole; a run longer
+    # than ``long_run`` lines is folded in chunks of that many lines.
+    # Short lines are a small share of the text; write them once to the
+    # shared checkpoint folder for the two uses below.
+    short = materialize(short, "short-lines")
+    sizes = short.groupBy("file", "run_start").agg(F.count(F.lit(1)).alias("_run_len"))
+    long_keys = sizes.where(F.col("_run_len") > long_run).select("file", "run_start")
+    if long_keys.limit(1).count() == 0:
+        return alone.unionByName(_fold_runs(short, n_fields, sep))
+    ordinary = short.join(long_keys, ["file", "run_start"], "left_anti")
+    long = short.join(long_keys, ["file", "run_start"], "left_semi")
+    folded = _fold_runs(ordinary, n_fields, sep).unionByName(
+        fold_long_runs(long, n_fields, sep, long_run))
     return alone.unionByName(folded)
 
 

@@ -215,3 +215,32 @@ def test_review_load_audit(spark, odd_dir):
         assert r.n_records == sum(1 for x in acc if x[4] == f)
         for reason in ("too_many_fields", "too_few_fields", "bad_number"):
             assert getattr(r, "n_" + reason) == sum(1 for x in rej if x[0] == f and x[3] == reason)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_chunked_long_runs_match_sequential_rules(spark, request, which):
+    # thresholds of one and three lines send every run through the chunked fold
+    folder = request.getfixturevalue(which)
+    raw = tables.review_lines(spark, folder)
+    expected = srt(recover(lines_of(raw), 4))
+    got = tuples(records.recover_units(raw, 4, long_run=1).select("file", "line_no", "text", "status"))
+    assert got == expected
+    got3 = tuples(records.recover_units(raw, 4, long_run=3).select("file", "line_no", "text", "status"))
+    assert got3 == expected
+
+
+def test_one_very_long_run(spark):
+    # made-up damaged export: thousands of record fragments with no line
+    # that stands alone, plus separator-only and separator-free pieces
+    import random
+    rng = random.Random(5)
+    pieces = ["r1^u1", "^b1^4.0", "r2^", "u2^b2^", "5.0", "^^", "x", "r3^u3^b3^2.0^", "y^z",
+              "a^b^c^^^", "d", "^"]
+    lines = [rng.choice(pieces) for _ in range(3000)]
+    df = spark.createDataFrame([("long.csv", i + 1, s) for i, s in enumerate(lines)],
+                               "file string, line_no long, line string")
+    expected = srt(recover(lines_of(df), 4))
+    for long_run, chunk_lines in ((50, 1 << 20), (7, 13)):
+        got = tuples(records.recover_units(df, 4, chunk_lines=chunk_lines, long_run=long_run)
+                     .select("file", "line_no", "text", "status"))
+        assert got == expected
