@@ -74,11 +74,14 @@ def test_als_objective_decreases(spark, sf001):
         prev = mse
 
 
-def test_recommend_brute_force(spark, sf001, trained):
+@pytest.mark.parametrize("broadcast_bytes", [0, A.BROADCAST_ITEM_BYTES])
+def test_recommend_brute_force(spark, sf001, trained, broadcast_bytes):
+    # 0 bytes forces the blocked product, the default the broadcast scoring
     ratings, users, items = trained
     movies = tables.movies(spark, sf001)
     got = A.recommend(ratings, users, items, movies.select("item_id"), 10,
-                      block_users=17, block_items=23).toPandas()
+                      block_users=17, block_items=23,
+                      broadcast_bytes=broadcast_bytes).toPandas()
     U = {r.id: np.array(r.factors) for r in users.collect()}
     Y = {r.id: np.array(r.factors) for r in items.collect()}
     catalogued = set(movies.toPandas().item_id) & set(Y)
