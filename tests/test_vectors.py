@@ -187,3 +187,15 @@ def test_item_similarity_from_ratings(spark, sf001):
     assert set(got) == set(exp)
     assert max(abs(got[i] - exp[i]) for i in exp) < 1e-9
     assert S.item_similarity_from_ratings(ratings, -5).count() == 0
+
+
+def test_kmeans_and_similarity_on_odd_rows(spark, odd_dir):
+    # truncated, repeated, all-zero and constant matrix rows
+    ids, x = _points(spark, odd_dir)
+    assert len(ids) == len(set(ids.tolist()))
+    _, _, a, c, sizes = _numpy_kmeans(ids, x)
+    got = {r.item_id: r.cluster for r in C.run_kmeans_items(spark, odd_dir).collect()}
+    assert got == {int(i): int(j) for i, j in zip(ids, a)}
+    exact = _exact_top(ids, x)
+    sims = S.run_all_similar_items(spark, odd_dir).toPandas().sort_values(["item_id", "rank"])
+    assert sims.groupby("item_id").neighbor_id.apply(list).to_dict() == exact
