@@ -268,6 +268,17 @@ def recommend(ratings: DataFrame, users: DataFrame, items: DataFrame, candidates
     return ranked.select("user_id", "rank", "item_id", "score")
 
 
+def _share(spark: SparkSession, value):
+    """A zero-argument accessor for ``value`` on the executors: a broadcast
+    variable where the session has a SparkContext, otherwise the value
+    travels with the task."""
+    try:
+        handle = spark.sparkContext.broadcast(value)
+    except Exception:
+        return lambda: value
+    return lambda: handle.value
+
+
 def _recommend_broadcast(ratings: DataFrame, users: DataFrame, items: DataFrame,
                          k: int) -> DataFrame:
     """Top-k per user with the (size-checked) item factors sent to every
@@ -279,14 +290,14 @@ def _recommend_broadcast(ratings: DataFrame, users: DataFrame, items: DataFrame,
     ids = np.array([r["id"] for r in rows], dtype=np.int64)
     mat = np.array([r["factors"] for r in rows], dtype=np.float64)
     order = np.argsort(ids, kind="stable")
-    shared = spark.sparkContext.broadcast((ids[order], mat[order]))
+    shared = _share(spark, (ids[order], mat[order]))
     rated = ratings.select("user_id", "item_id").distinct().groupBy("user_id").agg(
         F.collect_list("item_id").alias("rated"))
     batch_in = users.select(F.col("id").alias("user_id"), "factors").join(rated, "user_id", "left")
     kk = int(k)
 
     def score(batches):
-        item_ids, y = shared.value
+        item_ids, y = shared()
         pos = pd.Series(np.arange(len(item_ids)), index=item_ids)
         for pdf in batches:
             if pdf.empty:
