@@ -86,8 +86,10 @@ def _update(points: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.nd
     (an empty cluster keeps its centroid). Returns (new centroids, sizes).
 
     Each Arrow batch is assigned with numpy and reduced at once to k partial
-    (count, sum) rows, so the shuffle carries k rows per batch, not one row
-    per point; the final sums per cluster are built-in aggregates.
+    (count, sum) vectors, so the shuffle carries k rows per batch, not one
+    row per point. The vectors are exploded into (cluster, position, value)
+    and summed with one narrow built-in aggregate; k x (width + 1) numbers
+    reach the driver.
     """
     c = np.asarray(centroids, dtype=np.float64)
     k, width = c.shape
@@ -102,17 +104,21 @@ def _update(points: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.nd
             sums = np.zeros((k, width))
             np.add.at(sums, best, x)
             used = n > 0
+            # position 0 carries the member count, 1..width the coordinate sums
+            packed = np.hstack([n[:, None].astype(np.float64), sums])[used]
             yield pd.DataFrame({"cluster": np.arange(k)[used].astype("int32"),
-                                "n": n[used].astype("int64"), "s": list(sums[used])})
+                                "s": list(packed)})
 
-    partial = points.mapInPandas(partial_sums, "cluster int, n long, s array<double>")
-    totals = partial.groupBy("cluster").agg(
-        F.sum("n").alias("n"), F.array(*[F.sum(F.col("s")[i]) for i in range(width)]).alias("s"))
-    new = c.copy()
-    sizes = np.zeros(k, dtype=np.int64)
+    partial = points.mapInPandas(partial_sums, "cluster int, s array<double>")
+    totals = partial.select("cluster", F.posexplode("s").alias("pos", "v")).groupBy(
+        "cluster", "pos").agg(F.sum("v").alias("v"))
+    acc = np.zeros((k, width + 1))
     for r in totals.collect():
-        sizes[r["cluster"]] = r["n"]
-        new[r["cluster"]] = np.array(r["s"], dtype=np.float64) / r["n"]
+        acc[r["cluster"], r["pos"]] = r["v"]
+    sizes = acc[:, 0].astype(np.int64)
+    new = c.copy()
+    filled = sizes > 0
+    new[filled] = acc[filled, 1:] / acc[filled, :1]
     return new, sizes
 
 
