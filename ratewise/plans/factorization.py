@@ -12,9 +12,9 @@ factors and one grouped aggregate of the rank*(rank+1)/2 Gram entries and
 the rank right-hand-side entries -- built-in sums, so a popular movie or a
 busy user is reduced map-side to one partial row per partition. The small
 per-key systems are then solved in Arrow batches with numpy. After each
-half-step the factor table is written to the shared checkpoint folder and
-read back, which cuts the lineage and lets a lost executor recompute only
-one step.
+round the item factors (and, at the end, the user factors) are written to
+the shared checkpoint folder and read back, which cuts the lineage: a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -142,8 +142,10 @@ def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, rounds: int = RO
     r = ratings.select("user_id", "item_id", "rating").persist()
     items = materialize(start_factors(r, "item", rank, init), "als-items")
     users = None
-    for _ in range(int(rounds)):
-        users = materialize(ridge_step(r, items, "user_id", "item_id", rank, reg), "als-users")
+    for i in range(int(rounds)):
+        users = ridge_step(r, items, "user_id", "item_id", rank, reg)
+        if i == int(rounds) - 1:
+            users = materialize(users, "als-users")
         items = materialize(ridge_step(r, users, "item_id", "user_id", rank, reg), "als-items")
     if users is None:
         users = start_factors(r, "user", rank, init)
