@@ -146,22 +146,35 @@ def run_similar_items(spark: SparkSession, folder: str, item_id: int | None = No
 # Blocked top-k kernel
 # --------------------------------------------------------------------------
 
-def _block_pairs(unit: DataFrame, group_col: str, block_rows: int) -> DataFrame:
-    """Replicate each item into the block-pair tasks of its group.
-
-    Each group with m items is cut into b = ceil(m / block_rows) hash blocks;
-    task (g, i, j) receives block i as the left side and block j as the
-    right side. Every item is shipped to 2b tasks.
+def _block_pairs(unit: DataFrame, group_col: str, block_rows: int,
+                 probes: DataFrame | None = None) -> DataFrame:
+    """Replicate items into the block-pair tasks of their group.
+
+    ``unit`` holds the items stored in each group (the right side);
+    ``probes`` the items looking into each group (the left side, default the
+    same items). A group with m stored and p probing items is cut into
+    ceil(m / block_rows) right blocks and ceil(p / block_rows) left blocks;
+    task (g, i, j) receives left block i and right block j, so every task
+    compares at most block_rows x block_rows pairs.
     """
-    sizes = unit.groupBy(group_col).agg(F.count(F.lit(1)).alias("_m"))
-    with_b = unit.join(sizes, group_col).withColumn(
-        "_b", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(block_rows))).cast("int"))
-    with_b = with_b.withColumn("_blk", F.pmod(F.xxhash64("item_id"), F.col("_b")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("_b") - 1)
-    left = with_b.select(group_col, F.col("_blk").alias("_i"), F.explode(others).alias("_j"),
-                         F.lit(True).alias("_left"), "item_id", "v")
-    right = with_b.select(group_col, F.explode(others).alias("_i"), F.col("_blk").alias("_j"),
-                          F.lit(False).alias("_left"), "item_id", "v")
+    probes = unit if probes is None else probes
+
+    def blocked(df: DataFrame, name: str) -> DataFrame:
+        sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_m"))
+        out = df.join(sizes, group_col).withColumn(
+            name, F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(block_rows))).cast("int"))
+        return out.withColumn("_blk", F.pmod(F.xxhash64("item_id"), F.col(name)).cast("int"))
+
+    right = blocked(unit, "_br")
+    left = blocked(probes, "_bl")
+    right_blocks = right.select(group_col, "_br").distinct()
+    left_blocks = left.select(group_col, "_bl").distinct()
+    left = left.join(right_blocks, group_col).select(
+        group_col, F.col("_blk").alias("_i"), F.explode(F.sequence(F.lit(0), F.col("_br") - 1))
+        .alias("_j"), F.lit(True).alias("_left"), "item_id", "v")
+    right = right.join(left_blocks, group_col).select(
+        group_col, F.explode(F.sequence(F.lit(0), F.col("_bl") - 1)).alias("_i"),
+        F.col("_blk").alias("_j"), F.lit(False).alias("_left"), "item_id", "v")
     return left.unionByName(right)
 
 
@@ -227,14 +240,18 @@ def run_all_similar_items(spark: SparkSession, folder: str, k: int = 5) -> DataF
     return all_similar_items(matrix_points(tables.item_user_matrix(spark, folder)), k)
 
 
-def _sign_buckets(unit: DataFrame, width: int, tables_n: int, bits: int, seed: int) -> DataFrame:
+def _sign_buckets(unit: DataFrame, width: int, tables_n: int, bits: int, seed: int,
+                  probe: bool = False) -> DataFrame:
     """(bucket, item_id, v): one row per item and hash table. The bucket is
     the table number and the signs of ``bits`` fixed random projections,
-    computed for a whole Arrow batch with one matrix product."""
+    computed for a whole Arrow batch with one matrix product. With
+    ``probe``, each item also gets the ``bits`` buckets one sign away
+    (multi-probe lookup)."""
     rng = np.random.default_rng(seed)
     planes = rng.standard_normal((width, tables_n * bits))
     weights = (1 << np.arange(bits)).astype(np.int64)
     offsets = np.arange(tables_n, dtype=np.int64) << bits
+    flips = np.concatenate([[0], weights]) if probe else np.array([0], dtype=np.int64)
 
     def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -242,24 +259,29 @@ def _sign_buckets(unit: DataFrame, width: int, tables_n: int, bits: int, seed: i
                 continue
             x = np.stack(pdf["v"].to_numpy())
             signs = (x @ planes >= 0).reshape(len(pdf), tables_n, bits).astype(np.int64)
-            bucket = (signs * weights).sum(axis=2) + offsets
+            home = (signs * weights).sum(axis=2)
+            bucket = (home[:, :, None] ^ flips[None, None, :]) + offsets[None, :, None]
+            reps = tables_n * len(flips)
             yield pd.DataFrame({
                 "bucket": bucket.reshape(-1),
-                "item_id": np.repeat(pdf["item_id"].to_numpy(dtype=np.int64), tables_n),
-                "v": np.repeat(pdf["v"].to_numpy(), tables_n),
+                "item_id": np.repeat(pdf["item_id"].to_numpy(dtype=np.int64), reps),
+                "v": np.repeat(pdf["v"].to_numpy(), reps),
             })
 
     return unit.mapInPandas(codes, "bucket long, item_id long, v array<double>")
 
 
-def approx_similar_items(points: DataFrame, k: int = 5, tables_n: int = 32, bits: int | None = None,
+def approx_similar_items(points: DataFrame, k: int = 5, tables_n: int = 16, bits: int | None = None,
                          seed: int = 7, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Approximate top-k most correlated items per item.
 
-    Items are compared only with items that share a sign-hash bucket in at
-    least one of ``tables_n`` tables; the similarities reported are exact.
-    ``bits`` defaults to about log2(items / 128), keeping buckets near 128
-    items whatever the catalogue size.
+    Each item is stored in one sign-hash bucket per table and looks into
+    that bucket and the ``bits`` buckets one sign away from it (multi-probe),
+    in each of ``tables_n`` tables; only items met that way are compared,
+    and the similarities reported are exact. ``bits`` defaults to about
+    log2(items / 128), keeping buckets near 128 items whatever the
+    catalogue size; probing the neighbouring buckets keeps recall from
+    falling as the number of bits grows with the catalogue.
     """
     unit = unit_centred(points).persist()
     n = unit.count()
@@ -269,8 +291,9 @@ def approx_similar_items(points: DataFrame, k: int = 5, tables_n: int = 32, bits
             [], "item_id long, neighbor_id long, similarity double, rank int")
     if bits is None:
         bits = int(max(1, min(20, np.floor(np.log2(max(n, 2) / 128.0)))))
-    bucketed = _sign_buckets(unit, width, tables_n, bits, seed)
-    cand = _block_topk(_block_pairs(bucketed, "bucket", block_rows), "bucket", k)
+    stored = _sign_buckets(unit, width, tables_n, bits, seed)
+    probing = _sign_buckets(unit, width, tables_n, bits, seed, probe=True)
+    cand = _block_topk(_block_pairs(stored, "bucket", block_rows, probing), "bucket", k)
     best = top_k_per_group(cand.distinct(), ["item_id"],
                            [F.col("similarity").desc(), F.col("neighbor_id").asc()], k, "_r")
     scored = _exact_similarity(points, best)
