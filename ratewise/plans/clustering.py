@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.ranking import top_k_per_group
-from ratewise.session import partitions_for
+from ratewise.session import materialize, partitions_for
 from ratewise.sources import tables
 
 WIDTH = 100
@@ -144,7 +144,9 @@ def kmeans(points: DataFrame, k: int = K, seed: int | str = 0, max_passes: int =
         moved = np.sqrt(((centroids - used) ** 2).sum(axis=1)).max()
         if moved < tol:
             break
-    final = assign(points, used).select("item_id", "cluster", "distance")
+    final = materialize(assign(points, used).select("item_id", "cluster", "distance"),
+                        "kmeans-assignment")
+    points.unpersist()
     return final, centroids, sizes
 
 

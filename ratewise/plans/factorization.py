@@ -148,7 +148,8 @@ def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, rounds: int = RO
             users = materialize(users, "als-users")
         items = materialize(ridge_step(r, users, "item_id", "user_id", rank, reg), "als-items")
     if users is None:
-        users = start_factors(r, "user", rank, init)
+        users = materialize(start_factors(r, "user", rank, init), "als-users")
+    r.unpersist()
     return users, items
 
 

@@ -36,6 +36,7 @@ from ratewise.functions.expressions import dot
 from ratewise.operators.ranking import top_k, top_k_per_group
 from ratewise.plans.clustering import matrix_points
 from ratewise.plans.movies import latest_user_ratings
+from ratewise.session import materialize
 from ratewise.sources import tables
 
 BLOCK_ROWS = 2048
@@ -298,7 +299,10 @@ def approx_similar_items(points: DataFrame, k: int = 5, tables_n: int = 16, bits
                            [F.col("similarity").desc(), F.col("neighbor_id").asc()], k, "_r")
     scored = _exact_similarity(points, best)
     ranked = top_k_per_group(scored, ["item_id"], neighbour_order(), k)
-    return ranked.select("item_id", "neighbor_id", "similarity", "rank")
+    result = materialize(ranked.select("item_id", "neighbor_id", "similarity", "rank"),
+                         "approx-neighbours")
+    unit.unpersist()
+    return result
 
 
 def run_approx_similar_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

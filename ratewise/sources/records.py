@@ -34,11 +34,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.session import materialize
-from ratewise.sources.long_runs import fold_long_runs
 from ratewise.functions.expressions import (
-    field_count, finite_decimal, empty_to_null, is_blank, split_fields, trim_control,
+    empty_to_null, field_count, finite_decimal, is_blank, split_fields, trim_control,
 )
+from ratewise.session import materialize
+from ratewise.sources.long_runs import fold_long_runs
 
 # Lines per chunk in the two-level prefix scan: bounds the rows one window
 # partition sees, independent of file size.

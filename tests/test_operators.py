@@ -120,3 +120,17 @@ def test_bags_render_as_json(spark, sf001):
     for row in R.bags_as_json(groups).collect():
         assert all(b["business_id"] == row.business_id for b in json.loads(row.reviews))
         assert isinstance(json.loads(row.businesses), list)
+
+
+def test_full_rank_across_many_partitions(spark):
+    import random
+
+    from ratewise.operators.ranking import full_rank
+    # made-up scores with many ties, spread over 13 partitions
+    rng = random.Random(11)
+    rows = [(i, float(rng.randint(0, 20)), rng.randint(0, 3)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, score double, n long").repartition(13)
+    got = {r.id: r.rank for r in full_rank(df, [F.col("score").desc(), F.col("n").desc(),
+                                                F.col("id").asc()]).collect()}
+    expected = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
+    assert [got[r[0]] for r in expected] == list(range(1, len(rows) + 1))
