@@ -236,6 +236,14 @@ def top_rated_pairwise(reviews: DataFrame, k: int = 10, tail: int = PAIRWISE_TAI
     return top_k(scored, order_spec(desc=["avg_stars"], asc=["business_id"]), k)
 
 
+def pairwise_tails(rows: DataFrame, n: int) -> DataFrame:
+    """(business_id, xs): each business's last ``n`` (seq, stars) in seq
+    order. The per-business limit runs before the shuffle."""
+    last = top_k_per_group(rows, ["business_id"], [F.col("seq").desc()], n, "_pos")
+    return last.groupBy("business_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "stars"))).alias("xs"))
+
+
 def pairwise_scores(reviews: DataFrame, tail: int = PAIRWISE_TAIL) -> DataFrame:
     """Exact pairwise fold per business without one task per hot business.
 
@@ -256,9 +264,7 @@ def pairwise_scores(reviews: DataFrame, tail: int = PAIRWISE_TAIL) -> DataFrame:
     if bounds is None or bounds["lo"] is None:
         return reviews.sparkSession.createDataFrame([], "business_id string, score double")
     lo, hi = F.lit(float(bounds["lo"])), F.lit(float(bounds["hi"]))
-    last = top_k_per_group(rows, ["business_id"], [F.col("seq").desc()], tail + 1, "_pos")
-    tails = last.groupBy("business_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "stars"))).alias("xs"))
+    tails = pairwise_tails(rows, tail + 1)
 
     def fold_from(start, xs):
         return F.aggregate(xs, start, lambda s, x: (s + x["stars"]) / F.lit(2.0))

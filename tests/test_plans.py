@@ -28,7 +28,8 @@ def test_region_top_ten_is_bounded_and_pruned(spark, sf001):
 
 
 def test_hot_business_tail_is_limited_before_the_shuffle(spark, sf001):
-    text = plan_of(R.pairwise_scores(tables.reviews(spark, sf001)))
+    rows = tables.reviews(spark, sf001).select("business_id", "seq", "stars")
+    text = plan_of(R.pairwise_tails(rows, 129))
     first_limit = text.rfind("WindowGroupLimit")
     last_exchange = text.rfind("Exchange")
     # the deepest (first executed) group limit sits below the shuffle
