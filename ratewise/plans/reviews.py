@@ -19,7 +19,6 @@ from ratewise.operators.aggregates import bag, count_by, floor_mean, mean_by
 from ratewise.operators.filters import filter_contains, filter_matches, filter_not_matches
 from ratewise.operators.joins import broadcast_join
 from ratewise.operators.ranking import full_rank, order_spec, top_k, top_k_per_group
-from ratewise.session import materialize
 from ratewise.sources import tables
 
 BUSINESS_COLS = ["business_id", "full_address", "categories"]
@@ -274,9 +273,10 @@ def pairwise_scores(reviews: DataFrame, tail: int = PAIRWISE_TAIL) -> DataFrame:
     exact = fold_from(xs[0]["stars"], F.slice(xs, 2, tail))
     recent = F.slice(xs, 2, tail)
     from_lo, from_hi = fold_from(lo, recent), fold_from(hi, recent)
-    decided = materialize(tails.select(
+    # one small row per business, cached for the check and the result
+    decided = tails.select(
         "business_id",
-        F.when(whole, exact).when(from_lo == from_hi, from_lo).alias("score")), "pairwise-scores")
+        F.when(whole, exact).when(from_lo == from_hi, from_lo).alias("score")).persist()
     open_ids = decided.where(F.col("score").isNull()).select("business_id")
     if open_ids.limit(1).count() == 0:
         return decided
