@@ -298,3 +298,28 @@ SELECT title, list_sort(list(DISTINCT item_id)) AS item_ids,
        CAST(count(DISTINCT item_id) AS BIGINT) AS n_ids
 FROM movies GROUP BY title HAVING count(DISTINCT item_id) >= 2
 """
+
+
+def movie_monthly_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC calendar month of the rating time: current ratings
+    (latest per user and movie) and their mean, for spotting rating drift.
+
+    The month comes straight from epoch seconds, so it does not depend on
+    the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
+    current = latest_user_ratings(ratings).withColumn("month", F.trunc(day, "month"))
+    return current.groupBy("item_id", "month").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+
+
+def run_movie_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return movie_monthly_trend(tables.ratings(spark, folder))
+
+
+MOVIE_MONTHLY_TREND_SQL = f"""
+WITH {CURRENT_RATINGS_CTE}
+SELECT item_id,
+       CAST(date_trunc('month', CAST(to_timestamp(ts) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS n_ratings, avg(rating) AS mean_rating
+FROM current GROUP BY 1, 2
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from ratewise.plans import movies as M
@@ -19,6 +20,7 @@ CASES = [
     ("validate_ratings", M.run_validate_ratings, M.VALIDATE_RATINGS_SQL),
     ("validate_item_matrix", M.run_validate_item_matrix, M.VALIDATE_ITEM_MATRIX_SQL),
     ("duplicate_movie_titles", M.run_duplicate_movie_titles, M.DUPLICATE_MOVIE_TITLES_SQL),
+    ("movie_monthly_trend", M.run_movie_monthly_trend, M.MOVIE_MONTHLY_TREND_SQL),
 ]
 
 
@@ -26,7 +28,10 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
-    assert_same_rows(job(spark, folder).toPandas(), duck(folder, sql))
+    expected = duck(folder, sql)
+    if "month" in expected.columns:
+        expected["month"] = pd.to_datetime(expected["month"]).dt.date
+    assert_same_rows(job(spark, folder).toPandas(), expected)
 
 
 def test_validate_movies_fixture(spark):
