@@ -151,6 +151,7 @@ def kmeans(points: DataFrame, k: int = K, seed: int | str = 0, max_passes: int =
 
 
 def run_kmeans_seeds(spark: SparkSession, folder: str, k: int = K, seed: int = 0) -> DataFrame:
+    """The k starting centroids, chosen by md5 order of seed and item id."""
     points = matrix_points(tables.item_user_matrix(spark, folder))
     seeds = seed_points(points, k, seed)
     n = seeds.count()
@@ -173,12 +174,14 @@ FROM points ORDER BY md5('0:' || CAST(item_id AS VARCHAR)), item_id LIMIT 10
 
 def run_assign_nearest_centroid(spark: SparkSession, folder: str, k: int = K,
                                 seed: int = 0) -> DataFrame:
+    """One assignment pass: every movie vector with its nearest starting centroid and the distance to it."""
     points = matrix_points(tables.item_user_matrix(spark, folder))
     centroids = _centroid_matrix(seed_points(points, k, seed), k)
     return assign(points, centroids).select("item_id", "cluster", "distance")
 
 
 def run_kmeans_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie vector with its cluster after Lloyd's iterations."""
     final, _, _ = kmeans(matrix_points(tables.item_user_matrix(spark, folder)))
     return final.select("item_id", "cluster")
 
@@ -190,6 +193,7 @@ def centroid_frame(spark: SparkSession, centroids: np.ndarray, sizes: np.ndarray
 
 
 def run_kmeans_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Final centroids and sizes of the movie clusters after Lloyd's iterations."""
     _, centroids, sizes = kmeans(matrix_points(tables.item_user_matrix(spark, folder)))
     return centroid_frame(spark, centroids, sizes)
 

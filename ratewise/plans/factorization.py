@@ -160,6 +160,7 @@ def als_factor_table(users: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_als_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn rank-5 user and movie factors by ten rounds of alternating ridge steps; both tables as (side, id, factors)."""
     users, items = als(tables.ratings(spark, folder))
     return als_factor_table(users, items)
 
@@ -182,6 +183,7 @@ def predicted_ratings(ratings: DataFrame, requests: DataFrame, rank: int = RANK,
 
 
 def run_predicted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Train factors on all ratings and predict every requested (user, movie) rating; null for unknown ids."""
     return predicted_ratings(tables.ratings(spark, folder), tables.rating_requests(spark, folder))
 
 

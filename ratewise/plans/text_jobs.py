@@ -46,10 +46,12 @@ def run_load_business_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_review_text_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the raw review text: every rejected unit with its reason."""
     return review_text_rejects(tables.review_lines(spark, folder))
 
 
 def run_business_text_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the raw business text: every rejected unit with its reason."""
     return business_text_rejects(tables.business_lines(spark, folder))
 
 

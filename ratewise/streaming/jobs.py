@@ -67,6 +67,7 @@ def ingested_reviews(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def run_stream_review_text_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream raw review files into typed records and a quarantine, restartable from a checkpoint."""
     return ingest_review_text(table_stream(spark, folder, "review_lines"),
                               scratch_path(spark, "stream-ingest"),
                               scratch_path(spark, "stream-ingest-ckpt"))
@@ -98,6 +99,7 @@ def current_business_stats(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def run_stream_business_running_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the reviews and keep per-business counts and mean stars up to date."""
     return business_running_stats(table_stream(spark, folder, "reviews"),
                                   scratch_path(spark, "stream-stats"),
                                   scratch_path(spark, "stream-stats-ckpt"))
@@ -134,6 +136,7 @@ def review_upsert(reviews_stream: DataFrame, out_root: str, checkpoint: str) ->
 
 
 def run_stream_review_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream review rows into the keyed review table, latest seq winning per review id."""
     return review_upsert(table_stream(spark, folder, "reviews"),
                          scratch_path(spark, "stream-upsert"),
                          scratch_path(spark, "stream-upsert-ckpt"))
@@ -201,6 +204,7 @@ def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: st
 
 
 def run_stream_daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ratings and keep daily counts, distinct users and mean rating, late rows included."""
     return daily_rating_counts(table_stream(spark, folder, "ratings"),
                                scratch_path(spark, "stream-daily"),
                                scratch_path(spark, "stream-daily-ckpt"))
@@ -270,6 +274,7 @@ def published_top(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def run_stream_top_rated_in_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream reviews and business rows and keep the region top ten by mean stars."""
     return top_rated_in_region_stream(table_stream(spark, folder, "reviews"),
                                       table_stream(spark, folder, "businesses"),
                                       scratch_path(spark, "stream-top"),
