@@ -43,13 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach
-    (HDFS, S3, ...). Only when it is unset -- a local run or a test -- is a
-    fresh local folder created and registered.
+    (HDFS, S3, ...); an unset value is an error there. Only in local mode
+    (a laptop, a test) is a fresh local folder created and registered.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="ratewise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+    if configured:
+        return configured
+    master = spark.conf.get("spark.master", "") or ""
+    if not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach; "
+                         "a local temporary folder only works in local mode")
+    configured = tempfile.mkdtemp(prefix="ratewise-ckpt-")
+    spark.conf.set("spark.checkpoint.dir", configured)
     return configured
 
 
