@@ -11,9 +11,9 @@ reported value is then computed exactly from integer sums (see
   travels with the query as a literal; no join).
 * :func:`all_similar_items` -- exact top-k for every item. All-pairs work is
   inherent here, so it is done as a blocked matrix product: items are
-  hashed into blocks, each task multiplies one pair of blocks with numpy and
-  keeps only each row's k best, and a final per-item top-k merges the
-  blocks. No pair is ever emitted as a row.
+  hashed into blocks, each task multiplies one unordered pair of blocks once
+  with numpy and keeps only each row's k best on both sides, and a final
+  per-item top-k merges the blocks. No pair is ever emitted as a row.
 * :func:`approx_similar_items` -- random-hyperplane (sign) hashing puts
   similar items in the same bucket in several independent tables; only
   items sharing a bucket are compared (with the same blocked kernel), so the
@@ -210,6 +210,56 @@ def _block_topk(tasks: DataFrame, group_col: str, k: int) -> DataFrame:
     return tasks.groupBy(group_col, "_i", "_j").applyInPandas(kernel, schema)
 
 
+def _symmetric_block_topk(unit: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Candidate top-k neighbours of every item from each unordered pair of
+    hash blocks, computed once.
+
+    Items are hashed into b blocks; task (i, j) with i <= j multiplies block
+    i by block j once and keeps, for the rows of both blocks, their k best
+    (plus ties at the k-th value). Each item is shipped to b tasks, half of
+    what the ordered pairs would need, and each product is done once.
+    """
+    n = unit.count()
+    b = max(1, int(np.ceil(n / float(block_rows))))
+    blk = F.pmod(F.xxhash64("item_id"), F.lit(b)).cast("int")
+    placed = unit.withColumn("_x", blk).withColumn(
+        "_y", F.explode(F.sequence(F.lit(0), F.lit(b - 1))))
+    tasks = placed.select(F.least("_x", "_y").alias("_i"), F.greatest("_x", "_y").alias("_j"),
+                          (F.col("_x") <= F.col("_y")).alias("_left"),
+                          (F.col("_x") == F.col("_y")).alias("_same"), "item_id", "v")
+    kk = int(k)
+
+    def best(s, row_ids, col_ids):
+        m = min(kk, s.shape[1])
+        kth = -np.partition(-s, m - 1, axis=1)[:, m - 1]
+        keep = (s >= kth[:, None] - TIE_SLACK) & np.isfinite(s)
+        r, c = np.nonzero(keep)
+        return row_ids[r], col_ids[c], s[r, c]
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf["_same"].iloc[0]:
+            ids = pdf["item_id"].to_numpy(dtype=np.int64)
+            a = np.stack(pdf["v"].to_numpy())
+            s = a @ a.T
+            np.fill_diagonal(s, -np.inf)
+            if len(ids) < 2:
+                parts = [(ids[:0], ids[:0], np.zeros(0))]
+            else:
+                parts = [best(s, ids, ids)]
+        else:
+            left, right = pdf[pdf["_left"]], pdf[~pdf["_left"]]
+            lid = left["item_id"].to_numpy(dtype=np.int64)
+            rid = right["item_id"].to_numpy(dtype=np.int64)
+            s = np.stack(left["v"].to_numpy()) @ np.stack(right["v"].to_numpy()).T
+            parts = [best(s, lid, rid), best(s.T.copy(), rid, lid)]
+        return pd.DataFrame({"item_id": np.concatenate([p[0] for p in parts]),
+                             "neighbor_id": np.concatenate([p[1] for p in parts]),
+                             "similarity": np.concatenate([p[2] for p in parts])})
+
+    return tasks.groupBy("_i", "_j").applyInPandas(
+        kernel, "item_id long, neighbor_id long, similarity double")
+
+
 def _exact_similarity(points: DataFrame, pairs: DataFrame) -> DataFrame:
     """Recompute each candidate pair's similarity from the raw vectors with
     one built-in expression, so every reported value has the same rounding
@@ -230,8 +280,7 @@ def _exact_similarity(points: DataFrame, pairs: DataFrame) -> DataFrame:
 def all_similar_items(points: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact top-k most correlated other items for every item with a
     defined similarity; ties by neighbor id."""
-    unit = unit_centred(points).withColumn("_g", F.lit(0))
-    cand = _block_topk(_block_pairs(unit, "_g", block_rows), "_g", k)
+    cand = _symmetric_block_topk(unit_centred(points), k, block_rows)
     scored = _exact_similarity(points, cand)
     ranked = top_k_per_group(scored, ["item_id"], neighbour_order(), k)
     return ranked.select("item_id", "neighbor_id", "similarity", "rank")
