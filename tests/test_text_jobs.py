@@ -24,7 +24,7 @@ def fields_of(text: str) -> list[str]:
 
 
 def recover(lines: list[tuple[str, int, str]], n: int):
-    """Sequential reference: yields (file, line_no, text, status)."""
+    """Line-by-line implementation of the rules: yields (file, line_no, text, status)."""
     out = []
     by_file: dict[str, list] = {}
     for f, no, line in lines:

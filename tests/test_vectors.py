@@ -1,4 +1,4 @@
-"""K-means and item similarity against numpy / exact rational references."""
+"""K-means and item similarity against numpy and exact rational arithmetic."""
 
 from __future__ import annotations
 
