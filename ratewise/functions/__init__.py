@@ -1,0 +1 @@
+"""Reusable column expressions built from Spark's built-in functions."""

@@ -1,0 +1 @@
+"""Table operators: filters, joins, aggregates, ranking and keyed tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with exactly-once publishing."""
