@@ -127,3 +127,11 @@ def test_nightly_refresh(spark, sf001, scratch_dir):
     # running it again with the same text changes nothing
     again = refresh.nightly_review_refresh(spark, *args, scratch_dir + "/nightly2").toPandas()
     assert_same_rows(again, lines)
+
+
+def test_resumable_load_quarantines_rejects(spark, sf001, scratch_dir):
+    raw = tables.review_lines(spark, sf001)
+    root = scratch_dir + "/quarantine"
+    L.load_review_files(spark, raw, root, files_per_run=1)
+    rejects = spark.read.parquet(root + "/rejects").select("file", "line_no", "text", "reason")
+    assert_same_rows(rejects.toPandas(), TJ.review_text_rejects(raw).toPandas())
