@@ -102,6 +102,8 @@ def test_review_text_ingest_stream(spark, sf001, scratch_dir):
     got = J.ingest_review_text(path_stream(spark, landing + "/*", SCHEMAS["review_lines"], 1),
                                out, ckpt)
     assert_same_rows(got.toPandas(), TJ.load_review_text(split).toPandas())
+    rejects = spark.read.parquet(out + "/rejects").select("file", "line_no", "text", "reason")
+    assert_same_rows(rejects.toPandas(), TJ.review_text_rejects(split).toPandas())
     # a restart with nothing new changes nothing
     again = J.ingest_review_text(path_stream(spark, landing + "/*", SCHEMAS["review_lines"], 1),
                                  out, ckpt)
