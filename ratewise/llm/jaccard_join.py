@@ -25,7 +25,7 @@ from ratewise.session import materialize
 WORDS = 5            # words in a shingle
 SIMILARITY = 80      # least Jaccard similarity, in percent
 BAND_GROWTH = 1.6    # each band's sizes reach this many times those of the one before
-HUBS = 3             # sets of each group that the rest of it is compared with first
+SKETCH_BITS = 512    # of the sketch that compares two whole sets
 TEXT_ROW = -1        # in place of a band: the row tells a text's own id and set size
 
 
@@ -152,25 +152,36 @@ def shared_keys(rows: DataFrame) -> DataFrame:
 
 
 def prune(shared: DataFrame) -> DataFrame:
-    """Leave out sets that share fewer keys, over all partners, than one partner would take."""
+    """Leave out sets that share fewer keys, over all partners, than one partner would take.
+
+    Adds ``_shared``, the number of keys that a set shares.
+    """
     counted = shared.withColumn("_shared", F.count("*").over(Window.partitionBy("name", "band")))
     group = Window.partitionBy("key", "band")
-    return (counted.where("_shared >= least").drop("_shared")
+    return (counted.where("_shared >= least")
             .withColumn("_sets", F.count("*").over(group)).where("_sets > 1").drop("_sets"))
 
 
 def set_hashes(texts: DataFrame) -> DataFrame:
-    """The sorted shingle hashes of each text: from (name, text) to (name, hashes)."""
+    """The shingle hashes of each text and the parities of their numbers, bit by bit.
+
+    From (name, text) to (name, hashes, bits).
+    """
     def hashes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 hashes, owners = shingle_sets(block)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=block.rows))])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))
+                bit = owners * SKETCH_BITS + (mix(hashes) % U64(SKETCH_BITS)).astype(np.int64)
+                odd = np.bincount(bit, minlength=block.rows * SKETCH_BITS).astype(np.uint8) & 1
+                words = pa.array(np.packbits(odd).view(np.int64))
+                bits = pa.ListArray.from_arrays(
+                    pa.array(np.arange(block.rows + 1) * (SKETCH_BITS // 64), pa.int32()), words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), lists], ["name", "hashes"])
+                    [batch.column(0).slice(block.first, block.rows), lists, bits], ["name", "hashes", "bits"])
 
-    return texts.mapInArrow(hashes_of, "name long, hashes array<long>")
+    return texts.mapInArrow(hashes_of, "name long, hashes array<long>, bits array<long>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,23 +219,41 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(shared: DataFrame) -> DataFrame:
-    """Each set with the few hubs of its groups."""
+    """Each set with two hubs of its groups.
+
+    One hub shares most keys, as the original of many edited copies does.
+    """
     group = Window.partitionBy("key", "band")
-    hubs = [F.min(F.struct(F.xxhash64(F.lit(i), "name"), "name")).over(group)["name"] for i in range(HUBS)]
+    hubs = [F.max(F.struct("_shared", "name")).over(group)["name"],
+            F.min(F.struct(F.xxhash64("name"), "name")).over(group)["name"]]
     return (shared.withColumn("_hubs", F.array_distinct(F.array(*hubs)))
             .select("name", F.explode("_hubs").alias("hub")).where("name != hub")
             .select(F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b")).distinct())
 
 
-def _pairs_between(shared: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs of a group that no chain of links joins yet."""
-    placed = shared.join(parts, "name", "left").withColumn("component", F.coalesce("component", "name"))
+def _split_groups(placed: DataFrame) -> DataFrame:
+    """The groups that hold more than one component."""
     group = Window.partitionBy("key", "band")
-    split = (placed.withColumn("_least", F.min("component").over(group))
-             .withColumn("_most", F.max("component").over(group)).where("_least != _most"))
-    split = materialize(split.select("key", "band", "name", "component"), "split-groups")
-    one, two = (split.select("key", "band", F.col("name").alias(n), F.col("component").alias(f"_{n}")) for n in "ab")
-    return one.join(two, ["key", "band"]).where("a < b AND _a != _b").select("a", "b").distinct()
+    return (placed.withColumn("_least", F.min("component").over(group))
+            .withColumn("_most", F.max("component").over(group)).where("_least != _most").drop("_least", "_most"))
+
+
+def _pairs_between(shared: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of a group that no chain of links joins yet and that may be similar.
+
+    Whole sketches of single bits rule out most pairs of heavily edited copies:
+    their Hamming distance is at most the symmetric difference.
+    """
+    split = materialize(_split_groups(
+        shared.select("key", "band", "name").join(parts, "name", "left")
+        .withColumn("component", F.coalesce("component", "name")))
+        .join(sets.select("name", F.size("hashes").alias("size"), "bits"), "name"), "split-groups")
+    one, two = (split.select("key", "band", *(F.col(c).alias(f"{c}_{n}") for c in ("name", "component", "size", "bits")))
+                for n in "ab")
+    distance = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(SKETCH_BITS // 64))
+    return (one.join(two, ["key", "band"]).where("name_a < name_b AND component_a != component_b")
+            .where((100 + SIMILARITY) * distance <= (100 - SIMILARITY) * (F.col("size_a") + F.col("size_b")))
+            .select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct())
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,7 +277,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     sets = materialize(set_hashes(near.join(chosen, "id").select("name", "text")), "near-hashes")
 
     links = materialize(verify(_hub_pairs(shared), sets), "links")
-    rest = materialize(verify(_pairs_between(shared, components(links)), sets), "links")
+    rest = materialize(verify(_pairs_between(shared, components(links), sets), sets), "links")
     parts = components(links.unionByName(rest))
     lowest = (named.join(parts, "name").withColumn("component_id", F.min("id").over(Window.partitionBy("component")))
               .select("name", "component_id"))
