@@ -59,12 +59,12 @@ def is_blank(c) -> Column:
 def finite_decimal(c) -> Column:
     """Parse text as a finite double, or null when it is not a decimal number.
 
-    The pattern admits no NaN or Infinity spelling, and text of at most 308
-    characters cannot exceed the largest double, so every accepted value is
-    finite.
+    The pattern admits no NaN or Infinity spelling; a number beyond the largest
+    double is read as infinite and so isn't accepted. Length doesn't matter.
     """
     c = col_of(c)
-    return F.when(c.rlike(DECIMAL_PATTERN) & (F.length(c) <= 308), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def whole_match(c, regex: str) -> Column:

@@ -19,9 +19,16 @@ def mean_by(df: DataFrame, key: str, col: str, alias: str = "avg_stars") -> Data
 
 
 def floor_mean(col: str) -> Column:
-    """Whole-star mean: sum of floor(value) integer-divided by the count, as a double."""
-    return F.expr(f"CASE WHEN count(`{col}`) = 0 THEN CAST(NULL AS DOUBLE) "
-                  f"ELSE CAST(CAST(sum(floor(`{col}`)) AS BIGINT) div count(`{col}`) AS DOUBLE) END")
+    """Whole-star mean: the sum of whole values over their count, cut to a whole number.
+
+    Everything stays a double, so values of any size are accepted; from 2**53 on
+    every double is whole already.
+    """
+    def whole(value: Column, cut) -> Column:
+        return F.when(F.abs(value) < 2.0 ** 53, cut(value).cast("double")).otherwise(value)
+
+    mean = F.sum(whole(F.col(col), F.floor)) / F.count(col)
+    return F.when(F.count(col) > 0, whole(mean, lambda m: m.cast("long")))
 
 
 def floor_mean_by(df: DataFrame, key: str, col: str, alias: str = "avg_stars") -> DataFrame:

@@ -34,9 +34,6 @@ REG = 1.0
 ROUNDS = 10
 BLOCK_USERS = 4096
 BLOCK_ITEMS = 4096
-# Item factors up to this size are sent to every executor for scoring;
-# larger catalogues use the blocked product.
-BROADCAST_ITEM_BYTES = 256 * 1024 * 1024
 # Scores within this much of a block's k-th best are passed on, so ties at
 # the cut are settled by item id in the final ranking.
 SCORE_SLACK = 1e-12
@@ -206,8 +203,7 @@ def _n_blocks(df: DataFrame, rows_per_block: int) -> int:
 
 
 def recommend(ratings: DataFrame, users: DataFrame, items: DataFrame, candidates: DataFrame,
-              k: int = 10, block_users: int = BLOCK_USERS, block_items: int = BLOCK_ITEMS,
-              broadcast_bytes: int = BROADCAST_ITEM_BYTES) -> DataFrame:
+              k: int = 10, block_users: int = BLOCK_USERS, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """For every user, the k candidate items they never rated with the
     greatest score x_u . y_i (ties by item id).
 
@@ -216,14 +212,11 @@ def recommend(ratings: DataFrame, users: DataFrame, items: DataFrame, candidates
     pairs routed to that block, and keeps each user's k best (plus ties at
     the cut). Users are shipped to every item block and items to every user
     block; each rating goes to exactly one block. A final per-user top-k
-    merges the blocks.
+    merges the blocks. A task's memory depends on the block sizes alone, and
+    without candidates there are no rows.
     """
     items = items.join(candidates.select(F.col("item_id").alias("id")).distinct(), "id",
                        "left_semi")
-    n_items = items.count()
-    rank = len(items.first()["factors"]) if n_items else 0
-    if n_items * max(rank, 1) * 8 <= broadcast_bytes:
-        return _recommend_broadcast(ratings, users, items, k)
     nu = _n_blocks(users, block_users)
     ni = _n_blocks(items, block_items)
     ub = F.pmod(F.xxhash64(F.col("id")), F.lit(nu)).cast("int")
@@ -273,68 +266,6 @@ def recommend(ratings: DataFrame, users: DataFrame, items: DataFrame, candidates
     return ranked.select("user_id", "rank", "item_id", "score")
 
 
-def _share(spark: SparkSession, value):
-    """A zero-argument accessor for ``value`` on the executors: a broadcast
-    variable where the session has a SparkContext, otherwise the value
-    travels with the task."""
-    try:
-        handle = spark.sparkContext.broadcast(value)
-    except Exception:
-        return lambda: value
-    return lambda: handle.value
-
-
-def _recommend_broadcast(ratings: DataFrame, users: DataFrame, items: DataFrame,
-                         k: int) -> DataFrame:
-    """Top-k per user with the (size-checked) item factors sent to every
-    executor: each Arrow batch of users is scored against all items with one
-    matrix product, its rated items masked, and its k best kept. Users and
-    ratings are never replicated."""
-    spark = users.sparkSession
-    rows = items.select("id", "factors").collect()
-    ids = np.array([r["id"] for r in rows], dtype=np.int64)
-    mat = np.array([r["factors"] for r in rows], dtype=np.float64)
-    order = np.argsort(ids, kind="stable")
-    shared = _share(spark, (ids[order], mat[order]))
-    rated = ratings.select("user_id", "item_id").distinct().groupBy("user_id").agg(
-        F.collect_list("item_id").alias("rated"))
-    batch_in = users.select(F.col("id").alias("user_id"), "factors").join(rated, "user_id", "left")
-    kk = int(k)
-
-    def score(batches):
-        item_ids, y = shared()
-        pos = pd.Series(np.arange(len(item_ids)), index=item_ids)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            s = np.stack(pdf["factors"].to_numpy()) @ y.T
-            for row, done in enumerate(pdf["rated"]):
-                if done is not None and len(done):
-                    cols = pos.reindex(np.asarray(done)).dropna().to_numpy(dtype=np.int64)
-                    s[row, cols] = -np.inf
-            out_u, out_i, out_s, out_r = [], [], [], []
-            m = min(kk, s.shape[1])
-            for row, user in enumerate(pdf["user_id"].to_numpy()):
-                sc = s[row]
-                finite = np.isfinite(sc)
-                if not finite.any():
-                    continue
-                take = min(m, int(finite.sum()))
-                kth = -np.partition(-sc, take - 1)[take - 1]
-                cand = np.nonzero((sc >= kth - SCORE_SLACK) & finite)[0]
-                best = cand[np.lexsort((item_ids[cand], -sc[cand]))][:take]
-                out_u += [user] * len(best)
-                out_i += item_ids[best].tolist()
-                out_s += sc[best].tolist()
-                out_r += list(range(1, len(best) + 1))
-            yield pd.DataFrame({"user_id": np.array(out_u, dtype=np.int64),
-                                "rank": np.array(out_r, dtype=np.int32),
-                                "item_id": np.array(out_i, dtype=np.int64),
-                                "score": np.array(out_s, dtype=np.float64)})
-
-    return batch_in.mapInPandas(score, "user_id long, rank int, item_id long, score double")
-
-
 def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, rank: int = RANK,
                      reg: float = REG, rounds: int = ROUNDS) -> DataFrame:
     """Train once, then recommend each user k catalogued, rated-by-someone

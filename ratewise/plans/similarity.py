@@ -87,22 +87,19 @@ def pearson(xa, sxa, sxxa, xb, sxb, sxxb, n):
 
 
 def rank_key(xa, sxa, xb, sxb, sxxb, n):
-    """Exact ordering key for the neighbours of one item: sign(num) * num^2 /
-    var_b, in wide decimals. The neighbour-independent factor var_a is left
-    out. With whole-number vectors both parts are exact integers, so equal
-    correlations get equal keys and fall to the id tie-break. Beyond
-    |num| < 1e6 the key is null and ordering falls back to the double."""
+    """Ordering key for the neighbours of one item: sign(num) * num^2 / var_b.
+
+    It orders like the correlation, whose factor var_a all neighbours share.
+    With whole-number vectors both parts are exact and a division is rounded
+    once, so equal correlations get equal keys and fall to the id tie-break.
+    """
     num = n * dot(xa, xb) - sxa * sxb
-    var_b = n * sxxb - sxb * sxb
-    signed_sq = F.signum(num) * num * num
-    key = signed_sq.cast("decimal(30,18)") / var_b.cast("decimal(10,0)")
-    return F.when(F.abs(num) < F.lit(1e6), key)
+    return F.try_divide(F.signum(num) * num * num, n * sxxb - sxb * sxb)
 
 
 def neighbour_order(id_col: str = "neighbor_id"):
-    """Exact key first; the double decides only where the key is unavailable."""
-    fallback = F.when(F.col("_key").isNull(), F.col("similarity"))
-    return [F.col("_key").desc_nulls_last(), fallback.desc_nulls_last(), F.col(id_col).asc()]
+    """Greatest correlation first, ties to the smaller id."""
+    return [F.col("_key").desc_nulls_last(), F.col(id_col).asc()]
 
 
 def similar_items(points: DataFrame, movies: DataFrame, item_id: int, k: int = 5) -> DataFrame:

@@ -74,14 +74,18 @@ def test_als_objective_decreases(spark, sf001):
         prev = mse
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, A.BROADCAST_ITEM_BYTES])
-def test_recommend_brute_force(spark, sf001, trained, broadcast_bytes):
-    # 0 bytes forces the blocked product, the default the broadcast scoring
+def test_no_candidates_give_no_recommendations(spark, sf001, trained):
+    ratings, users, items = trained
+    none = tables.movies(spark, sf001).select("item_id").limit(0)
+    assert A.recommend(ratings, users, items, none).count() == 0
+
+
+@pytest.mark.parametrize("block_users,block_items", [(17, 23), (A.BLOCK_USERS, A.BLOCK_ITEMS)])
+def test_recommend_brute_force(spark, sf001, trained, block_users, block_items):
     ratings, users, items = trained
     movies = tables.movies(spark, sf001)
     got = A.recommend(ratings, users, items, movies.select("item_id"), 10,
-                      block_users=17, block_items=23,
-                      broadcast_bytes=broadcast_bytes).toPandas()
+                      block_users=block_users, block_items=block_items).toPandas()
     U = {r.id: np.array(r.factors) for r in users.collect()}
     Y = {r.id: np.array(r.factors) for r in items.collect()}
     catalogued = set(movies.toPandas().item_id) & set(Y)

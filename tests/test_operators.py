@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from ratewise.functions.expressions import finite_decimal
 from ratewise.operators import filters, joins
+from ratewise.operators.aggregates import floor_mean_by
 from ratewise.plans.clustering import matrix_points
 from ratewise.sources import delimited, tables
 from tests.helpers import assert_same_rows
@@ -134,3 +136,15 @@ def test_full_rank_across_many_partitions(spark):
                                                 F.col("id").asc()]).collect()}
     expected = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
     assert [got[r[0]] for r in expected] == list(range(1, len(rows) + 1))
+
+
+def test_numbers_of_any_length(spark):
+    texts = ["4." + "0" * 400, "1" + "0" * 400, "4", "NaN", "Infinity", "five", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(finite_decimal(F.col("t"))).collect()] == [4.0, None, 4.0, None, None, None, None]
+
+
+def test_whole_star_means_of_huge_values(spark):
+    rows = [("a", 99999999999999999999.0), ("a", 99999999999999999999.0), ("b", 4.9), ("b", 3.0), ("b", 4.0), ("c", None)]
+    got = {r[0]: r[1] for r in floor_mean_by(spark.createDataFrame(rows, "k string, v double"), "k", "v").collect()}
+    assert got == {"a": 1e20, "b": 3.0, "c": None}

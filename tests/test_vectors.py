@@ -199,3 +199,15 @@ def test_kmeans_and_similarity_on_odd_rows(spark, odd_dir):
     exact = _exact_top(ids, x)
     sims = S.run_all_similar_items(spark, odd_dir).toPandas().sort_values(["item_id", "rank"])
     assert sims.groupby("item_id").neighbor_id.apply(list).to_dict() == exact
+
+
+@pytest.mark.parametrize("width,scale", [(6040, 1.0), (12, 0.01)])
+def test_neighbours_of_wide_and_fractional_vectors(spark, width, scale):
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 6, width)
+    x = np.array([np.where(rng.random(width) < i / 20, rng.integers(0, 6, width), base) for i in range(15)]) * scale
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "item_id long, features array<double>")
+    movies = spark.createDataFrame([(0, "t", "g")], "item_id long, title string, genres string")
+    got = S.similar_items(points, movies, 0, 5).orderBy("rank").collect()
+    expected = np.argsort(-np.corrcoef(x)[0][1:], kind="stable")[:5] + 1
+    assert [r["item_id"] for r in got] == expected.tolist()
