@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +31,8 @@ from ratewise.llm.tables import load
 MODEL = "piece_bpe_32k.model"
 MARK = "\u2581"  # stands for a space
 WORDS = re.compile(f"{MARK}+[^{MARK}]*")
-CACHED_WORDS = 300_000     # distinct words whose pieces a task remembers
+NONE = (1 << 31) - 1       # in place of a piece's id
+CACHED_WORDS = 500_000     # distinct words whose pieces a task remembers
 BLOCK_CHARACTERS = 2_000_000
 
 
@@ -50,9 +52,11 @@ class Pieces:
             else:
                 self.ids[piece], self.scores[piece] = i, vocabulary.get_score(i)
                 self.table.append(piece.replace(MARK, " ").encode())
-        self.longest = max(map(len, self.ids))
-        self.neighbours: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.names = {i: piece for piece, i in self.ids.items()}
+        # Every ending of a piece, with the piece's id where the ending is a whole piece.
+        self.ends = {piece[k:]: NONE for piece in self.ids for k in range(len(piece))} | self.ids
+        self.neighbours: dict[int, bool] = {}
+        self.known: dict[str, bytes] = {}  # ids of each word as 32-bit numbers
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals."""
@@ -79,52 +83,60 @@ class Pieces:
             offer(left)
         return [p for p in parts if p is not None]
 
-    def _fits(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if pair not in self.neighbours:
-            if len(self.neighbours) > 2_000_000:
-                self.neighbours.clear()
-            self.neighbours[pair] = self.merged(left + right) == ([left, right] if left else [right])
-        return self.neighbours[pair]
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether two neighbouring pieces stay as they are when merged on their own."""
+        first, second = self.names.get(left, ""), self.names[right]
+        return self.merged(first + second) == [first, second][not first:]
 
-    def _numbers(self, pieces: list[str]) -> list[int]:
-        out = []
+    def _numbers(self, pieces: list[str]) -> bytes:
+        out = array("i")
         for piece in pieces:
             if piece in self.ids:
                 out.append(self.ids[piece])
             else:  # a character outside the vocabulary is spelt in bytes
                 out.extend(self.bytes[b] for b in piece.encode())
-        return out
+        return out.tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words along their trie."""
-        last, previous = [""], ""  # last piece of each prefix of the previous word
+        ends, neighbours = self.ends, self.neighbours
+        last, sizes, previous = [NONE], [0], ""  # last piece of each prefix of the previous word
         for word in sorted(words):
             if word.startswith(MARK * 2):  # runs of equal merges depend on their left end
                 self.known[word] = self._numbers(self.merged(word))
                 continue
             shared = len(os.path.commonprefix((previous, word)))
-            del last[shared + 1:]
+            del last[shared + 1:], sizes[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or start == end - 1) and self._fits(last[start], piece):
-                        last.append(piece)
-                        break
+                found, start = NONE, end - 1
+                while start >= 0 and (piece := ends.get(word[start:end])) is not None:
+                    if piece != NONE:
+                        pair = last[start] << 32 | piece
+                        fits = neighbours.get(pair)
+                        if fits is None:
+                            fits = neighbours[pair] = self._fits(last[start], piece)
+                        if fits:
+                            found = piece
+                            break
+                    start -= 1
+                last.append(found)  # none: the last character is outside the vocabulary
+                sizes.append(end - start if found != NONE else 1)
             pieces, end = [], len(word)
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
+                pieces.append(word[end - sizes[end]: end])
+                end -= sizes[end]
             self.known[word], previous = self._numbers(pieces[::-1]), word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         words = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         distinct = set().union(*words)
+        if len(self.neighbours) > 2_000_000:
+            self.neighbours.clear()
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.known.clear()
         self.learn(distinct - self.known.keys())
-        return [np.fromiter((i for w in row for i in self.known[w]), np.int32) for row in words]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.int32) for row in words]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; broken byte sequences become replacement characters."""
