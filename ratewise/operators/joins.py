@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.aggregates import bag
 from ratewise.operators.keyed import latest_per_key
+from ratewise.session import materialize
 
 # Largest side, in rows, that broadcast_join ships to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -68,6 +69,17 @@ def broadcast_join(big: DataFrame, small: DataFrame, on: str | Sequence[str],
     return big.join(small, on, how)
 
 
+def attach_details(ranked: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """Give a few ranked rows their details, where there are any.
+
+    The details are first cut to the ranked keys, so what is broadcast stays as
+    small as the ranking, whatever the size of the details table.
+    """
+    ranked = materialize(ranked, "ranked")
+    named = details.join(F.broadcast(ranked.select(on)), on, "left_semi")
+    return ranked.join(F.broadcast(named), on, "left")
+
+
 def cogroup(left: DataFrame, right: DataFrame, on: str, left_cols: Sequence[str],
             right_cols: Sequence[str], left_name: str = "left",
             right_name: str = "right") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.operators.joins import attach_details
 from ratewise.operators.ranking import top_k
 from ratewise.sources import tables
 
@@ -114,7 +115,7 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_users: int = 1,
         F.count(F.lit(1)).alias("n_users"), F.avg("rating").alias("mean_rating"))
     ranked = top_k(per_item.where(F.col("n_users") >= int(min_users)),
                    [F.col("mean_rating").desc(), F.col("n_users").desc(), F.col("item_id").asc()], k)
-    return ranked.join(F.broadcast(movies.select("item_id", "title")), "item_id", "left") \
+    return attach_details(ranked, movies.select("item_id", "title"), "item_id") \
         .select("item_id", "title", "mean_rating", "n_users", "rank")
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.expressions import dot
+from ratewise.operators.joins import attach_details
 from ratewise.operators.ranking import top_k, top_k_per_group
 from ratewise.plans.clustering import matrix_points
 from ratewise.plans.movies import latest_user_ratings
@@ -119,8 +120,8 @@ def similar_items(points: DataFrame, movies: DataFrame, item_id: int, k: int = 5
                        (F.col("n") == F.lit(float(p["n"])))).select(
         "item_id", sim.alias("similarity"), key.alias("_key"))
     ranked = top_k(scored, neighbour_order("item_id"), k)
-    return ranked.join(F.broadcast(movies.select("item_id", "title", "genres")), "item_id",
-                       "left").select("item_id", "title", "genres", "similarity", "rank")
+    return attach_details(ranked, movies.select("item_id", "title", "genres"), "item_id").select(
+        "item_id", "title", "genres", "similarity", "rank")
 
 
 def default_probe(matrix: DataFrame) -> int | None:

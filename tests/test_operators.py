@@ -148,3 +148,13 @@ def test_whole_star_means_of_huge_values(spark):
     rows = [("a", 99999999999999999999.0), ("a", 99999999999999999999.0), ("b", 4.9), ("b", 3.0), ("b", 4.0), ("c", None)]
     got = {r[0]: r[1] for r in floor_mean_by(spark.createDataFrame(rows, "k string, v double"), "k", "v").collect()}
     assert got == {"a": 1e20, "b": 3.0, "c": None}
+
+
+def test_details_are_cut_to_the_ranked_rows(spark, sf001):
+    movies = tables.movies(spark, sf001).select("item_id", "title")
+    ranked = movies.select("item_id").orderBy("item_id").limit(3).union(spark.range(-1, 0).toDF("item_id"))
+    got = joins.attach_details(ranked, movies, "item_id")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+    expected = {r["item_id"]: r["title"] for r in movies.orderBy("item_id").limit(3).collect()} | {-1: None}
+    assert {r["item_id"]: r["title"] for r in got.collect()} == expected
