@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BUCKET_ROWS = 1_000_000  # rows that one bucket of a keyed table should hold
+MAX_BUCKETS = 100_000    # Spark's default limit
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str] | str = "seq",
                    reject_null_keys: bool = True) -> DataFrame:
     """One row per key: the row with the greatest ``version`` (then the
@@ -57,6 +61,12 @@ def create_namespace(spark: SparkSession, database: str, location: str | None =
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def buckets_for(n_rows: int) -> int:
+    """Buckets for a keyed table of at most ``n_rows`` rows: 8 at least, and no more
+    than Spark allows."""
+    return min(MAX_BUCKETS, max(8, -(-n_rows // BUCKET_ROWS)))
+
+
 def save_keyed(df: DataFrame, table: str, key: Sequence[str], buckets: int = 8,
                partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Write a keyed table, bucketed on its key (point lookups prune buckets)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.expressions import dot
 from ratewise.operators.ranking import top_k_per_group
-from ratewise.session import materialize
+from ratewise.session import materialize, scratch_path
 from ratewise.sources import tables
 
 RANK = 5
@@ -172,16 +172,76 @@ def predict(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
                              dot("xu", "yi"))).drop("xu", "yi")
 
 
-def predicted_ratings(ratings: DataFrame, requests: DataFrame, rank: int = RANK,
+def train_factors(ratings: DataFrame, path: str, rank: int = RANK, reg: float = REG,
+                  rounds: int = ROUNDS) -> None:
+    """Learn the factors of users and items and save both tables under ``path``."""
+    als_factor_table(*als(ratings, rank, reg, rounds)).write.mode("overwrite").partitionBy(
+        "side").parquet(path)
+
+
+def saved_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The (user, item) factor tables saved under ``path``."""
+    both = spark.read.schema("id long, factors array<double>, side string").parquet(path)
+    return tuple(both.where(F.col("side") == side).select("id", "factors")
+                 for side in ("user", "item"))
+
+
+def predicted_ratings(ratings: DataFrame, requests: DataFrame, path: str, rank: int = RANK,
                       reg: float = REG, rounds: int = ROUNDS) -> DataFrame:
-    users, items = als(ratings, rank, reg, rounds)
-    return predict(requests.select("request_id", "user_id", "item_id"), users, items).select(
+    """Train on ``ratings``, save the factors under ``path``, and score the requests.
+    To score more requests later, use :func:`score_requests` with the same path."""
+    train_factors(ratings, path, rank, reg, rounds)
+    return score_requests(requests, path)
+
+
+def score_requests(requests: DataFrame, path: str) -> DataFrame:
+    """Predict requested ratings from the factors saved under ``path``."""
+    return predict(requests.select("request_id", "user_id", "item_id"),
+                   *saved_factors(requests.sparkSession, path)).select(
         "request_id", "user_id", "item_id", "prediction")
 
 
-def run_predicted_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Train factors on all ratings and predict every requested (user, movie) rating; null for unknown ids."""
-    return predicted_ratings(tables.ratings(spark, folder), tables.rating_requests(spark, folder))
+def run_predicted_ratings(spark: SparkSession, folder: str,
+                          factors_path: str | None = None) -> DataFrame:
+    """Train factors on all ratings, save them, and predict every requested (user, movie) rating; null for unknown ids."""
+    return predicted_ratings(tables.ratings(spark, folder), tables.rating_requests(spark, folder),
+                             factors_path or scratch_path(spark, "factors"))
+
+
+def rating_holdout_report(ratings: DataFrame, path: str, cutoff: int = 1_609_459_200) -> DataFrame:
+    """Errors of the rating model on ratings from ``cutoff`` (epoch seconds) on, and of two
+    simple means, all learned from earlier ratings alone.
+
+    Later ratings count if their user and movie occur in earlier ones. The
+    factors are saved under ``path`` and scored from there.
+    """
+    spark = ratings.sparkSession
+    training = ratings.where(F.col("ts") < cutoff)
+    train_factors(training, path)
+    mean = training.agg(F.avg("rating")).first()[0]
+    movie_means = training.groupBy("item_id").agg(F.avg("rating").alias("movie_mean"))
+    scored = predict(ratings.select(
+        "user_id", "item_id", "rating",
+        F.when(F.col("ts") < cutoff, F.lit("train")).otherwise(F.lit("test")).alias("part")),
+        *saved_factors(spark, path)).where(F.col("prediction").isNotNull()).join(
+        movie_means, "item_id")
+    models = {"factors": F.col("prediction"), "global_mean": F.lit(mean).cast("double"),
+              "movie_mean": F.col("movie_mean")}
+    errors = scored.groupBy("part").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *(F.sqrt(F.avg((F.col("rating") - guess) ** 2)).alias(name) for name, guess in models.items()))
+    parts = spark.createDataFrame([("train",), ("test",)], "part string")
+    report = parts.join(errors, "part", "left").select(
+        "part", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.explode(F.array(*(F.struct(F.lit(name).alias("model"), F.col(name).alias("rmse"))
+                            for name in models))).alias("m"))
+    return report.select("m.model", "part", "n_rows", "m.rmse")
+
+
+def run_rating_holdout_report(spark: SparkSession, folder: str, cutoff: int = 1_609_459_200,
+                              factors_path: str | None = None) -> DataFrame:
+    return rating_holdout_report(tables.ratings(spark, folder),
+                                 factors_path or scratch_path(spark, "holdout-factors"), cutoff)
 
 
 def training_error(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

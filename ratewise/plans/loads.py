@@ -3,13 +3,16 @@ an incremental, restartable load of review text files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratewise.operators.joins import broadcast_join
 from ratewise.session import checkpoint_root, materialize, scratch_path
 from ratewise.sources import delimited, records, tables
 
+LINES_PER_RUN = 2_000_000_000  # lines that one run of the incremental load takes on
+
 REVIEW_TEXT_SCHEMA = T.StructType([
     T.StructField("review_id", T.StringType()),
     T.StructField("user_id", T.StringType()),
@@ -90,10 +93,11 @@ def _done_files(spark: SparkSession, progress_path: str) -> DataFrame:
 
 
 def load_review_files_once(spark: SparkSession, review_lines: DataFrame, out_root: str,
-                           max_files: int | None = None) -> int:
+                           max_lines: int = LINES_PER_RUN) -> int:
     """One run of the incremental review load.
 
-    Takes up to ``max_files`` files not yet recorded as done, recovers their
+    Takes files not yet recorded as done, in name order, until they hold
+    ``max_lines`` lines (the first whatever its size), recovers their
     records, and writes accepted records to ``out_root/records`` and
     rejected units to ``out_root/rejects``, both partitioned by a per-file
     key with dynamic partition overwrite -- so re-running a file replaces
@@ -105,35 +109,33 @@ def load_review_files_once(spark: SparkSession, review_lines: DataFrame, out_roo
     checkpoint_root(spark)
     progress = f"{out_root}/progress"
     done = _done_files(spark, progress)
-    pending = review_lines.select("file").distinct().join(done, "file", "left_anti")
-    if max_files is not None:
-        pending = pending.orderBy("file").limit(int(max_files))
+    sizes = review_lines.groupBy("file").agg(F.count(F.lit(1)).alias("n")).join(
+        done, "file", "left_anti")
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    pending = sizes.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where(
+        F.col("before") < max_lines).select("file")
     pending = materialize(pending, "pending-files")
     n = pending.count()
     if n == 0:
         return 0
-    lines = review_lines.join(F.broadcast(pending), "file", "left_semi")
-    units = records.review_units(lines).withColumn("file_key", F.xxhash64("file"))
+    lines = broadcast_join(review_lines, pending, "file", "left_semi", known_rows=n)
+    units = records.review_units(lines).withColumn("file_key", F.sha2("file", 256))
     units = materialize(units, "loaded-units")
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (units.where(F.col("status") == "record")
-         .select("review_id", "user_id", "business_id", "stars", "file", "line_no", "file_key")
-         .write.mode("overwrite").partitionBy("file_key").parquet(f"{out_root}/records"))
-        (units.where(F.col("status") != "record")
-         .select("file", "line_no", "text", F.col("status").alias("reason"), "file_key")
-         .write.mode("overwrite").partitionBy("file_key").parquet(f"{out_root}/rejects"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    for part, columns, rows in (
+            ("records", ["review_id", "user_id", "business_id", "stars"],
+             F.col("status") == "record"),
+            ("rejects", ["text", F.col("status").alias("reason")], F.col("status") != "record")):
+        (units.where(rows).select(*columns, "file", "line_no", "file_key")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_key").parquet(f"{out_root}/{part}"))
     pending.write.mode("append").parquet(progress)
     return n
 
 
 def load_review_files(spark: SparkSession, review_lines: DataFrame, out_root: str,
-                      files_per_run: int | None = None) -> DataFrame:
+                      max_lines: int = LINES_PER_RUN) -> DataFrame:
     """Run the incremental load until every file is done; return the records."""
-    while load_review_files_once(spark, review_lines, out_root, files_per_run) > 0:
+    while load_review_files_once(spark, review_lines, out_root, max_lines) > 0:
         pass
     return read_loaded_reviews(spark, out_root)
 
@@ -144,6 +146,6 @@ def read_loaded_reviews(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def run_resumable_review_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the review text one file per run, restarting until all are done."""
+    """Load the review text in runs of many files, restarting until all are done."""
     return load_review_files(spark, tables.review_lines(spark, folder),
-                             scratch_path(spark, "review-load"), files_per_run=1)
+                             scratch_path(spark, "review-load"))

@@ -1,47 +1,36 @@
 """Nightly refresh: load new business and review text, merge it into the
 keyed tables, and rebuild the ranked reports.
 
-Versions: rows already in the keyed tables keep their load position
-(``seq``); rows recovered from tonight's text are newer than all of them and
-ordered among themselves by (file, line_no). Each table keeps, per key, the
-row with the greatest version, so re-running the refresh with the same text
-changes nothing.
+Rows recovered from tonight's text get load positions (``seq``) after the
+greatest one in the keyed table, in the order of (file, line_no). Each table
+keeps, per key, the row with the greatest position, so the tables of one night
+are the input of the next, and loading the same text again changes no value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.operators.keyed import latest_per_key
+from ratewise.operators.keyed import upsert
 from ratewise.plans import reviews as R
 from ratewise.session import scratch_path
 from ratewise.sources import delimited, tables
-from ratewise.sources.records import load_business_records, load_review_records
+from ratewise.sources.records import business_units, review_units, store_units
 
-BUSINESS_COLS = ["business_id", "full_address", "categories"]
-REVIEW_COLS = ["review_id", "user_id", "business_id", "stars"]
+def numbered_after(table: DataFrame, records: DataFrame) -> DataFrame:
+    """Give records load positions greater than any in ``table``, ordered by (file, line_no)."""
+    greatest = table.agg(F.max("seq")).first()[0] or 0
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = records.groupBy("file").agg(F.max("line_no").alias("n")).select(  # a row per file
+        "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return records.join(files, "file").withColumn(
+        "seq", F.lit(greatest) + F.col("before") + F.col("line_no"))
 
 
-def _versioned(df: DataFrame, cols: list[str], load_no: int, file_col=None, pos_col="seq"):
-    return df.select(*cols, F.lit(int(load_no)).alias("load_no"),
-                     (F.col(file_col) if file_col else F.lit("")).alias("src_file"),
-                     F.col(pos_col).cast("long").alias("pos"))
-
-
-def merge_business_text(businesses: DataFrame, business_lines: DataFrame) -> DataFrame:
-    """Keyed business table after merging tonight's recovered records."""
-    old = _versioned(businesses, BUSINESS_COLS, 0)
-    new = _versioned(load_business_records(business_lines), BUSINESS_COLS, 1, "file", "line_no")
-    return latest_per_key(old.unionByName(new), ["business_id"], ["load_no", "src_file", "pos"])
-
-
-def merge_review_text(reviews: DataFrame, review_lines: DataFrame) -> DataFrame:
-    """Keyed review table (by review_id) after merging tonight's records."""
-    old = _versioned(reviews, REVIEW_COLS, 0)
-    new = _versioned(load_review_records(review_lines).where(F.col("review_id").isNotNull()),
-                     REVIEW_COLS, 1, "file", "line_no")
-    return latest_per_key(old.unionByName(new), ["review_id"], ["load_no", "src_file", "pos"])
+def merge_text(table: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The keyed table after merging tonight's recovered records; those without a key stay out."""
+    return upsert(table, numbered_after(table, records).select(*table.columns), [key])
 
 
 def report_lines(df: DataFrame, report: str, cols: list[str]) -> DataFrame:
@@ -54,12 +43,19 @@ def report_lines(df: DataFrame, report: str, cols: list[str]) -> DataFrame:
 def nightly_review_refresh(spark: SparkSession, businesses: DataFrame, reviews: DataFrame,
                            business_lines: DataFrame, review_lines: DataFrame,
                            out_root: str) -> DataFrame:
-    """Run the refresh; write the keyed tables and reports under ``out_root``
-    and return the report lines (report, rank, line)."""
-    biz = merge_business_text(businesses, business_lines)
-    rev = merge_review_text(reviews, review_lines)
-    biz.write.mode("overwrite").parquet(f"{out_root}/businesses")
-    rev.write.mode("overwrite").parquet(f"{out_root}/reviews")
+    """Run the refresh and return the report lines (report, rank, line).
+
+    ``out_root`` gets the keyed tables (``businesses``, ``reviews``), the reports, and
+    under ``business_text`` and ``review_text`` the recovered and rejected units. Give
+    each night a folder of its own: the last night's tables are still read while new
+    ones are written.
+    """
+    new_biz, _ = store_units(business_units(business_lines), f"{out_root}/business_text")
+    new_rev, _ = store_units(review_units(review_lines), f"{out_root}/review_text")
+    merge_text(businesses, new_biz, "business_id").write.mode("overwrite").parquet(
+        f"{out_root}/businesses")
+    merge_text(reviews, new_rev, "review_id").write.mode("overwrite").parquet(
+        f"{out_root}/reviews")
     biz = spark.read.parquet(f"{out_root}/businesses")
     rev = spark.read.parquet(f"{out_root}/reviews")
     region = R.top_rated_in_region(rev, biz)

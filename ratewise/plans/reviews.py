@@ -18,6 +18,7 @@ from ratewise.functions.expressions import double_text, not_whole_match
 from ratewise.operators.aggregates import bag, count_by, floor_mean, mean_by
 from ratewise.operators.filters import filter_contains, filter_matches, filter_not_matches
 from ratewise.operators.joins import broadcast_join
+from ratewise.operators.keyed import latest_per_key
 from ratewise.operators.ranking import full_rank, order_spec, top_k, top_k_per_group
 from ratewise.sources import tables
 
@@ -473,6 +474,47 @@ FROM shared ORDER BY shared DESC, business_id LIMIT 10
 """
 
 
+def top_rated_by_state(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
+    """For every state or region found in the addresses, its k businesses with the
+    best mean rating.
+
+    The state is the first word after an address's last comma, in upper case.
+    Reviews are averaged before the join, and each partition passes on at most k
+    businesses of a state, so a large state doesn't burden one task.
+    """
+    address = F.col("full_address")
+    state = F.upper(F.regexp_extract(F.substring_index(address, ",", -1), r"^\s*(\S*)", 1))
+    current = latest_per_key(businesses, ["business_id"], "seq").where(
+        address.contains(",")).withColumn("state", state).where(F.col("state") != "")
+    means = reviews.where(F.col("stars").isNotNull()).groupBy("business_id").agg(
+        F.avg("stars").alias("avg_stars"), F.count(F.lit(1)).alias("n_reviews"))
+    best = top_k_per_group(current.join(means, "business_id"), ["state"], [
+        F.col("avg_stars").desc(), F.col("n_reviews").desc(), F.col("business_id").asc()], k)
+    return best.select("state", "rank", *BUSINESS_COLS, "avg_stars", "n_reviews")
+
+
+def run_top_rated_by_state(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return top_rated_by_state(tables.reviews(spark, folder), tables.businesses(spark, folder), k)
+
+
+TOP_RATED_BY_STATE_SQL = r"""
+WITH latest AS (
+  SELECT * FROM businesses WHERE business_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY seq DESC) = 1
+), placed AS (
+  SELECT *, upper(regexp_extract(full_address, ',\s*([^\s,]*)[^,]*$', 1)) AS state FROM latest
+), means AS (
+  SELECT business_id, avg(stars) AS avg_stars, count(stars) AS n_reviews FROM reviews
+  WHERE stars IS NOT NULL GROUP BY business_id
+)
+SELECT state, CAST(row_number() OVER w AS INTEGER) AS rank, business_id, full_address, categories,
+       avg_stars, n_reviews
+FROM placed JOIN means USING (business_id) WHERE state <> ''
+WINDOW w AS (PARTITION BY state ORDER BY avg_stars DESC, n_reviews DESC, business_id)
+QUALIFY rank <= 10
+"""
+
+
 def dangling_review_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Business ids named by reviews with no business row, with their review
     counts; null ids are counted together in one row."""

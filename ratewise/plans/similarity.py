@@ -342,8 +342,10 @@ def approx_similar_items(points: DataFrame, k: int = 5, tables_n: int = 16, bits
     stored = _sign_buckets(unit, width, tables_n, bits, seed)
     probing = _sign_buckets(unit, width, tables_n, bits, seed, probe=True)
     cand = _block_topk(_block_pairs(stored, "bucket", block_rows, probing), "bucket", k)
-    best = top_k_per_group(cand.distinct(), ["item_id"],
-                           [F.col("similarity").desc(), F.col("neighbor_id").asc()], k, "_r")
+    # A pair met in several tables counts once, and rounding noise decides no tie.
+    cand = cand.groupBy("item_id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    best = top_k_per_group(cand, ["item_id"], [F.round("similarity", 9).desc(),
+                                               F.col("neighbor_id").asc()], k, "_r")
     scored = _exact_similarity(points, best)
     ranked = top_k_per_group(scored, ["item_id"], neighbour_order(), k)
     result = materialize(ranked.select("item_id", "neighbor_id", "similarity", "rank"),

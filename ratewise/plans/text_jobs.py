@@ -16,6 +16,7 @@ from ratewise.operators.aggregates import floor_mean
 from ratewise.operators.joins import broadcast_join, lookup_join
 from ratewise.operators.keyed import latest_per_key
 from ratewise.operators.ranking import order_spec, top_k
+from ratewise.session import scratch_path
 from ratewise.sources import records, tables
 
 
@@ -37,12 +38,20 @@ def business_text_rejects(business_lines: DataFrame) -> DataFrame:
     return records.business_rejects(business_lines)
 
 
-def run_load_review_text(spark: SparkSession, folder: str) -> DataFrame:
-    return load_review_text(tables.review_lines(spark, folder))
+def run_load_review_text(spark: SparkSession, folder: str,
+                         out_path: str | None = None) -> DataFrame:
+    """Typed review records recovered from raw text; they and the rejected units are
+    written to ``out_path`` in one pass."""
+    units = records.review_units(tables.review_lines(spark, folder))
+    return records.store_units(units, out_path or scratch_path(spark, "review-text"))[0]
 
 
-def run_load_business_text(spark: SparkSession, folder: str) -> DataFrame:
-    return load_business_text(tables.business_lines(spark, folder))
+def run_load_business_text(spark: SparkSession, folder: str,
+                           out_path: str | None = None) -> DataFrame:
+    """Typed business records recovered from raw text; they and the rejected units are
+    written to ``out_path`` in one pass."""
+    units = records.business_units(tables.business_lines(spark, folder))
+    return records.store_units(units, out_path or scratch_path(spark, "business-text"))[0]
 
 
 def run_review_text_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def _simulate(feats: list, line_nos: list[int], start_state, start_line, n: int)
 def fold_long_runs(short: DataFrame, n: int, sep: str, chunk: int) -> DataFrame:
     """Units (file, line_no, text, status) of the given runs of short lines.
 
-    ``short`` holds (file, line_no, line, run_start). A fragment still open
+    ``short`` holds (file, line_no, line, run). A fragment still open
     at the end of its run is ``too_few_fields``.
     """
     if len(sep) != 1:
@@ -96,12 +96,12 @@ def fold_long_runs(short: DataFrame, n: int, sep: str, chunk: int) -> DataFrame:
             ends.append(index[end])
             end_starts.append(int(start) if end is not None else -1)
         first = pdf.iloc[0]
-        return pd.DataFrame({"file": [first["file"]], "run_start": [first["run_start"]],
+        return pd.DataFrame({"file": [first["file"]], "run": [first["run"]],
                              "chunk": [first["chunk"]], "ends": [ends],
                              "end_starts": [end_starts]})
 
-    table = keyed.groupBy("file", "run_start", "chunk").applyInPandas(
-        transitions, "file string, run_start long, chunk long, ends array<int>, "
+    table = keyed.groupBy("file", "run", "chunk").applyInPandas(
+        transitions, "file string, run long, chunk long, ends array<int>, "
                      "end_starts array<long>")
 
     # stage 2: compose the chunk tables in order, per run (one row per chunk)
@@ -117,12 +117,12 @@ def fold_long_runs(short: DataFrame, n: int, sep: str, chunk: int) -> DataFrame:
             start = start if nxt_start == -1 and nxt != 0 else nxt_start
             state = nxt
         last = [False] * (len(pdf) - 1) + [True]
-        return pd.DataFrame({"file": pdf["file"].to_numpy(), "run_start": pdf["run_start"].to_numpy(),
+        return pd.DataFrame({"file": pdf["file"].to_numpy(), "run": pdf["run"].to_numpy(),
                              "chunk": pdf["chunk"].to_numpy(), "in_state": np.array(ins, dtype=np.int32),
                              "in_start": np.array(in_starts, dtype=np.int64), "is_last": last})
 
-    starts = table.groupBy("file", "run_start").applyInPandas(
-        incoming, "file string, run_start long, chunk long, in_state int, in_start long, "
+    starts = table.groupBy("file", "run").applyInPandas(
+        incoming, "file string, run long, chunk long, in_state int, in_start long, "
                   "is_last boolean")
 
     # stage 3: replay each chunk from its real incoming state, labelling lines
@@ -139,8 +139,8 @@ def fold_long_runs(short: DataFrame, n: int, sep: str, chunk: int) -> DataFrame:
                              "line": lines, "unit_start": np.array(unit_starts, dtype=np.int64),
                              "closes": closes})
 
-    labelled = keyed.join(starts, ["file", "run_start", "chunk"]).groupBy(
-        "file", "run_start", "chunk").applyInPandas(
+    labelled = keyed.join(starts, ["file", "run", "chunk"]).groupBy(
+        "file", "run", "chunk").applyInPandas(
         label, "file string, line_no long, line string, unit_start long, closes string")
 
     # units: lines grouped on their unit's first line, text in line order

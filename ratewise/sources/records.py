@@ -20,13 +20,14 @@ rejected one, identified by the file and line number of its first line.
 
 Scale: files can be very large (one file may hold a third of all lines), so
 no step puts a whole file into one task. Stand-alone lines -- the vast
-majority -- become units with plain column expressions. Only the short
-lines are grouped, into the *runs* between two stand-alone lines, and each
-run is folded in order with a built-in higher-order ``aggregate``; a run
-longer than a few thousand lines is folded in bounded chunks instead (see
-:mod:`ratewise.sources.long_runs`). The run a short line belongs to is found
-with a two-level prefix scan: a window over fixed-size chunks of line
-numbers, then a running maximum over the (much smaller) per-chunk summaries.
+majority -- become units with plain column expressions and are never shuffled.
+Only short lines move, grouped into the *runs* between two stand-alone lines.
+Lines are numbered without gaps, so a line's number less its position among
+the file's short lines is the number of stand-alone lines before it, which
+names its run. Positions are counted in two levels: inside fixed-size chunks of
+line numbers, then over per-chunk totals. Each run is folded in order with a
+built-in higher-order ``aggregate``; a run longer than a few thousand lines is
+folded in bounded chunks instead (see :mod:`ratewise.sources.long_runs`).
 """
 
 from __future__ import annotations
@@ -51,36 +52,42 @@ REVIEW_FIELDS = ["review_id", "user_id", "business_id", "stars"]
 BUSINESS_FIELDS = ["business_id", "full_address", "categories"]
 
 
-def _last_standalone_before(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Add ``run_start``: line_no of the nearest stand-alone line at or before
-    each line in its file (0 when there is none).
+def check_numbering(lines: DataFrame) -> None:
+    """Raise an error unless each file's lines are numbered 1, 2, 3, ... without gaps."""
+    number = F.col("line_no")
+    wrong = lines.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n"), F.min(number).alias("first"), F.max(number).alias("last")
+    ).where(~(F.col("first").eqNullSafe(F.lit(1)) & F.col("last").eqNullSafe(F.col("n")))).first()
+    if wrong:
+        raise ValueError(f"lines of {wrong['file']} must be numbered from 1 without gaps: found "
+                         f"{wrong['n']} lines, numbered {wrong['first']} to {wrong['last']}")
 
-    First a running max inside each (file, chunk) window, then the running
-    max of earlier chunks' maxima per file, joined back on (file, chunk).
-    """
-    marked = lines.withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
-    marked = marked.withColumn(
-        "mark", F.when(F.col("standalone"), F.col("line_no")))
-    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("local_start", F.max("mark").over(in_chunk))
-
-    per_chunk = marked.groupBy("file", "chunk").agg(F.max("mark").alias("chunk_max"))
+
+def _is_short(n_fields: int, sep: str):
+    return is_blank("line") | (field_count("line", sep) < n_fields)
+
+
+def short_lines(lines: DataFrame, n_fields: int, sep: str = "^") -> DataFrame:
+    """The lines that are no record on their own, blank ones included."""
+    return lines.select("file", "line_no", "line").where(_is_short(n_fields, sep))
+
+
+def _with_runs(short: DataFrame, chunk_lines: int) -> DataFrame:
+    """Add ``run``: the number of stand-alone lines before each short line in its file."""
+    short = short.withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
     earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = per_chunk.select(
-        "file", "chunk", F.max("chunk_max").over(earlier).alias("carry_start"))
-
-    out = marked.join(carry, ["file", "chunk"], "left")
-    return out.withColumn(
-        "run_start",
-        F.coalesce(F.col("local_start"), F.col("carry_start"), F.lit(0).cast("long")),
-    ).drop("mark", "local_start", "carry_start", "chunk")
+    before = short.groupBy("file", "chunk").agg(F.count(F.lit(1)).alias("n")).select(
+        "file", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_chunk = F.row_number().over(Window.partitionBy("file", "chunk").orderBy("line_no"))
+    return short.withColumn("position", in_chunk).join(before, ["file", "chunk"]).select(
+        "file", "line_no", "line",
+        (F.col("line_no") - F.col("before") - F.col("position")).alias("run"))
 
 
 def _fold_runs(short: DataFrame, n_fields: int, sep: str) -> DataFrame:
     """Fold each run of short lines, in line order, into units."""
-    runs = short.groupBy("file", "run_start").agg(
+    runs = short.groupBy("file", "run").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
     units = runs.select("file", F.explode(_fold_expression(int(n_fields), sep)).alias("u"))
     return units.select("file", "u.line_no", F.col("u.text").alias("text"),
@@ -124,36 +131,29 @@ def recover_units(lines: DataFrame, n_fields: int, sep: str = "^",
 
     ``status`` is ``record`` for a unit with exactly ``n_fields`` fields,
     or the reject reason ``too_many_fields`` / ``too_few_fields``.
-    ``text`` is the unit's lines concatenated, untrimmed.
+    ``text`` is the unit's lines concatenated, untrimmed. Each file must be
+    whole: an error is raised if its line numbers have gaps.
     """
-    base = lines.select("file", "line_no", "line").where(~is_blank("line"))
-    base = base.withColumn("n", field_count("line", sep))
-    base = base.withColumn("standalone", F.col("n") >= n_fields)
-
-    alone = base.where("standalone").select(
+    check_numbering(lines)
+    alone = lines.select("file", "line_no", "line").where(~_is_short(n_fields, sep)).select(
         "file", "line_no", F.col("line").alias("text"),
-        F.when(F.col("n") == n_fields, F.lit("record"))
+        F.when(field_count("line", sep) == n_fields, F.lit("record"))
          .otherwise(F.lit("too_many_fields")).alias("status"))
 
-    # The scan needs every line's position, but only short lines need their
-    # text afterwards: stand-alone lines cross the shuffle without it.
-    narrow = base.select("file", "line_no", F.when(~F.col("standalone"), F.col("line")).alias("line"),
-                         "standalone")
-    scanned = _last_standalone_before(narrow, chunk_lines)
-    short = scanned.where(~F.col("standalone")).select("file", "line_no", "line", "run_start")
+    # Short lines are a small share of the text; they are written once to the
+    # shared checkpoint folder for the uses below.
+    short = materialize(short_lines(lines, n_fields, sep), "short-lines")
+    short = _with_runs(short, chunk_lines).where(~is_blank("line"))
     if len(sep) != 1:
         return alone.unionByName(_fold_runs(short, n_fields, sep))
     # Runs are a few lines in practice and are folded whole; a run longer
     # than ``long_run`` lines is folded in chunks of that many lines.
-    # Short lines are a small share of the text; write them once to the
-    # shared checkpoint folder for the two uses below.
-    short = materialize(short, "short-lines")
-    sizes = short.groupBy("file", "run_start").agg(F.count(F.lit(1)).alias("_run_len"))
-    long_keys = sizes.where(F.col("_run_len") > long_run).select("file", "run_start")
+    sizes = short.groupBy("file", "run").agg(F.count(F.lit(1)).alias("_run_len"))
+    long_keys = sizes.where(F.col("_run_len") > long_run).select("file", "run")
     if long_keys.limit(1).count() == 0:
         return alone.unionByName(_fold_runs(short, n_fields, sep))
-    ordinary = short.join(long_keys, ["file", "run_start"], "left_anti")
-    long = short.join(long_keys, ["file", "run_start"], "left_semi")
+    ordinary = short.join(long_keys, ["file", "run"], "left_anti")
+    long = short.join(long_keys, ["file", "run"], "left_semi")
     folded = _fold_runs(ordinary, n_fields, sep).unionByName(
         fold_long_runs(long, n_fields, sep, long_run))
     return alone.unionByName(folded)
@@ -197,9 +197,28 @@ def review_rejects(review_lines: DataFrame, sep: str = "^") -> DataFrame:
         "file", "line_no", "text", F.col("status").alias("reason"))
 
 
+def business_units(business_lines: DataFrame, sep: str = "^") -> DataFrame:
+    """All business units with typed fields and a status."""
+    return typed_fields(recover_units(business_lines, 3, sep), BUSINESS_FIELDS, sep)
+
+
+def store_units(units: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write typed units to ``path`` in one pass; return the accepted records and
+    the quarantine (file, line_no, text, reason), both read from there."""
+    accepted = F.col("accepted")
+    units = units.withColumn("accepted", F.col("status") == "record").withColumn(
+        "text", F.when(~accepted, F.col("text")))
+    units.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    stored = units.sparkSession.read.schema(units.schema).parquet(path)
+    fields = [c for c in units.columns if c in {*REVIEW_FIELDS, *BUSINESS_FIELDS}]
+    return (stored.where(accepted).select(*fields, "file", "line_no"),
+            stored.where(~accepted).select("file", "line_no", "text",
+                                           F.col("status").alias("reason")))
+
+
 def load_business_records(business_lines: DataFrame, sep: str = "^") -> DataFrame:
     """Accepted business records: business_id, full_address, categories, file, line_no."""
-    units = typed_fields(recover_units(business_lines, 3, sep), BUSINESS_FIELDS, sep)
+    units = business_units(business_lines, sep)
     return units.where(F.col("status") == "record").select(*BUSINESS_FIELDS, "file", "line_no")
 
 

@@ -40,14 +40,9 @@ def path_stream(spark: SparkSession, path: str, schema: T.StructType,
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write ``df`` as the batch's partition of the changelog at ``root``;
     re-running the same batch replaces its partition."""
-    spark = df.sparkSession
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(root))
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:

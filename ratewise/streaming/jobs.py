@@ -185,12 +185,8 @@ def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: st
             existing = None
         merged = materialize(merge_snapshot(existing, changed, ["day", "user_id"]),
                              "daily-merged")
-        prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.write.mode("overwrite").partitionBy("day").parquet(pairs_root)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(pairs_root))
         days = merged.groupBy("day").agg(
             F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"),
             F.sum("sum_rating").alias("sum_rating"))

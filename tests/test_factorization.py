@@ -97,3 +97,23 @@ def test_recommend_brute_force(spark, sf001, trained, block_users, block_items):
         assert list(mine["rank"]) == list(range(1, len(scores) + 1))
         assert list(mine.item_id) == [i for _, i in scores]
         assert np.allclose(mine.score, [-s for s, _ in scores], atol=1e-9)
+
+
+def test_holdout_report_scores_saved_factors(spark, sf0001, scratch_dir):
+    ratings = tables.ratings(spark, sf0001)
+    got = {(r.model, r.part): r for r in A.rating_holdout_report(ratings, scratch_dir + "/f").collect()}
+    assert len(got) == 6
+    pdf = ratings.toPandas()
+    train, test = pdf[pdf.ts < 1_609_459_200], pdf[pdf.ts >= 1_609_459_200]
+    test = test[test.user_id.isin(train.user_id) & test.item_id.isin(train.item_id)]
+    for part, rows in (("train", train), ("test", test)):
+        error = ((rows.rating - train.rating.mean()) ** 2).mean() ** 0.5
+        assert got["global_mean", part].n_rows == len(rows)
+        assert abs(got["global_mean", part].rmse - error) < 1e-9
+    assert got["factors", "train"].rmse < got["global_mean", "train"].rmse
+    # the saved tables score requests without training again
+    requests = tables.rating_requests(spark, sf0001)
+    assert A.score_requests(requests, scratch_dir + "/f").count() == requests.count()
+    # nothing to learn from: six rows without errors
+    none = A.rating_holdout_report(ratings, scratch_dir + "/none", cutoff=0).collect()
+    assert len(none) == 6 and all(r.n_rows == 0 and r.rmse is None for r in none)

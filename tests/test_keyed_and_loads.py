@@ -16,6 +16,8 @@ SQL_CASES = [
     ("reviews_keyed_by_user", K.run_reviews_keyed_by_user, K.REVIEWS_KEYED_BY_USER_SQL),
     ("merge_review_batch", K.run_merge_review_batch, K.LATEST_REVIEW_PER_ID_SQL),
     ("reviews_by_rating", K.run_reviews_by_rating, K.REVIEWS_BY_RATING_SQL),
+    ("business_change_history", K.run_business_change_history, K.BUSINESS_CHANGE_HISTORY_SQL),
+    ("business_review_pages", K.run_business_review_pages, K.BUSINESS_REVIEW_PAGES_SQL),
 ]
 
 
@@ -81,14 +83,15 @@ def test_movie_text_round_trip(spark, sf001, scratch_dir):
 
 def test_resumable_load_restarts_without_loss_or_duplicates(spark, sf001, scratch_dir):
     raw = tables.review_lines(spark, sf001)
-    # split the single file into three to exercise several runs
+    # three files, each with its own line numbers
     split = raw.withColumn("file", F.concat(F.col("file"), F.lit("#"),
-                                            (F.col("line_no") % 3).cast("string")))
+                                            (F.col("line_no") % 3).cast("string"))).withColumn(
+        "line_no", F.floor((F.col("line_no") + 2) / 3))
     root = scratch_dir + "/load"
-    assert L.load_review_files_once(spark, split, root, max_files=1) == 1
-    # a stop after writing records but before recording progress: redo the same file
-    L.load_review_files_once(spark, split, root + "-other", max_files=1)
-    out = L.load_review_files(spark, split, root, files_per_run=1)
+    assert L.load_review_files_once(spark, split, root, max_lines=1) == 1
+    # many files fit in one run, however many there are
+    assert L.load_review_files_once(spark, split, root + "-other") == 3
+    out = L.load_review_files(spark, split, root, max_lines=1)
     expected = TJ.load_review_text(split)
     assert_same_rows(out.toPandas(), expected.toPandas())
     assert L.load_review_files_once(spark, split, root) == 0
@@ -132,6 +135,46 @@ def test_nightly_refresh(spark, sf001, scratch_dir):
 def test_resumable_load_quarantines_rejects(spark, sf001, scratch_dir):
     raw = tables.review_lines(spark, sf001)
     root = scratch_dir + "/quarantine"
-    L.load_review_files(spark, raw, root, files_per_run=1)
+    L.load_review_files(spark, raw, root)
     rejects = spark.read.parquet(root + "/rejects").select("file", "line_no", "text", "reason")
     assert_same_rows(rejects.toPandas(), TJ.review_text_rejects(raw).toPandas())
+
+
+def test_two_nights_of_text(spark, scratch_dir):
+    # made-up exports: the second night updates a review and a business of the first
+    def lines(*rows):
+        return spark.createDataFrame([("new.csv", i + 1, row) for i, row in enumerate(rows)],
+                                     "file string, line_no long, line string")
+
+    from ratewise.plans import refresh
+    biz = spark.createDataFrame([("b1", "1 Elm StReno, CA 1", "List()", 7)],
+                                "business_id string, full_address string, categories string, seq long")
+    rev = spark.createDataFrame([("r1", "u1", "b1", 1.0, 90)],
+                                "review_id string, user_id string, business_id string, stars double, seq long")
+    first, second = scratch_dir + "/night1", scratch_dir + "/night2"
+    refresh.nightly_review_refresh(spark, biz, rev, lines("b2^2 Elm StReno, CA 1^List(A)"),
+                                   lines("r2^u1^b2^2.0", "r3^u2^b2^bad"), first)
+    report = refresh.nightly_review_refresh(
+        spark, spark.read.parquet(first + "/businesses"), spark.read.parquet(first + "/reviews"),
+        lines("b2^3 Elm StReno, CA 1^List(B)"), lines("r2^u1^b2^5.0", "r1^u1^b1^3.0"), second)
+    got = {r.review_id: (r.stars, r.seq) for r in spark.read.parquet(second + "/reviews").collect()}
+    assert {k: v[0] for k, v in got.items()} == {"r1": 3.0, "r2": 5.0}
+    assert 91 < got["r2"][1] < got["r1"][1]
+    assert "b2\t3 Elm StReno, CA 1\tList(B)\t5.0" in {r.line for r in report.collect()}
+    rejected = spark.read.parquet(first + "/review_text").where("not accepted").collect()
+    assert [(r.text, r.status) for r in rejected] == [("r3^u2^b2^bad", "bad_number")]
+
+
+def test_reviews_of_a_business_are_stored_best_first(spark, sf0001):
+    from ratewise.operators import keyed
+    keyed.create_namespace(spark, "stored_order")
+    K.save_rated_reviews(spark, tables.reviews(spark, sf0001), "stored_order.r", "stored_order.i")
+    import pandas as pd
+    seen = 0
+    for file in spark.table("stored_order.r").inputFiles():
+        rows = pd.read_parquet(file.removeprefix("file:"))
+        for _, stars in rows.groupby("business_id", sort=False).stars:
+            assert stars.is_monotonic_decreasing
+            seen += len(stars) > 1
+    keyed.drop_namespace(spark, "stored_order")
+    assert seen > 0

@@ -12,6 +12,7 @@ from ratewise.sources import tables
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
+    ("top_rated_by_state", R.run_top_rated_by_state, R.TOP_RATED_BY_STATE_SQL),
     ("top_rated_in_region", R.run_top_rated_in_region, R.TOP_RATED_IN_REGION_SQL),
     ("top_rated_details", R.run_top_rated_details, R.TOP_RATED_DETAILS_SQL),
     ("top_rated_details_broadcast", R.run_top_rated_details_broadcast, R.TOP_RATED_DETAILS_SQL),

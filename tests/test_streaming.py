@@ -94,7 +94,8 @@ def test_top_rated_stream(spark, odd_dir, scratch_dir):
 def test_review_text_ingest_stream(spark, sf001, scratch_dir):
     raw = tables.review_lines(spark, sf001)
     # one landing file per text file, so each micro-batch holds whole files
-    split = raw.withColumn("file", F.concat("file", F.lit("#"), (F.col("line_no") % 2).cast("string")))
+    split = raw.withColumn("file", F.concat("file", F.lit("#"), (F.col("line_no") % 2).cast("string"))
+                           ).withColumn("line_no", F.floor((F.col("line_no") + 1) / 2))
     landing = os.path.join(scratch_dir, "landing")
     for i, f in enumerate(sorted(r.file for r in split.select("file").distinct().collect())):
         split.where(F.col("file") == f).coalesce(1).write.parquet(os.path.join(landing, f"f{i}"))

@@ -244,3 +244,46 @@ def test_one_very_long_run(spark):
         got = tuples(records.recover_units(df, 4, chunk_lines=chunk_lines, long_run=long_run)
                      .select("file", "line_no", "text", "status"))
         assert got == expected
+
+
+def test_gaps_in_line_numbers_are_an_error(spark):
+    df = spark.createDataFrame([("f", 1, "a^b^c^1"), ("f", 3, "a^b^c^2")],
+                               "file string, line_no long, line string")
+    with pytest.raises(ValueError, match="numbered from 1 without gaps"):
+        TJ.load_review_text(df)
+
+
+def test_whole_records_are_not_shuffled(spark, sf001):
+    raw = tables.review_lines(spark, sf001)
+    short = records.short_lines(raw, 4)
+    assert short.count() < raw.count() / 5
+    plan = TJ.load_review_text(raw)._jdf.queryExecution().executedPlan().toString()
+    whole, _, rest = plan.partition("short-lines")
+    assert "review_lines" in whole and "review_lines" not in rest
+    first_scan = plan[:plan.index("review_lines")]
+    assert "Exchange" not in first_scan
+
+
+def test_read_export_folder(spark, scratch_dir):
+    from pathlib import Path
+
+    from ratewise.sources.export_files import read_export_folder
+    # made-up files: odd names, blank lines, kept white space, and one that is read in many blocks
+    texts = {"/a b/x+1%.csv": "one^1\n\n  two \r\n", "/n=1/é.txt": "last line without a feed",
+             "/big.csv": "".join(f"line {i} {'x' * (i % 50)}\n" for i in range(20_000))}
+    for name, text in texts.items():
+        file = Path(scratch_dir + name)
+        file.parent.mkdir(exist_ok=True)
+        file.write_bytes(text.encode())
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        lines = read_export_folder(spark, scratch_dir)
+        assert lines.where("file = '/big.csv'").count() == 20_000
+        got = sorted(tuple(r) for r in lines.collect())
+    finally:
+        spark.conf.set(setting, before)
+    expected = [(name, i + 1, line) for name, text in texts.items()
+                for i, line in enumerate(text.removesuffix("\n").split("\n"))]
+    assert got == sorted(expected)
