@@ -52,6 +52,7 @@ class Pieces:
             else:
                 self.ids[piece], self.scores[piece] = i, vocabulary.get_score(i)
                 self.table.append(piece.replace(MARK, " ").encode())
+        self.table = np.array(self.table, dtype=object)
         self.names = {i: piece for piece, i in self.ids.items()}
         # Every ending of a piece, with the piece's id where the ending is a whole piece.
         self.ends = {piece[k:]: NONE for piece in self.ids for k in range(len(piece))} | self.ids
@@ -99,20 +100,23 @@ class Pieces:
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words along their trie."""
-        ends, neighbours = self.ends, self.neighbours
+        neighbours = self.neighbours
+        find, known_pair = self.ends.get, neighbours.get
         last, sizes, previous = [NONE], [0], ""  # last piece of each prefix of the previous word
         for word in sorted(words):
             if word.startswith(MARK * 2):  # runs of equal merges depend on their left end
                 self.known[word] = self._numbers(self.merged(word))
                 continue
-            shared = len(os.path.commonprefix((previous, word)))
+            shared, most = 0, min(len(previous), len(word))
+            while shared < most and previous[shared] == word[shared]:
+                shared += 1
             del last[shared + 1:], sizes[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 found, start = NONE, end - 1
-                while start >= 0 and (piece := ends.get(word[start:end])) is not None:
+                while start >= 0 and (piece := find(word[start:end])) is not None:
                     if piece != NONE:
                         pair = last[start] << 32 | piece
-                        fits = neighbours.get(pair)
+                        fits = known_pair(pair)
                         if fits is None:
                             fits = neighbours[pair] = self._fits(last[start], piece)
                         if fits:
@@ -121,11 +125,15 @@ class Pieces:
                     start -= 1
                 last.append(found)  # none: the last character is outside the vocabulary
                 sizes.append(end - start if found != NONE else 1)
-            pieces, end = [], len(word)
+            numbers, end = [], len(word)
             while end:
-                pieces.append(word[end - sizes[end]: end])
+                if last[end] != NONE:
+                    numbers.append(last[end])
+                else:  # spelt in bytes, last byte first
+                    numbers += [self.bytes[b] for b in reversed(word[end - 1].encode())]
                 end -= sizes[end]
-            self.known[word], previous = self._numbers(pieces[::-1]), word
+            numbers.reverse()
+            self.known[word], previous = array("i", numbers).tobytes(), word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
@@ -138,9 +146,9 @@ class Pieces:
         self.learn(distinct - self.known.keys())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, row)), np.int32) for row in words]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; broken byte sequences become replacement characters."""
-        return b"".join([self.table[i] for i in ids]).decode(errors="replace").removeprefix(" ")
+        return b"".join(self.table[ids].tolist()).decode(errors="replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=1)
@@ -185,7 +193,7 @@ def add_decoded(encoded: DataFrame, model: str, pieces: str = "piece_ids") -> Da
     content = _model(model)
 
     def decode(rows: pa.Array) -> list[pa.Array]:
-        return [pa.array([_pieces(content).decode(r.values.to_numpy().tolist()) if r.is_valid else None
+        return [pa.array([_pieces(content).decode(r.values.to_numpy()) if r.is_valid else None
                           for r in rows], pa.string())]
 
     return add_columns(encoded, "decoded string", decode, pieces)
