@@ -32,7 +32,8 @@ MODEL = "piece_bpe_32k.model"
 MARK = "\u2581"  # stands for a space
 WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 NONE = (1 << 31) - 1       # in place of a piece's id
-CACHED_WORDS = 500_000     # distinct words whose pieces a task remembers
+CACHED_WORDS = 250_000     # distinct words whose pieces a task remembers
+CACHED_PAIRS = 500_000      # neighbouring pieces whose fit a task remembers
 BLOCK_CHARACTERS = 2_000_000
 
 
@@ -139,7 +140,7 @@ class Pieces:
         """Piece ids of each text."""
         words = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         distinct = set().union(*words)
-        if len(self.neighbours) > 2_000_000:
+        if len(self.neighbours) > CACHED_PAIRS:
             self.neighbours.clear()
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.known.clear()
