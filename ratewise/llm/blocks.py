@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20  # of all columns, worked on and handed back at once
 U64 = np.uint64
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, return.
@@ -124,7 +125,7 @@ def run_hashes(word_hash: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
 
 def add_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], list],
                 text: str = "text") -> DataFrame:
-    """Append columns that ``compute`` derives from whole texts, batch by batch.
+    """Append columns that ``compute`` derives from whole texts, some megabytes at a time.
 
     All other columns pass through; columns with the new names are replaced.
     """
@@ -135,7 +136,10 @@ def add_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], list
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in kept] + compute(batch.column(text)), kept + new.names)
+            rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c) for c in kept] + compute(part.column(text)), kept + new.names)
 
     return docs.mapInArrow(run, T.StructType(fields + new.fields))

@@ -162,27 +162,32 @@ def _model(path: str) -> bytes:
         return file.read()
 
 
+def _encode(content: bytes, texts: pa.Array) -> pa.Array:
+    pieces, rows, waiting, size = _pieces(content), [], [], 0
+    for value in texts:
+        waiting.append(value.as_py() or "")
+        size += len(waiting[-1])
+        if size > BLOCK_CHARACTERS:
+            rows += pieces.encode(waiting)
+            waiting, size = [], 0
+    rows += pieces.encode(waiting)
+    ends = np.cumsum([0] + [len(r) for r in rows])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.concatenate(rows) if rows else [], pa.int32()))
+
+
+def _decode(content: bytes, rows: pa.Array) -> pa.Array:
+    pieces = _pieces(content)
+    return pa.array([pieces.decode(r.values.to_numpy()) if r.is_valid else None for r in rows], pa.string())
+
+
 def add_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Add ``piece_ids``, the pieces of each whole text; null and empty texts have none.
 
     The driver reads the model file, so executors need no copy of it.
     """
     content = _model(model)
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        pieces, rows, waiting, size = _pieces(content), [], [], 0
-        for value in texts:
-            waiting.append(value.as_py() or "")
-            size += len(waiting[-1])
-            if size > BLOCK_CHARACTERS:
-                rows += pieces.encode(waiting)
-                waiting, size = [], 0
-        rows += pieces.encode(waiting)
-        ends = np.cumsum([0] + [len(r) for r in rows])
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                         pa.array(np.concatenate(rows) if rows else [], pa.int32()))]
-
-    return add_columns(docs, "piece_ids array<int>", encode, text)
+    return add_columns(docs, "piece_ids array<int>", lambda texts: [_encode(content, texts)], text)
 
 
 def add_decoded(encoded: DataFrame, model: str, pieces: str = "piece_ids") -> DataFrame:
@@ -192,12 +197,18 @@ def add_decoded(encoded: DataFrame, model: str, pieces: str = "piece_ids") -> Da
     spaces (U+2581) comes back as a space.
     """
     content = _model(model)
+    return add_columns(encoded, "decoded string", lambda rows: [_decode(content, rows)], pieces)
+
+
+def add_pieces_and_decoded(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+    """``add_decoded`` of ``add_pieces``, with one vocabulary in memory and one trip through Python."""
+    content = _model(model)
 
-    def decode(rows: pa.Array) -> list[pa.Array]:
-        return [pa.array([_pieces(content).decode(r.values.to_numpy()) if r.is_valid else None
-                          for r in rows], pa.string())]
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = _encode(content, texts)
+        return [ids, _decode(content, ids)]
 
-    return add_columns(encoded, "decoded string", decode, pieces)
+    return add_columns(docs, "piece_ids array<int>, decoded string", compute, text)
 
 
 def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,6 +216,6 @@ def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
     docs = load(spark, folder, "documents").select("doc_id", "text")
     spaced = F.translate(F.coalesce("text", F.lit("")), MARK, " ")
-    return add_decoded(add_pieces(docs, model), model).select(
+    return add_pieces_and_decoded(docs, model).select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
         (F.col("decoded") == spaced).alias("round_trip"))

@@ -7,7 +7,8 @@ import random
 
 import sentencepiece
 
-from ratewise.llm.pieces import MODEL, Pieces, _model, add_decoded, add_pieces, run_piece_encoding
+from ratewise.llm.pieces import (MODEL, Pieces, _model, add_decoded, add_pieces, add_pieces_and_decoded,
+                                  run_piece_encoding)
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 ODD = ["", " ", "  ", "a", " a", "a ", "a  b", "   x", " \n \n", "\t", "<0x0A> <s>", "日本語 𝔘é", "x" * 500,
@@ -33,6 +34,7 @@ def test_columns_and_odd_rows(spark):
     assert len(rows) == len(ODD) + 2
     for r in rows:
         assert r["decoded"] == (r["text"] or "").replace("\u2581", " ")
+    assert sorted(add_pieces_and_decoded(docs, PATH).collect()) == sorted(rows)
     assert add_decoded(add_pieces(docs.limit(0), PATH), PATH).count() == 0
 
 
