@@ -61,6 +61,20 @@ def test_rules_need_evidence_and_spare_good_texts(spark):
     assert all(kept[i] for i, lang, _, _ in rows if lang == "rare")  # no good text proves a cut-off there
 
 
+def test_some_hundred_good_texts_prove_a_cutoff(spark):
+    clean, noisy, loud = ({"n_symbols": n, "n_marks": m} for n, m in ((0, 1), (40, 0), (0, 90)))
+    rows = [(lang, int(i >= 40), 100, 500, kind["n_symbols"], kind["n_marks"], 0, 0)
+            for lang, total in (("de", 340), ("en", 900), ("es", 340), ("fr", 340), ("it", 90)) for i in range(total)
+            for kind in [clean if i >= 40 else noisy if i % 2 else loud]]
+    counted = spark.createDataFrame(rows, "lang string, quality int, n_words long, word_chars long, n_symbols long, "
+                                          "n_marks long, n_same_words long, n_repeat_words long")
+    cutoffs = rr.calibrate(counted)
+    assert {lang for lang, _ in cutoffs} == {"de", "en", "es", "fr"}
+    judged = rr.apply_rules(counted, cutoffs)
+    assert judged.where("lang != 'it' AND kept != (quality = 1)").count() == 0
+    assert [tuple(r) for r in rr.without_cutoffs(counted, cutoffs).collect()] == [("it", 90)]
+
+
 def test_trees_learn_a_boundary():
     rng = np.random.default_rng(6)
     x = rng.random((4000, 5))
