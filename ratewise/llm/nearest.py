@@ -3,8 +3,10 @@
 Vectors are grouped around centroids into posting lists. A vector near a border
 is replicated to every list whose centroid is almost as near as the nearest one.
 Centroids are few, so a neighbour graph of them is searched in memory. A query
-reads only the lists whose distance ratio to its nearest centroid is small. Long
-lists are split into blocks that separate tasks score.
+reads the lists with the nearest centroids. How many depends on the vectors: few
+if they form clusters, a large part of all lists if they point anywhere. The
+true neighbours of some queries, found by brute force, show how many it takes.
+Long lists are split into blocks that separate tasks score.
 
 Inner products become distances by one more coordinate, which gives all vectors
 the same length; it is zero for a query.
@@ -28,7 +30,7 @@ SAMPLE_ROWS = 20_000   # most vectors that centroids are fitted on
 LIST_ROWS = 400        # vectors per centroid, while the sample has 8 for each
 BLOCK_ROWS = 4_000     # vectors that one task scores at once
 REPLICAS, BORDER = 4, 1.06    # lists of a vector, and their greatest distance ratio
-PROBES, REACH = 24, 1.25      # lists of a query, and their greatest distance ratio
+TRIALS, RECALL = 256, 0.95    # queries that decide how many lists are read, and the share of neighbours to find
 DEGREE, BEAM, ENTRIES = 16, 48, 8
 
 
@@ -82,6 +84,10 @@ class CentroidGraph:
         order = np.argsort(far, axis=1, kind="stable")
         return np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
 
+    def ranked(self, x: np.ndarray) -> np.ndarray:
+        """Ids of all centroids for each row, nearest first."""
+        return np.argsort((self.points ** 2).sum(1) - 2 * x @ self.points.T, axis=1, kind="stable")
+
 
 def fit_centroids(x: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
     """K-means whose crowded centroids lend a place to the sparsest ones."""
@@ -119,35 +125,48 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _lists(vectors: DataFrame, graph: CentroidGraph, longest: float, limit: int, ratio: float,
-           sizes: np.ndarray | None = None) -> DataFrame:
-    """The posting lists of each vector: (id, v, list).
+def _posting(part: pa.RecordBatch, take: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One row (id, v, list) for each place of ``ids`` that ``take`` marks."""
+    rows, places = np.nonzero(take)
+    return pa.RecordBatch.from_arrays(
+        [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
+         pa.array(ids[rows, places].astype(np.int32))], ["id", "v", "list"])
 
-    With ``sizes``, the vectors are queries, which read the nearest lists until
-    these hold enough candidates, whatever their distance.
-    """
+
+def _stored_lists(vectors: DataFrame, graph: CentroidGraph, longest: float) -> DataFrame:
+    """The posting lists that hold each vector: (id, v, list)."""
     def assign(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 x = _matrix(part.column(1))
-                last = np.zeros(len(x)) if sizes is not None else np.sqrt(
-                    np.maximum(0, longest ** 2 - (x ** 2).sum(1)))
+                last = np.sqrt(np.maximum(0, longest ** 2 - (x ** 2).sum(1)))
                 ids, far = graph.search(np.column_stack([x, last]))
-                take = far <= ratio * far[:, :1] + 1e-12
-                take[:, limit:] = False
+                take = far <= BORDER * far[:, :1] + 1e-12
+                take[:, REPLICAS:] = False
                 take[:, 0] = True
-                if sizes is not None:
-                    held = np.cumsum(np.where(np.isfinite(far), sizes[ids], 0), axis=1)
-                    take |= np.isfinite(far) & (np.hstack([np.zeros((len(x), 1)), held[:, :-1]]) < 10 * NEIGHBOURS)
-                rows, places = np.nonzero(take)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
-                     pa.array(ids[rows, places].astype(np.int32))], ["id", "v", "list"])
+                yield _posting(part, take, ids)
 
     return vectors.mapInArrow(assign, "id long, v array<double>, list int")
 
 
+def _read_lists(queries: DataFrame, graph: CentroidGraph, probes: int, sizes: np.ndarray) -> DataFrame:
+    """The posting lists that each query reads: (id, v, list).
+
+    These are the nearest ``probes``, and more until they hold enough candidates.
+    """
+    def assign(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                x = _matrix(part.column(1))
+                ids = graph.ranked(np.column_stack([x, np.zeros(len(x))]))
+                before = np.cumsum(sizes[ids], axis=1) - sizes[ids]
+                yield _posting(part, (np.arange(ids.shape[1]) < probes) | (before < 10 * NEIGHBOURS), ids)
+
+    return queries.mapInArrow(assign, "id long, v array<double>, list int")
+
+
 def _score(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     """The best ``k`` of one block for each query, by exact products."""
     found = []
@@ -157,7 +176,7 @@ def _score(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
         for at in range(0, len(asked), 256):
             rough = q[at:at + 256] @ x.T
             rough[asked[at:at + 256, None] == ids] = -np.inf
-            floor = np.sort(rough, axis=1)[:, -min(k, len(ids))]
+            floor = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
             for row, (scores, least) in enumerate(zip(rough, floor)):
                 # Rounding depends on a row's place in the product, so near ties are summed again alike.
                 near = np.flatnonzero((scores >= least - 1e-9 * (1 + abs(least))) & np.isfinite(scores)) \
@@ -170,6 +189,35 @@ def _score(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
                      "score": pa.array(columns[2], pa.float64())})
 
 
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def probes_needed(queries: DataFrame, stored: DataFrame, posted: DataFrame, graph: CentroidGraph, k: int) -> int:
+    """How many lists a query reads to find ``RECALL`` of its ``k`` neighbours on average.
+
+    Some queries are compared with every stored vector; the lists that hold
+    their neighbours tell how far down each neighbour is met first.
+    """
+    trials = queries.orderBy(F.xxhash64("id")).limit(TRIALS).toArrow()
+    if not trials.num_rows:
+        return 1
+
+    def compare(batches):
+        for batch in batches:
+            yield from _score(trials, pa.Table.from_batches([batch]), k).to_batches()
+
+    true = _best(stored.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
+    held = (true.join(posted.select(F.col("id").alias("vec_id"), "list"), "vec_id")
+            .groupBy("query_id", "vec_id").agg(F.collect_set("list").alias("lists")).collect())
+    x = _matrix(trials["v"])
+    places = np.argsort(graph.ranked(np.column_stack([x, np.zeros(len(x))])), axis=1)
+    row = {query: i for i, query in enumerate(trials["id"].to_pylist())}
+    met = np.sort([places[row[r["query_id"]], r["lists"]].min() for r in held])
+    return int(met[math.ceil(RECALL * len(met)) - 1]) + 1 if len(met) else 1
+
+
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """For each query, the ``k`` vectors found with the largest inner product.
@@ -189,19 +237,18 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, key: st
     lists = max(1, min(math.ceil(rows / LIST_ROWS), len(sample) // 8))
     graph = CentroidGraph.build(fit_centroids(lifted, lists))
 
-    posted = materialize(_lists(stored, graph, longest, REPLICAS, BORDER), "posting-lists")
+    posted = materialize(_stored_lists(stored, graph, longest), "posting-lists")
     sizes = np.zeros(len(graph.points), dtype=np.int64)
     for r in posted.groupBy("list").count().collect():  # one row a centroid
         sizes[r["list"]] = r["count"]
     blocks = F.element_at(F.array(*(F.lit(int(-(-s // BLOCK_ROWS)) or 1) for s in sizes)), F.col("list") + 1)
-    asked = (_lists(usable(queries, key, vector), graph, longest, PROBES, REACH, sizes)
+    wanted = usable(queries, key, vector)
+    asked = (_read_lists(wanted, graph, probes_needed(wanted, stored, posted, graph, k), sizes)
              .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
     held = posted.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     scored = (asked.groupBy("list", "block").cogroup(held.groupBy("list", "block"))
               .applyInArrow(lambda a, b: _score(a, b, k), "query_id long, vec_id long, score double"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (scored.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return _best(scored.distinct(), k).select("query_id", "rank", "vec_id", "score")
 
 
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
+from ratewise.llm import nearest as nearest_module
 from ratewise.llm.nearest import nearest, run_nearest_vectors
 
 
@@ -48,6 +50,15 @@ def test_uneven_lengths_copies_and_odd_rows(spark):
     assert recall(nearest(table.where("vec_id % 100 = 0"), table).collect(), truth) >= 0.9
 
 
+def test_hundreds_of_lists_of_vectors_without_clusters(spark, monkeypatch):
+    monkeypatch.setattr(nearest_module, "LIST_ROWS", 100)
+    x = np.random.default_rng(9).normal(size=(30_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)})).repartition(8)
+    truth = brute(dict(enumerate(x)), list(range(0, len(x), 100)))
+    assert recall(nearest(table.where("vec_id % 100 = 0"), table).collect(), truth) >= 0.9
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "vec_id long, embedding array<double>")
     rows = nearest(table, table).collect()
