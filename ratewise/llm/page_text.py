@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from ratewise.llm.tables import load
 from ratewise.session import materialize
 
-UNSEEN = "script style noscript template svg iframe object canvas head title select textarea button math"
-SKIPPED = set("nav footer aside form dialog menu".split())
+UNSEEN = "script style title textarea iframe"  # no tags are read inside, and the page's end may close them
+SKIPPED = set("""nav footer aside form dialog menu noscript template svg math object canvas select
+button""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
@@ -136,7 +137,7 @@ def read_page(source: str | None) -> Page:
                 if stack[i].tag == tag:
                     del stack[i:]
                     break
-        elif tag not in VOID:
+        elif tag not in VOID and not (tag in ("svg", "math") and attributes.endswith("/")):
             for i in range(len(stack) - 1, 0, -1) if tag in BLOCKS else ():
                 if stack[i].tag in ENDS.get(tag, {"p"}):
                     del stack[i:]

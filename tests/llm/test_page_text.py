@@ -38,6 +38,13 @@ def test_templates(spark):
     assert add_main_text(pages.limit(0)).count() == 0
 
 
+def test_elements_without_end_tag_hide_no_more_than_themselves():
+    for page in ("<head><title>T</title><body><p>Text.<p>More.", "<body><svg/><p>Text.<math /><p>More.",
+                 "<body><p><svg class=i><path d='M0'/><text>x</text></svg>Text.<p>More.",
+                 "<body><div><button>Go</div><p>Text.<div><select><option>x</div><p>More."):
+        assert [text for _, text, _ in read_page(page).blocks] == ["Text.", "More."], page
+
+
 def test_long_broken_markup_is_read_once():
     assert len(read_page("<div>" * 3000 + "deep" + "<p>x" * 20000).blocks) == 20001
     assert read_page("<a " * 50000).blocks
