@@ -52,9 +52,45 @@ PARTS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 class Element:
     tag: str
     path: str        # of the container it is or lies in
-    clutter: bool
+    clutter: bool    # by its tag, or hidden
     article: bool    # in an element that is the article by its tag
     linked: bool
+    suspect: int = 0  # the innermost element around, itself included, that its names call clutter
+
+
+@dataclass
+class Suspect:
+    """An element whose names call it clutter; the first one of a page stands for the page."""
+
+    around: int            # the suspect it lies in
+    named: bool            # by a whole name, not by a word of one
+    article: bool = False  # holds an article or main element directly
+    holds: bool = False    # holds one at any depth
+    size: int = 0          # of its running text
+    inner: list[int] = field(default_factory=list)
+
+
+def _cleared(suspects: list[Suspect]) -> set[int]:
+    """The suspects that hold what the page is about, from the outside in.
+
+    Words in names are weak evidence: ``no-sidebar`` may name the whole page.
+    While no article is found outside of suspects, the one that holds an article
+    or most of the text is cleared. A whole name such as ``comments`` takes more.
+    """
+    for i in range(len(suspects) - 1, 0, -1):
+        outer = suspects[suspects[i].around]
+        outer.size += suspects[i].size
+        outer.holds |= suspects[i].holds
+        outer.inner.append(i)
+    at, cleared = 0, {0}
+    while not suspects[at].article:
+        likely = [i for i in suspects[at].inner if suspects[i].size > suspects[0].size * (
+            (0.5 if suspects[i].holds else 0.95) if suspects[i].named else 0 if suspects[i].holds else 0.5)]
+        if not likely:
+            break
+        at = max(likely, key=lambda i: (suspects[i].holds, suspects[i].size))
+        cleared.add(at)
+    return cleared
 
 
 @dataclass
@@ -86,40 +122,46 @@ class Page:
         return "\n\n".join(t for p, t, _ in self.blocks if p == chosen or p.startswith(f"{chosen}/"))
 
 
-def _open(tag: str, attributes: str, inside: Element) -> Element:
+def _open(tag: str, attributes: str, inside: Element, suspects: list[Suspect]) -> Element:
     names = [(kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(attributes)] if attributes else []
     classes = sorted({re.sub(r"\d+", "#", c.lower()) for kind, v in names if kind == "class" for c in v.split()})
     path = f"{inside.path}/{'.'.join([tag, *classes])}" if tag in CONTAINERS else inside.path
     article = inside.article or tag in ("article", "main")
+    whole = {w.lower() for _, v in names for w in v.split()}
     if tag in ("html", "body", "main"):
-        words = set()
+        words = whole = set()
     elif tag == "article":  # whole names only: a list of comments may be made of articles
-        words = {w.lower() for _, v in names for w in v.split()}
+        words = whole
     else:
         words = {w.lower() for _, v in names for w in PARTS.findall(v)}
-    clutter = (inside.clutter or tag in SKIPPED or bool(words & CLUTTER)
-               or not article and (tag == "header" or "header" in words)
+    clutter = (inside.clutter or tag in SKIPPED or not article and tag == "header"
                or bool(attributes and HIDDEN.search(attributes)))
-    return Element(tag, path.lstrip("/"), clutter, article, inside.linked or tag == "a")
+    suspect = inside.suspect
+    if not clutter and (words & CLUTTER or not article and "header" in words):
+        suspects.append(Suspect(suspect, bool(whole & CLUTTER) or "header" in whole))
+        suspect = len(suspects) - 1
+    elif not clutter and tag in ("article", "main"):
+        suspects[suspect].article = suspects[suspect].holds = True
+    return Element(tag, path.lstrip("/"), clutter, article, inside.linked or tag == "a", suspect)
 
 
 def read_page(source: str | None) -> Page:
     """Split a page into blocks of text, with its clutter left out."""
-    page, stack, parts, linked, at = Page(), [Element("", "", False, False, False)], [], 0, 0
-    source = source or ""
+    stack, at, source = [Element("", "", False, False, False)], 0, source or ""
+    suspects, found = [Suspect(0, False)], []
+    parts: list[tuple[int, str, bool]] = []  # suspect, text, linked
 
     def add(piece: str) -> None:
-        nonlocal linked
-        if piece and not stack[-1].clutter:
-            parts.append(html.unescape(piece) if "&" in piece else piece)
-            linked += len(piece) if stack[-1].linked else 0
+        inside = stack[-1]
+        if piece and not inside.clutter:
+            parts.append((inside.suspect, html.unescape(piece) if "&" in piece else piece, inside.linked))
+            if not inside.linked:
+                suspects[inside.suspect].size += len(piece.strip())
 
     def flush() -> None:
-        nonlocal linked
-        if text := " ".join("".join(parts).split()):
-            page.blocks.append((stack[-1].path, text, linked))
-        parts.clear()
-        linked = 0
+        if parts:
+            found.append((stack[-1].path, parts.copy()))
+            parts.clear()
 
     for token in TAG.finditer(source):
         add(source[at:token.start()])
@@ -131,7 +173,7 @@ def read_page(source: str | None) -> Page:
         if tag in BLOCKS:
             flush()
         elif tag == "br":
-            parts.append(" ")
+            parts.append((0, " ", False))
         if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
@@ -144,9 +186,14 @@ def read_page(source: str | None) -> Page:
                     break
                 if stack[i].tag in BLOCKS:
                     break
-            stack.append(_open(tag, attributes, stack[-1]))
+            stack.append(_open(tag, attributes, stack[-1], suspects))
     add(source[at:])
     flush()
+    page, cleared = Page(), _cleared(suspects)
+    for path, pieces in found:
+        seen = [(text, linked) for suspect, text, linked in pieces if suspect in cleared]
+        if text := " ".join("".join(t for t, _ in seen).split()):
+            page.blocks.append((path, text, sum(len(t) for t, linked in seen if linked)))
     return page
 
 

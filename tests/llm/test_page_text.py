@@ -45,6 +45,16 @@ def test_elements_without_end_tag_hide_no_more_than_themselves():
         assert [text for _, text, _ in read_page(page).blocks] == ["Text.", "More."], page
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    body, side = f"<p>{'Running text. ' * 20}</p>", "<div class='sidebar'><p>Side.</p></div>"
+    comments = f"<div id='comments' class='comments-area'><article>{body * 3}</article></div>"
+    for page in (f"<div id='page' class='no-sidebar'><article>{body}</article>{comments}</div>",
+                 f"<div class='content with-sidebar'><div>{body}</div>{side}</div>",
+                 f"<div class='site with-header'><div class='elementor-widget-container'><main>{body}</main>{side}</div></div>",
+                 f"<div class='post'>{body}</div>{side}<div id='comments'>{body * 5}</div>"):
+        assert [text for _, text, _ in read_page(page).blocks] == [("Running text. " * 20).strip()], page
+
+
 def test_long_broken_markup_is_read_once():
     assert len(read_page("<div>" * 3000 + "deep" + "<p>x" * 20000).blocks) == 20001
     assert read_page("<a " * 50000).blocks
