@@ -3,7 +3,8 @@
 Pages of one site share a template, so the container that holds the article is
 best decided together. Each page scores its containers and votes for one, named
 by the tags and classes on the way to it, with numbers generalised. Every page
-is then read again and gives the text of its container with most votes.
+is then read again and gives the text of its container with most votes, widened
+to the article that the container is a part of.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul""".split())
 CONTAINERS = set("article blockquote body div main section table td".split())
+RUNNING = 80  # least characters of a block that is surely running text
 # An opening tag ends an open element of these kinds.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
         "td": {"td", "th"}, "th": {"td", "th"}}
@@ -115,11 +117,34 @@ class Page:
         return max(scores, key=lambda p: (scores[p], p)) if scores else None
 
     def text(self, votes: dict[str, int]) -> str:
-        """Blocks of the container with most votes, or of the page's own choice."""
+        """Blocks of the container with most votes, or of the page's own choice, and of the article around it."""
         scores = self.containers()
         known = [p for p in scores if p in votes and scores[p] > 0]
         chosen = max(known, key=lambda p: (votes[p], scores[p], p)) if known else self.vote()
-        return "\n\n".join(t for p, t, _ in self.blocks if p == chosen or p.startswith(f"{chosen}/"))
+        if chosen is None:
+            return ""
+        whole = self._article_around(chosen)
+        return "\n\n".join(t for p, t, linked in self.blocks
+                           if _within(p, chosen) or _within(p, whole) and 2 * linked <= len(t))
+
+    def _article_around(self, path: str) -> str:
+        """The article or main element around a container, or else the last ancestor that adds running text."""
+        steps = path.split("/")
+        for i in range(len(steps), 0, -1):
+            if steps[i - 1].partition(".")[0] in ("article", "main"):
+                return "/".join(steps[:i])
+        while path:
+            outer = path.rpartition("/")[0]
+            added = [(len(t), linked) for p, t, linked in self.blocks if _within(p, outer) and not _within(p, path)]
+            running = sum(n for n, linked in added if n >= RUNNING and 3 * linked <= n)
+            if added and 2 * running <= sum(n for n, _ in added):
+                break
+            path = outer
+        return path
+
+
+def _within(path: str, container: str) -> bool:
+    return not container or path == container or path.startswith(f"{container}/")
 
 
 def _open(tag: str, attributes: str, inside: Element, suspects: list[Suspect]) -> Element:

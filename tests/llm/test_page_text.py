@@ -55,6 +55,15 @@ def test_names_of_wrappers_do_not_hide_the_article():
         assert [text for _, text, _ in read_page(page).blocks] == [("Running text. " * 20).strip()], page
 
 
+def test_text_around_the_best_container_belongs_to_the_article():
+    long, short = "Running text. " * 40, "A shorter part, which is still long enough to count as running text of the whole article. "
+    for page, wanted in (
+            (f"<body><article><h1>Title</h1><div class=entry-content>{long}</div></article><div>Legal</div>", ["Title", long]),
+            (f"<body><div><p>{short}<blockquote>{long}</blockquote><p>{short}</div><div class=legal>Legal</div>", [short, long, short]),
+            (f"<body><div><div class=a>{long}</div><div class=b>{short}</div></div><p>Legal", [long, short])):
+        assert read_page(page).text({}) == "\n\n".join(text.strip() for text in wanted), page
+
+
 def test_long_broken_markup_is_read_once():
     assert len(read_page("<div>" * 3000 + "deep" + "<p>x" * 20000).blocks) == 20001
     assert read_page("<a " * 50000).blocks
