@@ -20,6 +20,8 @@ from ratewise.llm.suffix_index import cut_repeats
 from ratewise.llm.tables import load
 from ratewise.session import materialize
 
+PASSAGE_BYTES = 250  # nearly every passage of over 50 words is as long
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the quality classifier accepts."""
@@ -32,8 +34,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once."""
-    return cut_repeats(docs)
+    """Cut passages of over 50 words that occur more than once."""
+    return cut_repeats(docs, PASSAGE_BYTES)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

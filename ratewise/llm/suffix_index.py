@@ -242,13 +242,13 @@ def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from their texts and ``n_chars`` counted anew.
+def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated passages of ``length`` bytes or more cut from their texts and ``n_chars`` counted anew.
 
     A character that a cut would split goes as a whole, as do replacement
     characters (U+FFFD) of cut texts. Texts without repeats stay as they are.
     """
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    return remove_repeats(docs).withColumn("text", text).withColumn(
+    return remove_repeats(docs, length).withColumn("text", text).withColumn(
         "n_chars", F.char_length("text").cast("long")).select(*docs.columns)

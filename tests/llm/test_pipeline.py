@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -18,6 +20,16 @@ def test_each_stage_takes_effect(spark, sf0001):
     assert mixed == encoded > 0.7 * cut
 
 
+def test_passages_of_over_fifty_words_are_cut(spark):
+    r = random.Random(3)
+    words = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    passage = words(51)
+    docs = spark.createDataFrame([(i, f"{words(80)} {passage} {words(80)}", 0) for i in range(2)],
+                                 "doc_id long, text string, n_chars long")
+    for row in corpus_pipeline.repeats(spark, docs, "").collect():
+        assert passage not in row["text"] and row["n_chars"] == len(row["text"]) < 961
+
+
 def test_odd_and_empty_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
