@@ -1,7 +1,8 @@
 """Shuffled training shards: a two-pass external shuffle.
 
 The first pass scatters records by seeded hashes into shards and, within each,
-into buckets small enough for memory. The second shuffles every bucket on its
+into buckets small enough for memory. It is written, so that every later step
+sees the same buckets. The second shuffles every bucket on its
 own (Spark's ``shuffle`` is a Fisher-Yates shuffle) and writes buckets one after
 another, so no task holds more than its buckets and no global sort is needed.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.tables import load
+from ratewise.session import materialize
 
 SHARDS = 16
 BUCKET_BYTES = 8 << 20
@@ -39,20 +41,23 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
 
     Only the key and the number of shards decide the shard, so equal texts
     spread out and a corpus can grow by a shard cheaply. Slots count from 0
-    without gaps. Null keys count as one key; rows that repeat a key share a
-    bucket. ``shard`` and ``slot`` replace columns of those names.
+    without gaps. Null keys count as one key. Rows that repeat a key share a
+    shard, but spread over its buckets. ``shard`` and ``slot`` replace columns of those names.
     """
     docs = docs.drop("shard", "slot")
-    total = docs.select(F.sum(text_size(F.col(text)))).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_bytes)))
-    place = [shard_of(F.col(key), shards, seed).alias("shard"),
-             F.pmod(F.xxhash64(F.lit(seed + 1), key), F.lit(buckets)).alias("_bucket")]
+    shard = shard_of(F.col(key), shards, seed)
+    sizes = dict(docs.groupBy(shard).agg(F.sum(text_size(F.col(text)))).collect())  # one row a shard
+    buckets = F.array(*(F.lit(max(1, -(-sizes.get(i, 0) // bucket_bytes))) for i in range(shards)))
+    # A row's number tells apart rows that repeat a key and its text.
+    salted = F.xxhash64(F.lit(seed + 1), key, text, F.monotonically_increasing_id())
+    placed = materialize(docs.select(F.struct(*docs.columns).alias("_row"), shard.alias("shard"), salted.alias("_salted"))
+                         .select("_row", "shard", F.pmod("_salted", F.get(buckets, "shard")).alias("_bucket")),
+                         "placed-records")
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (docs.select(*place).groupBy("shard", "_bucket").count()
+    starts = (placed.groupBy("shard", "_bucket").count()
               .select("shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
     # Records go to their buckets once, unaggregated; each bucket is then gathered in place.
-    gathered = (docs.select(F.struct(*docs.columns).alias("_row"), *place)
-                .repartition("shard", "_bucket").groupBy("shard", "_bucket")
+    gathered = (placed.repartition("shard", "_bucket").groupBy("shard", "_bucket")
                 .agg(F.shuffle(F.collect_list("_row"), F.lit(seed)).alias("_rows")))
     return (gathered.join(starts, ["shard", "_bucket"])
             .select("shard", "_start", F.posexplode("_rows").alias("_at", "_row"))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ratewise.llm import mixing, shards, token_rollups
+from ratewise.session import materialize
 
 DOCS = "doc_id long, text string, source string, lang string, slot string, copy string"
 
@@ -37,6 +38,15 @@ def test_slots_are_gapless_and_every_record_is_kept(docs):
     assert 0.45 < rising < 0.55
 
 
+def test_no_key_fills_one_bucket(spark, monkeypatch):
+    placed = []
+    monkeypatch.setattr(shards, "materialize", lambda df, name: placed.append(materialize(df, name)) or placed[-1])
+    docs = spark.createDataFrame([(None if i % 3 == 0 else i, "same text") for i in range(6000)], "doc_id long, text string")
+    rows = shards.shuffled_shards(docs, 4, bucket_bytes=1000).collect()
+    assert len({(r["shard"], r["slot"]) for r in rows}) == 6000
+    assert max(r["count"] for r in placed[0].groupBy("shard", "_bucket").count().collect()) < 200
+
+
 def test_one_more_shard_only_takes(docs):
     for r in docs.select(shards.shard_of(docs.doc_id, 16).alias("a"), shards.shard_of(docs.doc_id, 17).alias("b")).collect():
         assert r["b"] in (r["a"], 16)
