@@ -189,7 +189,7 @@ def validate_movies(movies: DataFrame) -> DataFrame:
     allowed = F.array(*[F.lit(g) for g in GENRES])
     genres = F.split(F.col("genres"), r"\|", -1)
     bad_genre = F.exists(genres, lambda g: (g == "") | ~F.array_contains(allowed, g))
-    no_year = ~F.coalesce(F.col("title").rlike(r" \([0-9]{4}\)$"), F.lit(False))
+    no_year = ~F.coalesce(F.col("title").rlike(r" \([0-9]{4}\)\z"), F.lit(False))
     problems = F.array_compact(F.array(
         F.when(no_year, F.lit("no_year")),
         F.when(F.coalesce(bad_genre, F.lit(True)), F.lit("unknown_genre"))))

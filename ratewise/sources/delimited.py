@@ -117,8 +117,9 @@ def parse_matrix(lines: DataFrame, width: int | None = None,
                  value_col: str = "value") -> DataFrame:
     """Space-separated matrix lines (an id, then the row's values) as
     (item_id, features array<double>). With ``width``, rows of any other
-    width are dropped; values that are not numbers become null."""
-    parts = F.split(F.trim(F.col(value_col)), " +", -1)
+    width are dropped; values that are missing or not numbers become null and
+    keep their place."""
+    parts = F.split(F.col(value_col), " ", -1)
     out = lines.select(
         F.get(parts, 0).try_cast("long").alias("item_id"),
         F.transform(F.slice(parts, 2, F.size(parts) - 1),
@@ -135,9 +136,9 @@ def read_matrix(spark: SparkSession, path: str, width: int | None = None) -> Dat
 
 
 def write_matrix(matrix: DataFrame, path: str) -> None:
-    """Write (item_id, features) as space-separated text lines."""
+    """Write (item_id, features) as space-separated text lines, nulls as empty text."""
     line = F.concat_ws(" ", F.col("item_id").cast("string"),
-                       F.array_join(F.transform("features", lambda x: x.cast("string")), " "))
+                       F.array_join(F.transform("features", lambda x: x.cast("string")), " ", ""))
     matrix.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
