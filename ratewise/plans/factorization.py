@@ -7,14 +7,13 @@ over the user's ratings rows (repeats count, lambda added once, not scaled
 by the number of ratings); an item half-step does the same with the roles
 swapped. Training alternates, users first.
 
-Distribution: a half-step is one join of the ratings with the fixed side's
-factors and one grouped aggregate of the rank*(rank+1)/2 Gram entries and
-the rank right-hand-side entries -- built-in sums, so a popular movie or a
+Distribution: a single half-step is one join of the ratings with the fixed
+side's factors and one grouped aggregate of the rank*(rank+1)/2 Gram entries
+and the rank right-hand-side entries -- built-in sums, so a popular movie or a
 busy user is reduced map-side to one partial row per partition. The small
-per-key systems are then solved in Arrow batches with numpy. After each
-round the item factors (and, at the end, the user factors) are written to
-the shared checkpoint folder and read back, which cuts the lineage: a lost
-executor recomputes at most one round.
+per-key systems are then solved in Arrow batches with numpy. Training repeats
+half-steps many times, so it keeps the ratings in place and ships factors
+alone; see :mod:`ratewise.plans.als_blocks`.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.expressions import dot
 from ratewise.operators.ranking import top_k_per_group
+from ratewise.plans import als_blocks
 from ratewise.session import materialize, scratch_path
 from ratewise.sources import tables
 
@@ -136,18 +136,10 @@ FROM (SELECT user_id, 0.5 * sum(rating) / (1 + 1.25 * count(*)) AS v FROM rating
 def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, rounds: int = ROUNDS,
         init: str = "hash"):
     """Train (user_factors, item_factors), each (id, factors), users first."""
-    r = ratings.select("user_id", "item_id", "rating").persist()
-    items = materialize(start_factors(r, "item", rank, init), "als-items")
-    users = None
-    for i in range(int(rounds)):
-        users = ridge_step(r, items, "user_id", "item_id", rank, reg)
-        if i == int(rounds) - 1:
-            users = materialize(users, "als-users")
-        items = materialize(ridge_step(r, users, "item_id", "user_id", rank, reg), "als-items")
-    if users is None:
-        users = materialize(start_factors(r, "user", rank, init), "als-users")
-    r.unpersist()
-    return users, items
+    if rounds < 1:
+        return tuple(materialize(start_factors(ratings, side, rank, init), f"als-{side}s") for side in ("user", "item"))
+    start = _constant(rank) if init == "constant" else _hashed("item", "id", rank)
+    return als_blocks.train(ratings, start, int(rank), float(reg), int(rounds))
 
 
 def als_factor_table(users: DataFrame, items: DataFrame) -> DataFrame:
