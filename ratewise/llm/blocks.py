@@ -1,6 +1,6 @@
 """Vectorised hashing and word splitting over Arrow text columns.
 
-A text column is cut into blocks of whole documents (about a megabyte each, or
+A text column is cut into blocks of whole documents (a quarter of a megabyte each, or
 one document if it is longer), so numpy works on flat byte arrays with bounded
 memory. Hashes depend only on the bytes hashed, never on the block, the task or
 the machine.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SLICE_BYTES = 4 << 20  # of all columns, worked on and handed back at once
 U64 = np.uint64
 
@@ -36,39 +36,48 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-@lru_cache(maxsize=4)
-def _byte_values(seed: int) -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=U64) * U64(0x9E3779B97F4A7C15) + U64(seed))
-
-
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.concatenate([[U64(1)], np.cumprod(np.full(n, base, dtype=U64), dtype=U64)])
+BASE = 0x9E3779B97F4A7C15
+# Two primes below 2**31, so that products fit 64 bits: (prime, base of the polynomial).
+FIELDS = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 1_664_525))
 
 
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+@lru_cache(maxsize=2)
+def _byte_values(prime: int) -> np.ndarray:
+    return mix(np.arange(1, 257, dtype=U64) * U64(BASE) + U64(prime)) % U64(prime)
 
 
-def _table(base: int, n: int) -> np.ndarray:
-    return _powers(base, max(BLOCK_BYTES, 1 << (int(n) - 1).bit_length() if n > 1 else 1))
+@lru_cache(maxsize=8)
+def _powers(base: int, prime: int, n: int) -> np.ndarray:
+    """At least ``n`` powers of ``base``, from its zeroth on."""
+    powers = np.ones(1, dtype=U64)
+    while len(powers) < n:
+        powers = np.concatenate([powers, powers * U64(pow(base, len(powers), prime)) % U64(prime)])
+    return powers
 
 
 class RollingHash:
     """64-bit fingerprints of any byte ranges of one array, each in O(1).
 
-    The fingerprint of a range is a polynomial in random byte values modulo
-    2**64, shifted to position zero and mixed with the range's length.
+    The fingerprint of a range mixes its length with two polynomials in random byte
+    values, shifted to position zero. They are taken modulo primes: modulo a power of two,
+    regular patterns collide whatever the base.
     """
 
-    def __init__(self, data: np.ndarray, seed: int = 1):
-        terms = _byte_values(seed)[data] * _table(BASE, len(data))[: len(data)]
-        self.sums = np.concatenate([[U64(0)], np.cumsum(terms, dtype=U64)])
-        self.back = _table(INVERSE, len(data))
+    def __init__(self, data: np.ndarray):
+        size = max(BLOCK_BYTES, 1 << len(data).bit_length())
+        self.fields = []
+        for prime, base in FIELDS:
+            terms = _byte_values(prime)[data]
+            terms *= _powers(base, prime, size)[: len(data)]
+            terms %= U64(prime)
+            sums = np.concatenate([[U64(0)], np.cumsum(terms, dtype=U64)])
+            self.fields.append((U64(prime), sums, _powers(pow(base, -1, prime), prime, size)))
 
     def of(self, start, end) -> np.ndarray:
-        span = (self.sums[end] - self.sums[start]) * self.back[start]
-        return mix(span + (np.asarray(end) - np.asarray(start)).astype(U64) * U64(0xD6E8FEB86659FD93))
+        both = (np.asarray(end) - np.asarray(start)).astype(U64) * U64(0xD6E8FEB86659FD93)
+        for shift, (prime, sums, back) in zip((U64(32), U64(0)), self.fields):
+            both = both + ((sums[end] - sums[start]) % prime * back[start] % prime << shift)
+        return mix(both)
 
 
 @dataclass
@@ -111,6 +120,13 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         row = stop
 
 
+def slices(part: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Cut rows into slices of some megabytes."""
+    rows = max(1, len(part) * SLICE_BYTES // max(1, part.nbytes))
+    for start in range(0, len(part), rows):
+        yield part.slice(start, rows)
+
+
 def run_hashes(word_hash: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of every run of ``size`` words inside one row."""
     n = len(word_hash) - size + 1
@@ -136,9 +152,7 @@ def add_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], list
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
-            for start in range(0, batch.num_rows, rows):
-                part = batch.slice(start, rows)
+            for part in slices(batch):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in kept] + compute(part.column(text)), kept + new.names)
 

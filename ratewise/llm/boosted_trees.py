@@ -7,14 +7,15 @@ arrays, which executors walk for a whole batch at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.blocks import add_columns
+from ratewise.llm.blocks import slices
 from ratewise.llm.statistics import STATISTICS, add_statistics, column_statistics
 from ratewise.llm.tables import load
 
@@ -107,25 +108,30 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Tree
     return fit(features({n: seen[n].to_numpy() for n in STATISTICS}), seen["quality"].to_numpy(float))
 
 
-def add_score(docs: DataFrame, model: Trees, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1; null and empty texts are scored as having no words."""
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        counts = dict(zip(STATISTICS, (c.to_numpy() for c in column_statistics(texts))))
-        return [pa.array(model.scores(features(counts)))]
+def scorer(model: Trees) -> Callable[[Column], Column]:
+    """A function from texts to scores, from 0 to 1; null and empty texts are scored as having no words."""
+    def score(texts: pa.Array) -> pa.Array:
+        scores = []
+        for part in slices(texts):
+            counts = dict(zip(STATISTICS, (c.to_numpy() for c in column_statistics(part))))
+            scores.append(model.scores(features(counts)))
+        return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
-    return add_columns(docs, "score double", compute, text)
+    return F.arrow_udf(score, "double")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least ``KEEP_SCORE``, with their own columns."""
-    kept = add_score(docs.withColumn("_text", F.col("text")), train(docs, labels), "_text")
-    return kept.where(F.col("score") >= KEEP_SCORE).select(*docs.columns)
+    """The documents that score at least ``KEEP_SCORE``, with all their columns as they are.
+
+    Only texts decide: rows with a null or repeated id are judged like any other.
+    """
+    return docs.where(scorer(train(docs, labels))(F.col("text")) >= KEEP_SCORE)
 
 
 def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its quality score, the prediction, and whether it was held out."""
     docs = load(spark, folder, "documents").select("doc_id", "text")
     model = train(docs, load(spark, folder, "labels"))
-    return add_score(docs, model).select(
+    return docs.withColumn("score", scorer(model)(F.col("text"))).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))

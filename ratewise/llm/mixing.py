@@ -55,10 +55,10 @@ def poisson_bounds(mean: Column) -> Column:
 
 def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, epochs: float = 1.0,
         seed: int = SEED, key: str = "doc_id", source: str = "source",
-        text: str = "text") -> DataFrame:
+        text: str = "text", counter: str = "copy") -> DataFrame:
     """Repeat documents to the target weights and shuffle the copies globally.
 
-    Adds ``copy``, which counts a document's copies from 1 (a column of that
+    Adds the column ``counter``, which counts a document's copies from 1 (a column of that
     name is replaced). Some documents get no copy, as the distribution has it. A
     null source is a source of its own; rows that repeat an id are drawn alike.
     """
@@ -70,11 +70,11 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, epochs:
     uniform = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), i), 11) / F.lit(2.0 ** 53)
     drawn = lambda i: F.size(F.filter("_bounds", lambda bound: bound <= uniform(i)))
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda n, i: n + drawn(i))
-    docs = docs.drop("copy")
+    docs = docs.drop(counter)
     return (docs.join(rates, docs[source].eqNullSafe(rates["_source"])).withColumn("_copies", copies)
-            .where("_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(key), "copy"))
-            .repartition("_order").sortWithinPartitions("_order").select(*docs.columns, "copy"))
+            .where("_copies > 0").withColumn(counter, F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(key), counter))
+            .repartition("_order").sortWithinPartitions("_order").select(*docs.columns, counter))
 
 
 def run_mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

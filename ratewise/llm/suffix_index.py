@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewise.llm.blocks import U64, Block, RollingHash, blocks
+from ratewise.llm.blocks import U64, Block, RollingHash, blocks, mix
 from ratewise.llm.tables import load, split_by_ids
 from ratewise.session import scratch_path
 
@@ -38,11 +38,14 @@ BATCHES = 2       # batches in which a whole corpus is indexed
 ENTRY = "id long, core long, extent long, start int, strings int"
 
 
-def _anchors(hashes: RollingHash, n: int, length: int) -> np.ndarray:
+def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     """For each string start, the position of the smallest hash inside the string."""
-    at = np.arange(n - GRAM + 1)
+    grams = np.lib.stride_tricks.sliding_window_view(data, GRAM)
+    at, value = np.arange(len(grams), dtype=U64), np.zeros(len(grams), dtype=U64)
+    for i in range(GRAM):
+        value = value << U64(8) | grams[:, i]
     # Ties go to the leftmost position: the low half of each value is its place.
-    best = (hashes.of(at, at + GRAM) & U64(0xFFFFFFFF00000000)) | at.astype(U64)
+    best = (mix(value) & U64(0xFFFFFFFF00000000)) | at
     width, reach = length - GRAM + 1, 1
     while reach * 2 <= width:
         best = np.minimum(best[:-reach], best[reach:])
@@ -61,7 +64,7 @@ def _runs(block: Block, length: int) -> tuple[np.ndarray, ...] | None:
     starts = np.arange(n - length + 1)
     rows = np.repeat(np.arange(block.rows), np.diff(block.bounds))[: len(starts)]
     inside = starts + length <= block.bounds[rows + 1]
-    anchors = _anchors(hashes, n, length)[inside]
+    anchors = _anchors(block.data, length)[inside]
     starts, rows = starts[inside], rows[inside]
     if not len(starts):
         return None
@@ -237,18 +240,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES
 
 
 def run_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: size, bytes and ranges removed, and a digest of what is left."""
+    """Per document: size, bytes and ranges removed, what is left and its digest.
+
+    In the text that is left, characters that a removal has split are replaced.
+    """
     return remove_repeats(load(spark, folder, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated passages of ``length`` bytes or more cut from their texts and ``n_chars`` counted anew.
 
     A character that a cut would split goes as a whole, as do replacement
-    characters (U+FFFD) of cut texts. Texts without repeats stay as they are.
+    characters (U+FFFD) of cut texts. Texts without repeats stay as they are, null
+    texts too; all other columns pass through, whatever their names. Rows that repeat an id
+    are cut alike, and rows with a null id stay whole.
     """
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    carried = docs.select("doc_id", "text", F.struct(*others).alias("_others"))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    return remove_repeats(docs, length).withColumn("text", text).withColumn(
-        "n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return (remove_repeats(carried, length).select("_others.*", text.alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))

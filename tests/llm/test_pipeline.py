@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -20,6 +22,14 @@ def test_each_stage_takes_effect(spark, sf0001):
     assert mixed == encoded > 0.7 * cut
 
 
+def test_no_stage_touches_columns_of_the_caller(spark, sf0001):
+    own = {name: f"mine {name}" for name in ("score", "n_bytes", "kept", "copy", "n_spans", "id", "rate")}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({c: F.lit(v) for c, v in own.items()})
+    for name, stage in corpus_pipeline.STAGES:
+        values = stage(spark, docs, sf0001).select(*own).distinct().collect()
+        assert [r.asDict() for r in values] == [own], name
+
+
 def test_passages_of_over_fifty_words_are_cut(spark):
     r = random.Random(3)
     words = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(n))
