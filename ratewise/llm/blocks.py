@@ -1,6 +1,6 @@
 """Vectorised hashing and word splitting over Arrow text columns.
 
-A text column is cut into blocks of whole documents (a quarter of a megabyte each, or
+A text column is cut into blocks of whole documents (half a megabyte each, or
 one document if it is longer), so numpy works on flat byte arrays with bounded
 memory. Hashes depend only on the bytes hashed, never on the block, the task or
 the machine.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 19
 SLICE_BYTES = 4 << 20  # of all columns, worked on and handed back at once
 U64 = np.uint64
 
@@ -37,21 +37,26 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BASE = 0x9E3779B97F4A7C15
-# Two primes below 2**31, so that products fit 64 bits: (prime, base of the polynomial).
-FIELDS = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 1_664_525))
+PRIME = (1 << 31) - 1
+BASES = (1_103_515_245, 1_664_525)  # of the two polynomials in a fingerprint
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo ``PRIME``, up to one time more: what lies above 31 bits counts as often again."""
+    return (x & U64(PRIME)) + (x >> U64(31))
 
 
 @lru_cache(maxsize=2)
-def _byte_values(prime: int) -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=U64) * U64(BASE) + U64(prime)) % U64(prime)
+def _byte_values(base: int) -> np.ndarray:
+    return mix(np.arange(1, 257, dtype=U64) * U64(BASE) + U64(base)) % U64(PRIME)
 
 
 @lru_cache(maxsize=8)
-def _powers(base: int, prime: int, n: int) -> np.ndarray:
+def _powers(base: int, n: int) -> np.ndarray:
     """At least ``n`` powers of ``base``, from its zeroth on."""
     powers = np.ones(1, dtype=U64)
     while len(powers) < n:
-        powers = np.concatenate([powers, powers * U64(pow(base, len(powers), prime)) % U64(prime)])
+        powers = np.concatenate([powers, powers * U64(pow(base, len(powers), PRIME)) % U64(PRIME)])
     return powers
 
 
@@ -59,24 +64,23 @@ class RollingHash:
     """64-bit fingerprints of any byte ranges of one array, each in O(1).
 
     The fingerprint of a range mixes its length with two polynomials in random byte
-    values, shifted to position zero. They are taken modulo primes: modulo a power of two,
+    values, shifted to position zero. They are taken modulo a prime: modulo a power of two,
     regular patterns collide whatever the base.
     """
 
     def __init__(self, data: np.ndarray):
         size = max(BLOCK_BYTES, 1 << len(data).bit_length())
         self.fields = []
-        for prime, base in FIELDS:
-            terms = _byte_values(prime)[data]
-            terms *= _powers(base, prime, size)[: len(data)]
-            terms %= U64(prime)
-            sums = np.concatenate([[U64(0)], np.cumsum(terms, dtype=U64)])
-            self.fields.append((U64(prime), sums, _powers(pow(base, -1, prime), prime, size)))
+        for base in BASES:
+            sums = np.zeros(len(data) + 1, dtype=U64)
+            np.cumsum(_reduced(_byte_values(base)[data] * _powers(base, size)[: len(data)]), out=sums[1:])
+            self.fields.append((sums, _powers(pow(base, -1, PRIME), size)))
 
     def of(self, start, end) -> np.ndarray:
         both = (np.asarray(end) - np.asarray(start)).astype(U64) * U64(0xD6E8FEB86659FD93)
-        for shift, (prime, sums, back) in zip((U64(32), U64(0)), self.fields):
-            both = both + ((sums[end] - sums[start]) % prime * back[start] % prime << shift)
+        for shift, (sums, back) in zip((U64(32), U64(0)), self.fields):
+            span = _reduced(_reduced(_reduced(sums[end] - sums[start])) * back[start])
+            both = both + (span % U64(PRIME) << shift)
         return mix(both)
 
 
