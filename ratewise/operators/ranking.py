@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ratewise.session import materialize
@@ -43,6 +43,28 @@ def top_k_after(df: DataFrame, order: Sequence[Column], k: int = 5, skip: int =
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def ranks_around(df: DataFrame, order: Sequence[tuple[str, bool]], here: Row, n: int,
+                 rank_col: str = "rank") -> DataFrame:
+    """The row ``here`` of ``df`` with the ``n`` rows just before and just after it, ranked from 1.
+
+    ``order`` names columns without nulls, each with whether greater values come first;
+    together they tell all rows apart. Nothing is sorted as a whole: the rank is a count of the rows
+    before ``here``, and its neighbours are the last of these and the first of the others.
+    """
+    earlier, same = F.lit(False), F.lit(True)
+    for name, greater_first in order:
+        value = F.lit(here[name])
+        earlier = earlier | (same & (F.col(name) > value if greater_first else F.col(name) < value))
+        same = same & (F.col(name) == value)
+    forwards = [F.desc(name) if greater_first else F.asc(name) for name, greater_first in order]
+    backwards = [F.asc(name) if greater_first else F.desc(name) for name, greater_first in order]
+    before = df.where(earlier).count()
+    near = df.where(earlier).orderBy(*backwards).limit(int(n)).unionByName(
+        df.where(~earlier).orderBy(*forwards).limit(int(n) + 1))
+    first = before - min(int(n), before)
+    return near.withColumn(rank_col, F.row_number().over(Window.orderBy(*forwards)).cast("long") + F.lit(first))
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                     k: int, rank_col: str = "rank") -> DataFrame:
     """The k first rows per group. Planned as ``WindowGroupLimit``: a partial

@@ -19,7 +19,8 @@ from ratewise.operators.aggregates import bag, count_by, floor_mean, mean_by
 from ratewise.operators.filters import filter_contains, filter_matches, filter_not_matches
 from ratewise.operators.joins import broadcast_join
 from ratewise.operators.keyed import latest_per_key
-from ratewise.operators.ranking import full_rank, order_spec, top_k, top_k_per_group
+from ratewise.operators.ranking import full_rank, order_spec, ranks_around, top_k, top_k_per_group
+from ratewise.session import materialize
 from ratewise.sources import tables
 
 BUSINESS_COLS = ["business_id", "full_address", "categories"]
@@ -366,12 +367,16 @@ FROM reviews GROUP BY user_id
 """
 
 
+def _business_means(reviews: DataFrame) -> DataFrame:
+    rated = reviews.where(F.col("business_id").isNotNull() & F.col("stars").isNotNull())
+    return rated.groupBy("business_id").agg(
+        F.avg("stars").alias("avg_stars"), F.count(F.lit(1)).alias("n_reviews"))
+
+
 def rating_leaderboard(reviews: DataFrame) -> DataFrame:
     """Every rated business in one global order (mean desc, count desc, id),
     with a gap-free 1..N rank computed by a distributed sort."""
-    rated = reviews.where(F.col("business_id").isNotNull() & F.col("stars").isNotNull())
-    means = rated.groupBy("business_id").agg(
-        F.avg("stars").alias("avg_stars"), F.count(F.lit(1)).alias("n_reviews"))
+    means = _business_means(reviews)
     order = [F.col("avg_stars").desc(), F.col("n_reviews").desc(), F.col("business_id").asc()]
     return full_rank(means, order).select("business_id", "avg_stars", "n_reviews", "rank")
 
@@ -391,6 +396,41 @@ FROM m
 """
 
 
+def business_standing(reviews: DataFrame, business_id: str, n: int = 5) -> DataFrame:
+    """Where one business stands in the order of :func:`rating_leaderboard`, with the
+    ``n`` businesses just above it and the ``n`` just below.
+
+    Only the neighbours are sorted. An unknown or unrated business gives no rows.
+    """
+    means = materialize(_business_means(reviews), "business-means")
+    here = means.where(F.col("business_id") == F.lit(business_id)).first()
+    columns = ["rank", "business_id", "avg_stars", "n_reviews", "n_ranked"]
+    if here is None:
+        return means.limit(0).select(F.lit(0).cast("long").alias("rank"), "business_id", "avg_stars", "n_reviews",
+                                     F.lit(0).cast("long").alias("n_ranked"))
+    near = ranks_around(means, [("avg_stars", True), ("n_reviews", True), ("business_id", False)], here, n)
+    return near.withColumn("n_ranked", F.lit(means.count()).cast("long")).select(*columns)
+
+
+def run_business_standing(spark: SparkSession, folder: str, business_id: str | None = None, n: int = 5) -> DataFrame:
+    """Where a business (the most-reviewed one by default) stands among all rated businesses, with its neighbours."""
+    reviews = tables.reviews(spark, folder)
+    busiest = busiest_business(reviews).first() if business_id is None else None
+    return business_standing(reviews, busiest["business_id"] if busiest else business_id or "", n)
+
+
+BUSINESS_STANDING_SQL = f"""
+WITH ranked AS ({RATING_LEADERBOARD_SQL}),
+here AS (
+  SELECT rank FROM ranked WHERE business_id = (
+    SELECT business_id FROM reviews WHERE business_id IS NOT NULL
+    GROUP BY business_id ORDER BY count(*) DESC, business_id LIMIT 1)
+)
+SELECT r.rank, business_id, avg_stars, n_reviews, (SELECT count(*) FROM ranked) AS n_ranked
+FROM ranked r, here WHERE abs(r.rank - here.rank) <= 5
+"""
+
+
 def current_business_rows(businesses: DataFrame) -> DataFrame:
     """One row per business_id: the version with the greatest seq."""
     from ratewise.operators.keyed import latest_per_key
