@@ -2,11 +2,16 @@
 
 Vectors are grouped around centroids into posting lists. A vector near a border
 is replicated to every list whose centroid is almost as near as the nearest one.
-Centroids are few, so a neighbour graph of them is searched in memory. A query
-reads the lists with the nearest centroids. How many depends on the vectors: few
-if they form clusters, a large part of all lists if they point anywhere. The
-true neighbours of some queries, found by brute force, show how many it takes.
-Long lists are split into blocks that separate tasks score.
+Centroids are few, so stored vectors and queries find theirs in memory, by
+walking a neighbour graph. A query reads the lists whose distance is within a
+ratio of the nearest one's. The ratio depends on the vectors: it is small if they
+form clusters, and takes in a large part of all lists if they point anywhere. The
+true neighbours of some queries, found by brute force, show what it has to be.
+
+Lists are read in rounds, the nearest ones first, each round several times as
+many as before. A list then gives only candidates that reach the query's worst
+neighbour so far, so candidates hardly grow with the number of lists. Long lists
+are split into blocks that separate tasks score.
 
 Inner products become distances by one more coordinate, which gives all vectors
 the same length; it is zero for a query.
@@ -30,7 +35,8 @@ SAMPLE_ROWS = 20_000   # most vectors that centroids are fitted on
 LIST_ROWS = 400        # vectors per centroid, while the sample has 8 for each
 BLOCK_ROWS = 4_000     # vectors that one task scores at once
 REPLICAS, BORDER = 4, 1.06    # lists of a vector, and their greatest distance ratio
-TRIALS, RECALL = 256, 0.95    # queries that decide how many lists are read, and the share of neighbours to find
+TRIALS, RECALL = 256, 0.95    # queries that decide how far lists are read, and the share of neighbours to find
+FIRST_LISTS, GROWTH = 4, 4    # lists of a query's first round, and how much the rounds grow
 DEGREE, BEAM, ENTRIES = 16, 48, 8
 
 
@@ -40,53 +46,47 @@ class CentroidGraph:
 
     points: np.ndarray
     links: np.ndarray
+    gap: float  # median distance from a centroid to the next one
 
     @classmethod
     def build(cls, points: np.ndarray) -> CentroidGraph:
         n = len(points)
-        links = np.empty((n, min(DEGREE, n - 1) + 1), dtype=np.int64)
+        links, gaps = np.empty((n, min(DEGREE, n - 1) + 1), dtype=np.int64), np.ones(n)
         for i in range(n):
             far = ((points - points[i]) ** 2).sum(1)
             far[i] = np.inf
             links[i, :-1] = np.argsort(far, kind="stable")[: links.shape[1] - 1]
             links[i, -1] = (i + 1) % n  # keeps separate groups connected
-        return cls(points, links)
+            if n > 1:
+                gaps[i] = np.sqrt(far.min())
+        return cls(points, links, float(np.median(gaps)))
 
-    def _distances(self, x: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        return np.sqrt(((self.points[ids] - x[:, None, :]) ** 2).sum(2))
+    def limit(self, nearest: np.ndarray, reach: float) -> np.ndarray:
+        """The distance within ``reach`` of the nearest one, which counts as a gap at least."""
+        return reach * np.maximum(nearest, self.gap)
 
-    def search(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the centroids found for each row, nearest first.
+    def search(self, x: np.ndarray, reach: float) -> np.ndarray:
+        """Distance from each row to each centroid that it met; infinite for the others.
 
         All rows walk at once: each opens its nearest unopened centroid until
-        the best ``BEAM`` it knows are open.
+        ``BEAM`` are open and no other that it met is within ``reach``.
         """
-        n = len(self.points)
-        ids = np.tile(np.unique(np.linspace(0, n - 1, min(ENTRIES, n)).astype(np.int64)), (len(x), 1))
-        far, opened, rows = self._distances(x, ids), np.zeros(ids.shape, dtype=bool), np.arange(len(x))
-        while True:
-            waiting = np.where(opened, np.inf, far)
-            nearest = waiting.argmin(1)
-            live = np.isfinite(waiting[rows, nearest])
-            if not live.any():
-                break
-            opened[rows, nearest] = True
-            new = self.links[ids[rows, nearest]]
-            d = self._distances(x, new)
-            d[~live] = np.inf
-            d[(new[:, :, None] == ids[:, None, :]).any(2)] = np.inf
-            for j in range(1, new.shape[1]):  # a centroid may be linked twice
-                d[(new[:, j, None] == new[:, :j]).any(1), j] = np.inf
-            ids, far = np.hstack([ids, new]), np.hstack([far, d])
-            opened = np.hstack([opened, ~np.isfinite(d)])
-            order = np.argsort(far, axis=1, kind="stable")[:, :BEAM]
-            ids, far, opened = (np.take_along_axis(a, order, 1) for a in (ids, far, opened))
-        order = np.argsort(far, axis=1, kind="stable")
-        return np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
-
-    def ranked(self, x: np.ndarray) -> np.ndarray:
-        """Ids of all centroids for each row, nearest first."""
-        return np.argsort((self.points ** 2).sum(1) - 2 * x @ self.points.T, axis=1, kind="stable")
+        far = np.full((len(x), len(self.points)), np.inf)
+        entries = np.unique(np.linspace(0, len(self.points) - 1, min(ENTRIES, len(self.points))).astype(np.int64))
+        far[:, entries] = np.sqrt(((self.points[entries] - x[:, None, :]) ** 2).sum(2))
+        waiting, nearest, live, steps = far.copy(), far.min(1), np.arange(len(x)), 0
+        while len(live):
+            at = waiting[live].argmin(1)
+            d = waiting[live, at]
+            go = np.isfinite(d) & ((steps < BEAM) | (d <= self.limit(nearest[live], reach)))
+            live, at, steps = live[go], at[go], steps + 1
+            waiting[live, at] = np.inf
+            rows, places = np.nonzero(np.isinf(far[live[:, None], self.links[at]]))
+            new, rows = self.links[at[rows], places], live[rows]
+            d = np.sqrt(((self.points[new] - x[rows]) ** 2).sum(1))
+            far[rows, new] = waiting[rows, new] = d
+            np.minimum.at(nearest, rows, d)
+        return far
 
 
 def fit_centroids(x: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
@@ -125,14 +125,6 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _posting(part: pa.RecordBatch, take: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row (id, v, list) for each place of ``ids`` that ``take`` marks."""
-    rows, places = np.nonzero(take)
-    return pa.RecordBatch.from_arrays(
-        [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
-         pa.array(ids[rows, places].astype(np.int32))], ["id", "v", "list"])
-
-
 def _stored_lists(vectors: DataFrame, graph: CentroidGraph, longest: float) -> DataFrame:
     """The posting lists that hold each vector: (id, v, list)."""
     def assign(batches):
@@ -141,48 +133,59 @@ def _stored_lists(vectors: DataFrame, graph: CentroidGraph, longest: float) -> D
                 part = batch.slice(at, 1000)
                 x = _matrix(part.column(1))
                 last = np.sqrt(np.maximum(0, longest ** 2 - (x ** 2).sum(1)))
-                ids, far = graph.search(np.column_stack([x, last]))
-                take = far <= BORDER * far[:, :1] + 1e-12
-                take[:, REPLICAS:] = False
-                take[:, 0] = True
-                yield _posting(part, take, ids)
+                far = graph.search(np.column_stack([x, last]), BORDER)
+                copies = min(REPLICAS, far.shape[1])
+                lists = np.argpartition(far, copies - 1, axis=1)[:, :copies]
+                far = np.take_along_axis(far, lists, 1)
+                rows, places = np.nonzero(far <= BORDER * far.min(1, keepdims=True) + 1e-12)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)),
+                     pa.array(lists[rows, places].astype(np.int32))], ["id", "v", "list"])
 
     return vectors.mapInArrow(assign, "id long, v array<double>, list int")
 
 
-def _read_lists(queries: DataFrame, graph: CentroidGraph, probes: int, sizes: np.ndarray) -> DataFrame:
-    """The posting lists that each query reads: (id, v, list).
+def _read_lists(queries: DataFrame, graph: CentroidGraph, reach: float, sizes: np.ndarray) -> DataFrame:
+    """The posting lists that each query reads, and in which round: (id, list, round).
 
-    These are the nearest ``probes``, and more until they hold enough candidates.
+    These are the lists within ``reach``, and more until they hold enough candidates.
     """
     def assign(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 x = _matrix(part.column(1))
-                ids = graph.ranked(np.column_stack([x, np.zeros(len(x))]))
-                before = np.cumsum(sizes[ids], axis=1) - sizes[ids]
-                yield _posting(part, (np.arange(ids.shape[1]) < probes) | (before < 10 * NEIGHBOURS), ids)
+                far = graph.search(np.column_stack([x, np.zeros(len(x))]), reach)
+                lists = np.argsort(far, axis=1, kind="stable")
+                far = np.take_along_axis(far, lists, 1)
+                before = np.cumsum(sizes[lists], axis=1) - sizes[lists]
+                rows, places = np.nonzero(np.isfinite(far) & (
+                    (far <= graph.limit(far[:, :1], reach)) | (before < 10 * NEIGHBOURS)))
+                ends = FIRST_LISTS * GROWTH ** np.arange(16)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows)), pa.array(lists[rows, places].astype(np.int32)),
+                     pa.array(np.searchsorted(ends, places, side="right").astype(np.int32))], ["id", "list", "round"])
 
-    return queries.mapInArrow(assign, "id long, v array<double>, list int")
+    return queries.mapInArrow(assign, "id long, list int, round int")
 
 
 def _score(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` of one block for each query, by exact products."""
+    """The best ``k`` of one block for each query, by exact products, that reach the query's ``floor``."""
     found = []
     if queries.num_rows and stored.num_rows:
         ids, x = stored["id"].to_numpy(), _matrix(stored["v"])
-        asked, q = queries["id"].to_numpy(), _matrix(queries["v"])
+        asked, q, floors = queries["id"].to_numpy(), _matrix(queries["v"]), queries["floor"].to_numpy()
         for at in range(0, len(asked), 256):
             rough = q[at:at + 256] @ x.T
             rough[asked[at:at + 256, None] == ids] = -np.inf
-            floor = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-            for row, (scores, least) in enumerate(zip(rough, floor)):
-                # Rounding depends on a row's place in the product, so near ties are summed again alike.
-                near = np.flatnonzero((scores >= least - 1e-9 * (1 + abs(least))) & np.isfinite(scores)) \
-                    if np.isfinite(least) else np.flatnonzero(np.isfinite(scores))
+            least = np.maximum(np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))], floors[at:at + 256])
+            # Rounding depends on a row's place in the product, so near ties are summed again alike.
+            slack = np.where(np.isfinite(least), 1e-9 * (1 + np.abs(least)), 0)
+            for row, near in enumerate((rough >= (least - slack)[:, None]) & np.isfinite(rough)):
+                near = np.flatnonzero(near)
                 exact = (x[near] * q[at + row]).sum(axis=1)
                 best = np.lexsort((ids[near], -exact))[:k]
+                best = best[exact[best] >= floors[at + row]]
                 found.append((np.full(len(best), asked[at + row]), ids[near][best], exact[best]))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
     return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
@@ -194,15 +197,15 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def probes_needed(queries: DataFrame, stored: DataFrame, posted: DataFrame, graph: CentroidGraph, k: int) -> int:
-    """How many lists a query reads to find ``RECALL`` of its ``k`` neighbours on average.
+def reach_needed(queries: DataFrame, stored: DataFrame, posted: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """How far a query reads lists to find ``RECALL`` of its ``k`` neighbours on average.
 
     Some queries are compared with every stored vector; the lists that hold
-    their neighbours tell how far down each neighbour is met first.
+    their neighbours tell at which ratio of distances each neighbour is met first.
     """
-    trials = queries.orderBy(F.xxhash64("id")).limit(TRIALS).toArrow()
+    trials = queries.orderBy(F.xxhash64("id")).limit(TRIALS).withColumn("floor", F.lit(-math.inf)).toArrow()
     if not trials.num_rows:
-        return 1
+        return 1.0
 
     def compare(batches):
         for batch in batches:
@@ -212,10 +215,11 @@ def probes_needed(queries: DataFrame, stored: DataFrame, posted: DataFrame, grap
     held = (true.join(posted.select(F.col("id").alias("vec_id"), "list"), "vec_id")
             .groupBy("query_id", "vec_id").agg(F.collect_set("list").alias("lists")).collect())
     x = _matrix(trials["v"])
-    places = np.argsort(graph.ranked(np.column_stack([x, np.zeros(len(x))])), axis=1)
+    far = np.array([np.sqrt(((graph.points - point) ** 2).sum(1)) for point in np.column_stack([x, np.zeros(len(x))])])
+    ratios = far / graph.limit(far.min(1, keepdims=True), 1.0)
     row = {query: i for i, query in enumerate(trials["id"].to_pylist())}
-    met = np.sort([places[row[r["query_id"]], r["lists"]].min() for r in held])
-    return int(met[math.ceil(RECALL * len(met)) - 1]) + 1 if len(met) else 1
+    met = np.sort([ratios[row[r["query_id"]], r["lists"]].min() for r in held])
+    return max(1.0, float(met[math.ceil(RECALL * len(met)) - 1])) if len(met) else 1.0
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, key: str = "vec_id",
@@ -242,13 +246,25 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, key: st
     for r in posted.groupBy("list").count().collect():  # one row a centroid
         sizes[r["list"]] = r["count"]
     blocks = F.element_at(F.array(*(F.lit(int(-(-s // BLOCK_ROWS)) or 1) for s in sizes)), F.col("list") + 1)
-    wanted = usable(queries, key, vector)
-    asked = (_read_lists(wanted, graph, probes_needed(wanted, stored, posted, graph, k), sizes)
-             .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
     held = posted.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    scored = (asked.groupBy("list", "block").cogroup(held.groupBy("list", "block"))
-              .applyInArrow(lambda a, b: _score(a, b, k), "query_id long, vec_id long, score double"))
-    return _best(scored.distinct(), k).select("query_id", "rank", "vec_id", "score")
+    wanted = usable(queries, key, vector)
+    reach = reach_needed(wanted, stored, posted, graph, k)
+    reads = materialize(_read_lists(wanted, graph, reach, sizes), "lists-to-read")
+    best = None
+    for r in range((reads.agg(F.max("round")).first()[0] or 0) + 1):
+        lists = reads.where(F.col("round") == r)
+        asked = wanted.withColumn("floor", F.lit(-math.inf)) if best is None else wanted.join(
+            best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor")),
+            "id", "left").fillna(-math.inf, "floor")
+        asked = (lists.join(asked, "id").select("id", "v", "floor", "list")
+                 .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
+        read = held.join(F.broadcast(lists.select("list").distinct()), "list", "left_semi")  # one number a centroid
+        scored = (asked.groupBy("list", "block").cogroup(read.groupBy("list", "block"))
+                  .applyInArrow(lambda a, b: _score(a, b, k), "query_id long, vec_id long, score double"))
+        if best is not None:
+            scored = scored.unionByName(best.drop("rank"))
+        best = materialize(_best(scored.distinct(), k), "neighbours-so-far")
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
