@@ -51,13 +51,14 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     # A row's number tells apart rows that repeat a key and its text.
     salted = F.xxhash64(F.lit(seed + 1), key, text, F.monotonically_increasing_id())
     placed = materialize(docs.select(F.struct(*docs.columns).alias("_row"), shard.alias("shard"), salted.alias("_salted"))
-                         .select("_row", "shard", F.pmod("_salted", F.get(buckets, "shard")).alias("_bucket")),
+                         .select("_row", "shard", "_salted", F.pmod("_salted", F.get(buckets, "shard")).alias("_bucket")),
                          "placed-records")
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy("shard", "_bucket").count()
               .select("shard", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
-    # Records go to their buckets once, unaggregated; each bucket is then gathered in place.
-    gathered = (placed.repartition("shard", "_bucket").groupBy("shard", "_bucket")
+    # Records go to their buckets once, unaggregated; each bucket is then gathered in place. They arrive
+    # in any order, and a task may run twice, so their hashes put them in order before the shuffle.
+    gathered = (placed.repartition("shard", "_bucket").sortWithinPartitions("_salted").groupBy("shard", "_bucket")
                 .agg(F.shuffle(F.collect_list("_row"), F.lit(seed)).alias("_rows")))
     return (gathered.join(starts, ["shard", "_bucket"])
             .select("shard", "_start", F.posexplode("_rows").alias("_at", "_row"))
