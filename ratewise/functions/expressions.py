@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x00, 0x21))
 
 # A decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction). NaN, Infinity, exponents, commas and words fail.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# bare fraction), with or without an exponent. NaN, Infinity, commas and words fail.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def col_of(c) -> Column:

@@ -135,6 +135,12 @@ def recover_units(lines: DataFrame, n_fields: int, sep: str = "^",
     whole: an error is raised if its line numbers have gaps.
     """
     check_numbering(lines)
+    return recover_stretches(lines, n_fields, sep, chunk_lines, long_run)
+
+
+def recover_stretches(lines: DataFrame, n_fields: int, sep: str = "^",
+                      chunk_lines: int = CHUNK_LINES, long_run: int = LONG_RUN_LINES) -> DataFrame:
+    """:func:`recover_units` for one stretch of each file, numbered without gaps from any line on."""
     alone = lines.select("file", "line_no", "line").where(~_is_short(n_fields, sep)).select(
         "file", "line_no", F.col("line").alias("text"),
         F.when(field_count("line", sep) == n_fields, F.lit("record"))
@@ -175,7 +181,12 @@ def review_units(review_lines: DataFrame, sep: str = "^") -> DataFrame:
 
     A record whose stars is not a finite decimal number gets ``bad_number``.
     """
-    units = typed_fields(recover_units(review_lines, 4, sep), REVIEW_FIELDS[:3] + ["stars_text"], sep)
+    return typed_reviews(recover_units(review_lines, 4, sep), sep)
+
+
+def typed_reviews(units: DataFrame, sep: str = "^") -> DataFrame:
+    """Units of review text with typed fields and a final status."""
+    units = typed_fields(units, REVIEW_FIELDS[:3] + ["stars_text"], sep)
     stars = finite_decimal("stars_text")
     return units.withColumn("stars", stars).withColumn(
         "status",

@@ -139,9 +139,9 @@ def test_full_rank_across_many_partitions(spark):
 
 
 def test_numbers_of_any_length(spark):
-    texts = ["4." + "0" * 400, "1" + "0" * 400, "4", "NaN", "Infinity", "five", None]
+    texts = ["4." + "0" * 400, "1" + "0" * 400, "4", "4e0", "1e999", "NaN", "Infinity", "five", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in df.select(finite_decimal(F.col("t"))).collect()] == [4.0, None, 4.0, None, None, None, None]
+    assert [r[0] for r in df.select(finite_decimal(F.col("t"))).collect()] == [4.0, None, 4.0, 4.0] + [None] * 5
 
 
 def test_whole_star_means_of_huge_values(spark):
