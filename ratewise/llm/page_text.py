@@ -40,6 +40,10 @@ comments complementary consent contentinfo cookie cookies copyright disclaimer d
 modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion recommended
 related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription
 toolbar widget widgets""".split())
+# Those that parts of an article are named by, too, such as a section on market share.
+TOPICS = set("""alert banner cookie cookies copyright login menu navigation promotion recommended reply respond search
+share sharing social sponsor sponsored subscription widget widgets""".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:" + "|".join(f"{t}\\b.*?(?:</{t}\\s*>|\\Z)" for t in UNSEEN.split()) + r")"
@@ -57,6 +61,7 @@ class Element:
     clutter: bool    # by its tag, or hidden
     article: bool    # in an element that is the article by its tag
     linked: bool
+    block: str       # tag of the innermost block around, itself included
     suspect: int = 0  # the innermost element around, itself included, that its names call clutter
 
 
@@ -66,6 +71,7 @@ class Suspect:
 
     around: int            # the suspect it lies in
     named: bool            # by a whole name, not by a word of one
+    topic: bool = False    # in an article, by words that may tell what a part of it is about
     article: bool = False  # holds an article or main element directly
     holds: bool = False    # holds one at any depth
     size: int = 0          # of its running text
@@ -78,6 +84,7 @@ def _cleared(suspects: list[Suspect]) -> set[int]:
     Words in names are weak evidence: ``no-sidebar`` may name the whole page.
     While no article is found outside of suspects, the one that holds an article
     or most of the text is cleared. A whole name such as ``comments`` takes more.
+    Within an article, running text is cleared if its names may tell its topic.
     """
     for i in range(len(suspects) - 1, 0, -1):
         outer = suspects[suspects[i].around]
@@ -92,6 +99,9 @@ def _cleared(suspects: list[Suspect]) -> set[int]:
             break
         at = max(likely, key=lambda i: (suspects[i].holds, suspects[i].size))
         cleared.add(at)
+    for i, suspect in enumerate(suspects):
+        if suspect.topic and suspect.around in cleared and suspect.size >= 2 * RUNNING:
+            cleared.add(i)
     return cleared
 
 
@@ -100,6 +110,7 @@ class Page:
     """The blocks of a page that aren't clutter: (container path, text, characters in links)."""
 
     blocks: list[tuple[str, str, int]] = field(default_factory=list)
+    prose: list[bool] = field(default_factory=list)  # for each block: a heading or paragraph of an article
 
     def containers(self) -> dict[str, float]:
         """Score of each container: its running text, and half of that one level below."""
@@ -124,8 +135,8 @@ class Page:
         if chosen is None:
             return ""
         whole = self._article_around(chosen)
-        return "\n\n".join(t for p, t, linked in self.blocks
-                           if _within(p, chosen) or _within(p, whole) and 2 * linked <= len(t))
+        return "\n\n".join(t for (p, t, linked), prose in zip(self.blocks, self.prose)
+                           if _within(p, chosen) or _within(p, whole) and (prose or 2 * linked <= len(t)))
 
     def _article_around(self, path: str) -> str:
         """The article or main element around a container, or else the last ancestor that adds running text."""
@@ -152,6 +163,8 @@ def _open(tag: str, attributes: str, inside: Element, suspects: list[Suspect]) -
     classes = sorted({re.sub(r"\d+", "#", c.lower()) for kind, v in names if kind == "class" for c in v.split()})
     path = f"{inside.path}/{'.'.join([tag, *classes])}" if tag in CONTAINERS else inside.path
     article = inside.article or tag in ("article", "main")
+    if tag in HEADINGS:  # their ids are made of their text
+        names = [(kind, v) for kind, v in names if kind != "id"]
     whole = {w.lower() for _, v in names for w in v.split()}
     if tag in ("html", "body", "main"):
         words = whole = set()
@@ -163,16 +176,18 @@ def _open(tag: str, attributes: str, inside: Element, suspects: list[Suspect]) -
                or bool(attributes and HIDDEN.search(attributes)))
     suspect = inside.suspect
     if not clutter and (words & CLUTTER or not article and "header" in words):
-        suspects.append(Suspect(suspect, bool(whole & CLUTTER) or "header" in whole))
+        named = bool(whole & CLUTTER) or "header" in whole
+        suspects.append(Suspect(suspect, named, inside.article and not named and words & CLUTTER <= TOPICS))
         suspect = len(suspects) - 1
     elif not clutter and tag in ("article", "main"):
         suspects[suspect].article = suspects[suspect].holds = True
-    return Element(tag, path.lstrip("/"), clutter, article, inside.linked or tag == "a", suspect)
+    return Element(tag, path.lstrip("/"), clutter, article, inside.linked or tag == "a",
+                   tag if tag in BLOCKS else inside.block, suspect)
 
 
 def read_page(source: str | None) -> Page:
     """Split a page into blocks of text, with its clutter left out."""
-    stack, at, source = [Element("", "", False, False, False)], 0, source or ""
+    stack, at, source = [Element("", "", False, False, False, "")], 0, source or ""
     suspects, found = [Suspect(0, False)], []
     parts: list[tuple[int, str, bool]] = []  # suspect, text, linked
 
@@ -185,7 +200,7 @@ def read_page(source: str | None) -> Page:
 
     def flush() -> None:
         if parts:
-            found.append((stack[-1].path, parts.copy()))
+            found.append((stack[-1], parts.copy()))
             parts.clear()
 
     for token in TAG.finditer(source):
@@ -215,10 +230,11 @@ def read_page(source: str | None) -> Page:
     add(source[at:])
     flush()
     page, cleared = Page(), _cleared(suspects)
-    for path, pieces in found:
+    for inside, pieces in found:
         seen = [(text, linked) for suspect, text, linked in pieces if suspect in cleared]
         if text := " ".join("".join(t for t, _ in seen).split()):
-            page.blocks.append((path, text, sum(len(t) for t, linked in seen if linked)))
+            page.blocks.append((inside.path, text, sum(len(t) for t, linked in seen if linked)))
+            page.prose.append(inside.article and (inside.block == "p" or inside.block in HEADINGS))
     return page
 
 

@@ -64,6 +64,20 @@ def test_text_around_the_best_container_belongs_to_the_article():
         assert read_page(page).text({}) == "\n\n".join(text.strip() for text in wanted), page
 
 
+def test_linked_headings_and_paragraphs_and_named_sections_belong_to_the_article():
+    long = ("Running text. " * 40).strip()
+    for part, wanted in (("<h1><a href=/1>Linked title</a></h1>", "Linked title"),
+                         ("<p><a href=/2>A paragraph that is one link.</a></p>", "A paragraph that is one link."),
+                         (f"<section id='market-share'><p>{long}</p></section>", long),
+                         ("<h2 id=search>Search</h2>", "Search"),
+                         (f"<div class='elementor-widget-text'>{long}</div>", long),
+                         ("<div class='share-buttons'>Share</div>", None),
+                         ("<ul><li><a href=/3>Another article</a></li></ul>", None),
+                         (f"<div class='newsletter-signup'><p>{long}</p></div>", None)):
+        page = f"<body><nav>Menu</nav><article>{part}<div class=entry>{long} {long}</div></article><p>Legal</body>"
+        assert read_page(page).text({}) == "\n\n".join(t for t in (wanted, f"{long} {long}") if t), part
+
+
 def test_long_broken_markup_is_read_once():
     assert len(read_page("<div>" * 3000 + "deep" + "<p>x" * 20000).blocks) == 20001
     assert read_page("<a " * 50000).blocks
