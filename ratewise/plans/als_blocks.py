@@ -7,13 +7,15 @@ factors it has solved to exactly the blocks that need them next, once each. Only
 factors are shuffled; ratings never move after they are stored.
 
 A user or item with more ratings than a block should hold is split over several. Each
-of its blocks sends sums in place of factors, namely the upper triangle of the matrix and the right
-side of its equations, and sends them to every block. Whoever needs the factors adds these
-up and solves them.
+of its blocks sends sums in place of factors, namely the upper triangle of the matrix, the
+right side of its equations and the number of ratings, and sends them to every block. Whoever
+needs the factors adds these up and solves them.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,20 +30,32 @@ HOME = -1        # address of factors that are a result
 MAIL = "block int, id long, part array<double>"
 
 
-def solve(sums: np.ndarray, rank: int, reg: float) -> np.ndarray:
-    """Factors from the sums (upper triangle, right side) of each system."""
+class Penalty(NamedTuple):
+    """``reg`` times a vector's squared length, added once or, with ``per_rating``, once for each of its ratings."""
+
+    reg: float
+    per_rating: bool = False
+
+
+def sums_size(rank: int) -> int:
+    """Numbers in the sums of one system."""
+    return rank * (rank + 3) // 2 + 1
+
+
+def solve(sums: np.ndarray, rank: int, penalty: Penalty) -> np.ndarray:
+    """Factors from the sums (upper triangle, right side, number of ratings) of each system."""
     i, j = np.triu_indices(rank)
     a = np.zeros((len(sums), rank, rank))
     a[:, i, j] = a[:, j, i] = sums[:, :len(i)]
-    a[:, np.arange(rank), np.arange(rank)] += reg
-    return np.linalg.solve(a, sums[:, len(i):, None])[..., 0]
+    a[:, np.arange(rank), np.arange(rank)] += penalty.reg * (sums[:, -1:] if penalty.per_rating else 1)
+    return np.linalg.solve(a, sums[:, len(i):-1, None])[..., 0]
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
 
 
-def _received(mail: pa.Table, rank: int, reg: float) -> tuple[np.ndarray, np.ndarray]:
+def _received(mail: pa.Table, rank: int, penalty: Penalty) -> tuple[np.ndarray, np.ndarray]:
     """Ids, ascending, and their factors; sums from several blocks are added up and solved."""
     part = mail["part"].combine_chunks()
     ids, sizes = mail["id"].to_numpy(), np.diff(part.offsets.to_numpy())
@@ -50,30 +64,30 @@ def _received(mail: pa.Table, rank: int, reg: float) -> tuple[np.ndarray, np.nda
     found = ids[done]
     if not done.all():
         split, place = np.unique(ids[~done], return_inverse=True)
-        sums = np.zeros((len(split), rank * (rank + 3) // 2))
+        sums = np.zeros((len(split), sums_size(rank)))
         np.add.at(sums, place, values[np.repeat(~done, sizes)].reshape(len(place), -1))
-        found, whole = np.concatenate([found, split]), np.vstack([whole, solve(sums, rank, reg)])
+        found, whole = np.concatenate([found, split]), np.vstack([whole, solve(sums, rank, penalty)])
     order = np.argsort(found)
     return found[order], whole[order]
 
 
-def _half_step(rank: int, reg: float, blocks: int, last: bool):
+def _half_step(rank: int, penalty: Penalty, blocks: int, last: bool):
     """Solve the keys of one block; address the results to those of ``blocks`` that need them, or home."""
     i, j = np.triu_indices(rank)
 
     def step(ratings: pa.Table, mail: pa.Table) -> pa.Table:
-        ids, factors = _received(mail, rank, reg)
+        ids, factors = _received(mail, rank, penalty)
         key, other, target = (ratings[c].to_numpy() for c in ("key", "other", "target"))
         order = np.argsort(key, kind="stable")
         keys, first = np.unique(key[order], return_index=True)
         place = np.repeat(np.arange(len(keys)), np.diff(np.append(first, len(key))))
         seen, rating = np.searchsorted(ids, other[order]), ratings["rating"].to_numpy()[order]
-        sums = np.zeros((len(keys), len(i) + rank))
+        sums = np.zeros((len(keys), sums_size(rank)))
         for at in range(0, len(key), CHUNK):
             y, group = factors[seen[at:at + CHUNK]], place[at:at + CHUNK]
             starts = np.flatnonzero(np.diff(group, prepend=-1))
             sums[group[starts]] += np.add.reduceat(
-                np.hstack([y[:, i] * y[:, j], y * rating[at:at + CHUNK, None]]), starts)
+                np.hstack([y[:, i] * y[:, j], y * rating[at:at + CHUNK, None], np.ones((len(y), 1))]), starts)
         split = ratings["split"].to_numpy()[order][first]
         if last:
             to, row = np.full(len(keys), HOME), np.arange(len(keys))
@@ -82,7 +96,7 @@ def _half_step(rank: int, reg: float, blocks: int, last: bool):
             needed = needed[~split[needed // blocks]]
             everywhere = (np.flatnonzero(split)[:, None] * blocks + np.arange(blocks)).ravel()
             row, to = np.divmod(np.concatenate([needed, everywhere]), blocks)
-        solved = solve(sums, rank, reg)
+        solved = solve(sums, rank, penalty)
         return pa.concat_tables(pa.table({
             "block": pa.array(to[some].astype(np.int32)), "id": pa.array(keys[row[some]]), "part": _lists(values[row[some]])})
             for some, values in ((~split[row], solved), (split[row], sums)))
@@ -90,9 +104,9 @@ def _half_step(rank: int, reg: float, blocks: int, last: bool):
     return step
 
 
-def _results(mail: DataFrame, rank: int, reg: float) -> DataFrame:
+def _results(mail: DataFrame, rank: int, penalty: Penalty) -> DataFrame:
     """(id, factors) from what blocks sent home; the few ids that were split are solved here."""
-    size = rank * (rank + 3) // 2
+    size = sums_size(rank)
     split = mail.where(F.size("part") > rank).groupBy("id").agg(
         F.array(*(F.sum(F.col("part")[i]) for i in range(size))).alias("part"))
 
@@ -100,7 +114,7 @@ def _results(mail: DataFrame, rank: int, reg: float) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 sums = batch.column(1).flatten().to_numpy().reshape(-1, size)
-                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(solve(sums, rank, reg))], ["id", "factors"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(solve(sums, rank, penalty))], ["id", "factors"])
 
     return mail.where(F.size("part") == rank).select("id", F.col("part").alias("factors")).unionByName(
         split.mapInArrow(finish, "id long, factors array<double>"))
@@ -116,7 +130,7 @@ def _block_of(rows: DataFrame, key: str, other: str, blocks: int) -> tuple[DataF
     return rows.join(F.broadcast(large), key, "left"), block, parts > 1
 
 
-def train(ratings: DataFrame, start: Column, rank: int, reg: float, rounds: int) -> tuple[DataFrame, DataFrame]:
+def train(ratings: DataFrame, start: Column, rank: int, penalty: Penalty, rounds: int) -> tuple[DataFrame, DataFrame]:
     """Factors (id, factors) of users and items after ``rounds`` rounds, users first.
 
     ``start`` gives an item's first factors from its ``id``. Each round's factors are written to
@@ -140,7 +154,7 @@ def train(ratings: DataFrame, start: Column, rank: int, reg: float, rounds: int)
     by_user.count(), by_item.count()
 
     def step(stored: DataFrame, mail: DataFrame, last: bool = False) -> DataFrame:
-        return stored.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(_half_step(rank, reg, blocks, last), MAIL)
+        return stored.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(_half_step(rank, penalty, blocks, last), MAIL)
 
     mail = materialize(rows.select(F.col("user_block").alias("block"), F.col("item_id").alias("id")).distinct()
                        .select("block", "id", start.alias("part")), "als-items")
@@ -153,4 +167,4 @@ def train(ratings: DataFrame, start: Column, rank: int, reg: float, rounds: int)
     by_item.unpersist()
     if n <= BLOCK_RATINGS:  # nothing was split
         return tuple(side.select("id", F.col("part").alias("factors")) for side in home)
-    return tuple(materialize(_results(side, rank, reg), "als-factors") for side in home)
+    return tuple(materialize(_results(side, rank, penalty), "als-factors") for side in home)

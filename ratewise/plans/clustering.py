@@ -10,36 +10,39 @@ centroid moves by ``tol`` or more, or after ``max_passes`` assignment passes;
 the last assignment is the result.
 
 Distribution: the points are repartitioned to about 64 MB per partition and
-kept on the executors. Each pass is one vectorised numpy step per Arrow
-batch against the k centroids shipped with the task, which reduces the
-batch at once to k partial (count, sum) rows; one small shuffle adds those
-up per cluster. Only the k centroids -- k x width numbers -- travel to the
+kept on the executors. Passes measure only points whose cluster may have
+changed (see :mod:`ratewise.plans.lloyd`); one small shuffle adds up partial
+sums per cluster. Only the k centroids -- k x width numbers -- travel to the
 driver each pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.ranking import top_k_per_group
+from ratewise.plans import lloyd
 from ratewise.session import materialize, partitions_for
 from ratewise.sources import tables
 
 WIDTH = 100
 K = 10
+COUNTS = (5, 10, 15, 20, 25, 30)
 MAX_PASSES = 26
 TOL = 1e-12
 
 
 def matrix_points(matrix: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Distinct rows of exactly ``width`` elements as (item_id, features double[])."""
-    rows = matrix.where(F.size("features") == int(width)).select(
+    """Distinct rows of exactly ``width`` elements, none null, as (item_id, features double[])."""
+    whole = (F.size("features") == int(width)) & ~F.exists("features", F.isnull)
+    rows = matrix.where(whole).select(
         "item_id", F.col("features").cast("array<double>").alias("features"))
     return rows.distinct()
 
@@ -81,47 +84,6 @@ def assign(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     return points.mapInPandas(nearest, schema)
 
 
-def _update(points: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One Lloyd pass: assign, then move each centroid to its members' mean
-    (an empty cluster keeps its centroid). Returns (new centroids, sizes).
-
-    Each Arrow batch is assigned with numpy and reduced at once to k partial
-    (count, sum) vectors, so the shuffle carries k rows per batch, not one
-    row per point. The vectors are exploded into (cluster, position, value)
-    and summed with one narrow built-in aggregate; k x (width + 1) numbers
-    reach the driver.
-    """
-    c = np.asarray(centroids, dtype=np.float64)
-    k, width = c.shape
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy())
-            best = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-            n = np.bincount(best, minlength=k)
-            sums = np.zeros((k, width))
-            np.add.at(sums, best, x)
-            used = n > 0
-            # position 0 carries the member count, 1..width the coordinate sums
-            packed = np.hstack([n[:, None].astype(np.float64), sums])[used]
-            yield pd.DataFrame({"cluster": np.arange(k)[used].astype("int32"),
-                                "s": list(packed)})
-
-    partial = points.mapInPandas(partial_sums, "cluster int, s array<double>")
-    totals = partial.select("cluster", F.posexplode("s").alias("pos", "v")).groupBy(
-        "cluster", "pos").agg(F.sum("v").alias("v"))
-    acc = np.zeros((k, width + 1))
-    for r in totals.collect():
-        acc[r["cluster"], r["pos"]] = r["v"]
-    sizes = acc[:, 0].astype(np.int64)
-    new = c.copy()
-    filled = sizes > 0
-    new[filled] = acc[filled, 1:] / acc[filled, :1]
-    return new, sizes
-
-
 def _sized(points: DataFrame, width: int = WIDTH) -> DataFrame:
     """Repartition the points to about 64 MB per partition and keep them on
     the executors for the iterations."""
@@ -135,19 +97,47 @@ def kmeans(points: DataFrame, k: int = K, seed: int | str = 0, max_passes: int =
     """Run Lloyd's algorithm. Returns (assignment DataFrame with item_id,
     cluster, distance; final centroids array; sizes array)."""
     points = _sized(points)
-    centroids = _centroid_matrix(seed_points(points, k, seed), k)
-    sizes = np.zeros(k, dtype=np.int64)
-    used = centroids
-    for _ in range(int(max_passes)):
-        used = centroids
-        centroids, sizes = _update(points, used)
-        moved = np.sqrt(((centroids - used) ** 2).sum(axis=1)).max()
-        if moved < tol:
-            break
-    final = materialize(assign(points, used).select("item_id", "cluster", "distance"),
+    fitted, = lloyd.fit(points, [_centroid_matrix(seed_points(points, k, seed), k)], max_passes, tol)
+    final = materialize(assign(points, fitted.used).select("item_id", "cluster", "distance"),
                         "kmeans-assignment")
     points.unpersist()
-    return final, centroids, sizes
+    return final, fitted.means, fitted.sizes
+
+
+def cluster_counts(points: DataFrame, ks: Sequence[int] = COUNTS, seed: int | str = 0,
+                   max_passes: int = MAX_PASSES, tol: float = TOL) -> DataFrame:
+    """How well each number of clusters fits, to choose one: (k, cost, explained, n_empty, largest).
+
+    ``cost`` is the sum of squared distances of points to the mean of their cluster, and
+    ``explained`` the share of the cost of one single cluster that this saves (null if that is
+    0). All numbers are fitted in the same passes. One larger than the number of points has no row.
+    """
+    points = _sized(points)
+    n = points.count()
+    ks = [int(k) for k in ks if k <= n]
+    seeds = _centroid_matrix(seed_points(points, max(ks), seed), max(ks)) if ks else np.zeros((0, 0))
+    fits = lloyd.fit(points, [seeds[:k] for k in (1, *ks)], max_passes, tol) if ks else []
+    width = seeds.shape[1]
+
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = lloyd.vectors(batch.column(0), width)
+            near = (lloyd.squared_distances(x, fitted.used).argmin(axis=1) for fitted in fits)
+            cost = [float(((x - fitted.means[at]) ** 2).sum()) for fitted, at in zip(fits, near)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(fits)), pa.int32()), pa.array(cost)], ["model", "cost"])
+
+    found = {} if not ks else {r.model: r.cost for r in points.select("features").mapInArrow(
+        costs, "model int, cost double").groupBy("model").agg(F.sum("cost").alias("cost")).collect()}
+    points.unpersist()
+    rows = [(k, found[m], 1 - found[m] / found[0] if found[0] else None,
+             int((fits[m].sizes == 0).sum()), int(fits[m].sizes.max())) for m, k in enumerate(ks, 1)]
+    return points.sparkSession.createDataFrame(
+        rows, "k int, cost double, explained double, n_empty int, largest long")
+
+
+def run_choose_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit of 5 to 30 clusters of movies, to choose their number."""
+    return cluster_counts(matrix_points(tables.item_user_matrix(spark, folder)))
 
 
 def run_kmeans_seeds(spark: SparkSession, folder: str, k: int = K, seed: int = 0) -> DataFrame:

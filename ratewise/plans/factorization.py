@@ -134,12 +134,14 @@ FROM (SELECT user_id, 0.5 * sum(rating) / (1 + 1.25 * count(*)) AS v FROM rating
 
 
 def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, rounds: int = ROUNDS,
-        init: str = "hash"):
-    """Train (user_factors, item_factors), each (id, factors), users first."""
+        init: str = "hash", per_rating: bool = False):
+    """Train (user_factors, item_factors), each (id, factors), users first.
+
+    The penalty ``reg`` |x|^2 counts once for each vector or, with ``per_rating``, once for each of its ratings."""
     if rounds < 1:
         return tuple(materialize(start_factors(ratings, side, rank, init), f"als-{side}s") for side in ("user", "item"))
     start = _constant(rank) if init == "constant" else _hashed("item", "id", rank)
-    return als_blocks.train(ratings, start, int(rank), float(reg), int(rounds))
+    return als_blocks.train(ratings, start, int(rank), als_blocks.Penalty(float(reg), per_rating), int(rounds))
 
 
 def als_factor_table(users: DataFrame, items: DataFrame) -> DataFrame:
@@ -165,9 +167,9 @@ def predict(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def train_factors(ratings: DataFrame, path: str, rank: int = RANK, reg: float = REG,
-                  rounds: int = ROUNDS) -> None:
+                  rounds: int = ROUNDS, per_rating: bool = False) -> None:
     """Learn the factors of users and items and save both tables under ``path``."""
-    als_factor_table(*als(ratings, rank, reg, rounds)).write.mode("overwrite").partitionBy(
+    als_factor_table(*als(ratings, rank, reg, rounds, per_rating=per_rating)).write.mode("overwrite").partitionBy(
         "side").parquet(path)
 
 
