@@ -28,12 +28,15 @@ from pyspark.sql import types as T
 
 from ratewise.llm.blocks import U64, Block, RollingHash, blocks, mix
 from ratewise.llm.tables import load, split_by_ids
-from ratewise.session import scratch_path
+from ratewise.session import materialize, scratch_path
 
 LENGTH = 400      # bytes of a repeated string
 GRAM = 8          # bytes hashed to choose a position
 RUN = 96          # most strings that one run holds
 BATCHES = 2       # batches in which a whole corpus is indexed
+COMMON_SHARE = 0.001   # of all suffixes; a core with more is counted without bringing its suffixes together
+COMMON_ROWS = 10_000   # fewest suffixes for which that pays
+SKETCH_ITEMS = 10_000  # tracked by the sketch that finds common cores
 
 ENTRY = "id long, core long, extent long, start int, strings int"
 
@@ -98,13 +101,41 @@ def suffixes(docs: DataFrame, length: int = LENGTH, key: str = "doc_id",
         F.col(key).cast("long"), text).mapInArrow(sample, ENTRY)
 
 
+def common_cores(entries: DataFrame, share: float = COMMON_SHARE, least: int = COMMON_ROWS) -> DataFrame:
+    """Cores that hold more than about ``share`` of all suffixes, and more than ``least``: at most 1 / ``share``.
+
+    They are found with one small sketch. Which cores are listed decides only how their suffixes are counted.
+    """
+    found = entries.agg(
+        F.expr(f"approx_top_k(core, {round(1 / share)}, {SKETCH_ITEMS})").alias("top"), F.count("*").alias("n"))
+    return (found.select("n", F.inline("top")).where((F.col("count") > share * F.col("n")) & (F.col("count") > least))
+            .select(F.col("item").alias("core")))
+
+
 def merge_scan(entries: DataFrame) -> DataFrame:
-    """Order suffixes by core and count, for each, the equal cores and extents."""
+    """Order suffixes by core and count, for each, the equal cores and extents.
+
+    ``first`` marks one suffix of each core and extent. ``entries`` is read several times. The
+    suffixes of a very common passage aren't brought together: they are counted where they
+    are, and the counts are joined back.
+    """
     cores, extents = Window.partitionBy("core"), Window.partitionBy("core", "extent")
-    return (entries.withColumn("extents", F.count("*").over(extents))
-            .withColumn("place", F.row_number().over(extents.orderBy("id", "start")))
-            .withColumn("cores", F.count("*").over(cores))
-            .withColumn("least", F.min("extents").over(cores)))
+    hot = materialize(common_cores(entries), "common-cores")
+    split = not hot.isEmpty()
+    rest = entries.join(F.broadcast(hot), "core", "left_anti") if split else entries
+    scanned = (rest.withColumn("extents", F.count("*").over(extents))
+               .withColumn("first", F.row_number().over(extents.orderBy("id", "start")) == 1)
+               .withColumn("cores", F.count("*").over(cores))
+               .withColumn("least", F.min("extents").over(cores)))
+    if not split:
+        return scanned
+    common = entries.join(F.broadcast(hot), "core", "left_semi")
+    counts = materialize(common.groupBy("core", "extent").agg(
+        F.count("*").alias("extents"), F.min(F.struct("id", "start")).alias("_one")), "common-extents")
+    totals = counts.groupBy("core").agg(F.sum("extents").alias("cores"), F.min("extents").alias("least"))
+    counted = common.join(counts, ["core", "extent"]).join(F.broadcast(totals), "core").withColumn(
+        "first", F.struct("id", "start") == F.col("_one"))
+    return scanned.unionByName(counted.select(scanned.columns))
 
 
 class SuffixIndex:
@@ -118,7 +149,7 @@ class SuffixIndex:
 
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> None:
         """Index one batch, merging it with every level that its size reaches."""
-        entries, rank = suffixes(docs, self.length, key, text), 0
+        entries, rank = materialize(suffixes(docs, self.length, key, text), "new-suffixes"), 0
         while self.levels and self.levels[-1][0] == rank:
             older = self.spark.read.parquet(self.levels.pop()[1])
             entries, rank = entries.unionByName(older.select(self.COLUMNS)), rank + 1
@@ -178,7 +209,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES
     whole = found.where("extents > 1").select(
         "id", F.col("start").alias("from"), (F.col("start") + F.col("strings") - 1 + length).alias("to"))
     # One run stands for all with its extent, so that an edge run can meet it.
-    edges = found.where("least = 1 AND place = 1").select("id", "start", "strings")
+    edges = found.where("least = 1 AND first").select("id", "start", "strings")
     single = _strings(docs, edges, length, key, text)
     partly = (single.withColumn("copies", F.count("*").over(Window.partitionBy("string")))
               .where("copies > 1").groupBy("id", "start")

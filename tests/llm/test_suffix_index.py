@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
+from ratewise.llm import suffix_index
 from ratewise.llm.suffix_index import SuffixIndex, remove_repeats
 
 
@@ -43,8 +45,10 @@ def corpus(seed: int) -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("seed,batches", [(1, 1), (2, 2), (3, 3)])
-def test_matches_brute_force(spark, seed, batches):
+@pytest.mark.parametrize("seed,batches,common", [(1, 1, 10_000), (2, 2, 10_000), (3, 3, 10_000), (4, 2, 3)])
+def test_matches_brute_force(spark, monkeypatch, seed, batches, common):
+    # 3: most repeats count as common
+    monkeypatch.setattr(suffix_index, "common_cores", partial(suffix_index.common_cores, least=common))
     texts = corpus(seed)
     docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)],
                                  "doc_id long, text string, start string").repartition(5)
