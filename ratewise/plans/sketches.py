@@ -11,38 +11,22 @@ from pyspark.sql import functions as F
 
 from ratewise.sources import tables
 
-# Relative standard deviation of the distinct-count sketches. At 0.01 the
-# sketch has 2^14 registers (~13 KB); a 5% error bound is about six
-# standard deviations.
-SKETCH_RSD = 0.01
-# Businesses with more rows than this are counted with a sketch; smaller
-# ones exactly, where their (business, user) pairs are smaller than a sketch.
-SKETCH_MIN_ROWS = 2000
-
-
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = SKETCH_RSD,
-                              min_rows: int = SKETCH_MIN_ROWS) -> DataFrame:
-    """Distinct reviewers per business, estimated with a HyperLogLog sketch
-    for large businesses and counted exactly for the rest.
-
-    A sketch is fixed-size, so it pays off only where a business has more
-    rows than the sketch has registers; below that, deduplicating the
-    (business, user) pairs is both cheaper and exact. The hot business is
-    never gathered in one task either way: pairs are deduplicated on
-    (business, user) and sketches are merged from per-partition partials.
+# Base-2 logarithm of a distinct-count sketch's registers. With 2^14 the standard
+# error is about 0.8%, so a 5% bound is six standard errors away.
+SKETCH_LOG = 14
+
+
+def approx_distinct_reviewers(reviews: DataFrame, log_registers: int = SKETCH_LOG) -> DataFrame:
+    """Distinct reviewers per business, estimated with one sketch each.
+
+    A sketch lists what it has seen until it has seen enough to need its registers, so
+    businesses with few reviewers cost few bytes. Sketches are merged from partial ones,
+    so a business with very many reviews is never gathered in one task. Null reviewers don't
+    count; a business with no others has 0.
     """
-    rows = reviews.where(F.col("business_id").isNotNull()).select("business_id", "user_id")
-    sizes = rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.where(F.col("n") > int(min_rows)).select("business_id")
-    small_rows = rows.join(large, "business_id", "left_anti")
-    exact = small_rows.distinct().groupBy("business_id").agg(
-        F.count("user_id").alias("n_reviewers_est"))
-    sketched = rows.join(large, "business_id", "left_semi").groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_reviewers_est"))
-    # businesses whose every row has a null reviewer still get a row (0)
-    zero = sizes.select("business_id").join(exact.unionByName(sketched), "business_id", "left_anti") \
-        .select("business_id", F.lit(0).cast("long").alias("n_reviewers_est"))
-    return exact.unionByName(sketched).unionByName(zero)
+    sketch = F.hll_sketch_agg("user_id", log_registers)
+    return reviews.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.hll_sketch_estimate(sketch).alias("n_reviewers_est"))
 
 
 def run_approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:

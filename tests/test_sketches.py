@@ -9,11 +9,12 @@ from ratewise.plans import sketches as K
 from ratewise.sources import tables
 
 
-@pytest.mark.parametrize("min_rows", [0, 10, 2000])
-def test_distinct_reviewers_within_bound(spark, odd_dir, min_rows):
-    rev = tables.reviews(spark, odd_dir)
-    got = {r.business_id: r.n_reviewers_est
-           for r in K.approx_distinct_reviewers(rev, min_rows=min_rows).collect()}
+@pytest.mark.parametrize("size", ["odd_dir", "sf001"])
+def test_distinct_reviewers_within_bound(spark, size, request):
+    rev = tables.reviews(spark, request.getfixturevalue(size))
+    nobody = spark.createDataFrame([("made-up", None)], "business_id string, user_id string")
+    rev = rev.select("business_id", "user_id").unionByName(nobody)
+    got = {r.business_id: r.n_reviewers_est for r in K.approx_distinct_reviewers(rev).collect()}
     pdf = rev.toPandas()
     pdf = pdf[pdf.business_id.notna()]
     exact = pdf.groupby("business_id").user_id.nunique()
