@@ -279,8 +279,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     links = materialize(verify(_hub_pairs(shared), sets), "links")
     rest = materialize(verify(_pairs_between(shared, components(links), sets), sets), "links")
     parts = components(links.unionByName(rest))
-    lowest = (named.join(parts, "name").withColumn("component_id", F.min("id").over(Window.partitionBy("component")))
-              .select("name", "component_id"))
+    # Aggregated and joined back, as a window would bring a whole component together.
+    placed = named.join(parts, "name")
+    lowest = placed.join(placed.groupBy("component").agg(F.min("id").alias("component_id")), "component").select(
+        "name", "component_id")
     groups = materialize(named.join(lowest, "name", "left").select(
         "name", F.coalesce("component_id", "id").alias("component_id")), "components")
     return owners.join(groups, "name", "left").select(
