@@ -28,11 +28,11 @@ from ratewise.session import materialize
 
 LOG = logging.getLogger(__name__)
 
-# Ratios that junk raises.
+# Ratios that junk raises; a text without words has none.
 RULES = {
-    "symbols": "n_symbols / word_chars",
-    "marks": "n_marks / n_words",
-    "same_words": "n_same_words / n_words",
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "marks": "try_divide(n_marks, n_words)",
+    "same_words": "try_divide(n_same_words, n_words)",
 }
 # Ratios that are usual in junk: there, a text's score is 1.
 USUAL = {"symbols": 0.1, "marks": 0.5, "same_words": 0.3}

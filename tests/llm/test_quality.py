@@ -75,6 +75,16 @@ def test_some_hundred_good_texts_prove_a_cutoff(spark):
     assert [tuple(r) for r in rr.without_cutoffs(counted, cutoffs).collect()] == [("it", 90)]
 
 
+def test_texts_without_words_fail_the_base_rule_whatever_the_cutoffs(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "en", ""), (2, "de", None), (3, "en", "word " * 20 + " ".join(map(str, range(80))))],
+                                 "doc_id long, lang string, text string")
+    add_statistics(docs).write.parquet(f"{scratch_dir}/counted")
+    cutoffs = {(lang, rule): 0.5 for lang in ("de", "en") for rule in rr.RULES}
+    judged = rr.apply_rules(spark.read.parquet(f"{scratch_dir}/counted"), cutoffs)
+    assert {r["doc_id"]: (r["base_failed"], r["kept"]) for r in judged.collect()} == {
+        1: (True, False), 2: (True, False), 3: (False, True)}
+
+
 def test_trees_learn_a_boundary():
     rng = np.random.default_rng(6)
     x = rng.random((4000, 5))
