@@ -2,9 +2,9 @@
 
 A keyed table holds one row per primary key. Loading or merging rows keeps,
 per key, the row with the greatest version (``seq``). The reduction is a
-``max_by`` aggregate, so it runs as a partial (map-side) aggregate followed
+``max`` of (version, row), so it runs as a partial (map-side) aggregate followed
 by one shuffle on the key: a key with millions of versions never ships more
-than one row per input partition.
+than one row per input partition, and ships that row once.
 
 Tables are stored as Parquet catalog tables. A point lookup benefits from
 bucketing on the key; an equality lookup on a value column benefits from
@@ -39,9 +39,8 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str] | s
         df = df.where(cond)
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(*[F.col(v) for v in version], row)
-    latest = df.groupBy(*key).agg(F.max_by(row, order).alias("_row"))
-    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
+    latest = df.groupBy(*key).agg(F.max(F.struct(*[F.col(v) for v in version], row.alias("_row"))).alias("_latest"))
+    return latest.select(*[F.col("_latest")["_row"][c].alias(c) for c in cols])
 
 
 def upsert(current: DataFrame, batch: DataFrame, key: Sequence[str],

@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from ratewise.operators.keyed import latest_per_key
 
+CODEC = "zstd"  # each merge writes the table anew, so small files pay
+
 
 @dataclass
 class IndexedTable:
@@ -88,18 +90,18 @@ class IndexedTable:
         won = new.join(old, self.key, "left").where(
             F.col("_known").isNull() | (F.col(self.version) > F.col("_version"))
             | (F.col(self.version).isNotNull() & F.col("_version").isNull()))
-        won.write.mode("overwrite").parquet(self._folder("changes", number))
+        won.write.mode("overwrite").parquet(self._folder("changes", number), compression=CODEC)
         won = self.spark.read.parquet(self._folder("changes", number))
         changed = won.select(*self.schema.names)
 
         current.join(won.select(self.key), self.key, "left_anti").unionByName(changed).write.mode(
-            "overwrite").parquet(self._folder("rows", number))
+            "overwrite").parquet(self._folder("rows", number), compression=CODEC)
 
         touched = [r[0] for r in won.select(F.explode(F.array(self.value, "_before")).alias("v"))
                    .where("v IS NOT NULL").distinct().collect()]  # one row a value
         kept = self.lookup(touched).join(won.select(self.key), self.key, "left_anti")
         (kept.unionByName(changed.where(F.col(self.value).isNotNull())).write.mode("overwrite")
-         .partitionBy(self.value).parquet(self._folder("index", number)))
+         .partitionBy(self.value).parquet(self._folder("index", number), compression=CODEC))
         filled = {r[0] for r in self.spark.read.schema(self.schema).parquet(self._folder("index", number))
                   .select(self.value).distinct().collect()}
         parts |= {value: number if value in filled else None for value in touched}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import os
 import random
+import re
 
+from ratewise.operators.keyed import latest_per_key
 from ratewise.operators.value_index import IndexedTable
 from ratewise.plans.review_index import REVIEW_INDEX_UPSERTS_SQL, run_review_index_upserts
 from tests.helpers import assert_same_rows, duck
@@ -44,3 +46,13 @@ def test_the_last_counts_do_not_depend_on_the_batches(spark, sf0001):
     def last(n):
         return run_review_index_upserts(spark, sf0001, n).where(f"batch = {n - 1}").select("stars", "n_reviews").toPandas()
     assert_same_rows(last(1), last(3))
+
+
+def test_latest_rows_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1), (1, "a", 2), (None, "d", 9), (3, "e", None)],
+                                 "id long, text string, seq long")
+    latest = latest_per_key(rows, ["id"])
+    assert {tuple(r) for r in latest.collect()} == {(1, "b", 2), (2, "c", 1), (3, "e", None)}
+    latest.explain("formatted")
+    exchanged = re.search(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out).group(1)
+    assert len(exchanged.split(", ")) == 2, exchanged  # the key and one struct
