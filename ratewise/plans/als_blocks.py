@@ -6,28 +6,36 @@ they rated. Every rating knows its block in the other layout, so a block can add
 factors it has solved to exactly the blocks that need them next, once each. Only these
 factors are shuffled; ratings never move after they are stored.
 
+Both ends of such a delivery can tell from their ratings which factors it holds. They keep them in the
+same order, by block and id, so factors travel as plain numbers, one row for each pair of blocks. The fewer
+blocks there are, the less is sent, so there are no more than keep every core busy and memory bounded.
+
 A user or item with more ratings than a block should hold is split over several. Each
 of its blocks sends sums in place of factors, namely the upper triangle of the matrix, the
-right side of its equations and the number of ratings, and sends them to every block. Whoever
-needs the factors adds these up and solves them.
+right side of its equations and the number of ratings, and sends them with their ids to every
+block. Whoever needs the factors adds these up and solves them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.session import materialize
 
-BLOCK_RATINGS = 500_000   # most that one block should hold
-WORTHWHILE = 20_000       # fewest for which one more task pays
-CHUNK = 50_000   # ratings multiplied out at once
-HOME = -1        # address of factors that are a result
-MAIL = "block int, id long, part array<double>"
+BLOCK_RATINGS = 3_000_000   # most that one block should hold
+WORTHWHILE = 20_000         # fewest for which one more task pays
+CHUNK = 50_000              # ratings multiplied out, or systems solved, at once
+ROUNDS_AT_ONCE = 3          # between two writes of the factors
+STORED = ("block int, keys array<long>, counts array<int>, split array<boolean>, seen array<int>, rating array<double>, "
+          "others array<long>, to array<int>, row array<int>")
+MAIL = "block int, source int, ids array<long>, part array<double>"
+RESULT = "id long, part array<double>"
 
 
 class Penalty(NamedTuple):
@@ -55,51 +63,78 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
 
 
-def _received(mail: pa.Table, rank: int, penalty: Penalty) -> tuple[np.ndarray, np.ndarray]:
-    """Ids, ascending, and their factors; sums from several blocks are added up and solved."""
-    part = mail["part"].combine_chunks()
-    ids, sizes = mail["id"].to_numpy(), np.diff(part.offsets.to_numpy())
-    values, done = part.flatten().to_numpy(), sizes == rank
-    whole = values[np.repeat(done, sizes)].reshape(-1, rank)
-    found = ids[done]
-    if not done.all():
-        split, place = np.unique(ids[~done], return_inverse=True)
-        sums = np.zeros((len(split), sums_size(rank)))
-        np.add.at(sums, place, values[np.repeat(~done, sizes)].reshape(len(place), -1))
-        found, whole = np.concatenate([found, split]), np.vstack([whole, solve(sums, rank, penalty)])
-    order = np.argsort(found)
-    return found[order], whole[order]
-
-
-def _half_step(rank: int, penalty: Penalty, blocks: int, last: bool):
-    """Solve the keys of one block; address the results to those of ``blocks`` that need them, or home."""
-    i, j = np.triu_indices(rank)
+def _pack(split_last: int):
+    """Turn the ratings of one block into one row of arrays, in the order in which half-steps use them."""
 
-    def step(ratings: pa.Table, mail: pa.Table) -> pa.Table:
-        ids, factors = _received(mail, rank, penalty)
-        key, other, target = (ratings[c].to_numpy() for c in ("key", "other", "target"))
+    def pack(ratings: pa.Table) -> pa.Table:
+        key, other, target, rating, split, other_split = (ratings[c].to_numpy() for c in (
+            "key", "other", "target", "rating", "split", "other_split"))
+        source = np.where(other_split, split_last, target)
+        arrival = np.lexsort((other, source))
+        new = np.ones(len(key), bool)
+        new[1:] = (np.diff(source[arrival]) != 0) | (np.diff(other[arrival]) != 0)
+        seen = np.empty(len(key), np.int32)
+        seen[arrival] = np.cumsum(new) - 1
         order = np.argsort(key, kind="stable")
-        keys, first = np.unique(key[order], return_index=True)
-        place = np.repeat(np.arange(len(keys)), np.diff(np.append(first, len(key))))
-        seen, rating = np.searchsorted(ids, other[order]), ratings["rating"].to_numpy()[order]
+        keys, first, counts = np.unique(key[order], return_index=True, return_counts=True)
+        key_split = split[order][first]
+        place = np.repeat(np.arange(len(keys)), counts)
+        whole = ~key_split[place]
+        to, row = np.divmod(np.unique(target[order][whole].astype(np.int64) * len(keys) + place[whole]), len(keys))
+        columns = {"keys": keys, "counts": counts.astype(np.int32), "split": key_split, "seen": seen[order], "rating": rating[order],
+                   "others": other[arrival][new], "to": to.astype(np.int32), "row": row.astype(np.int32)}
+        return pa.table({"block": ratings["block"][:1]} | {name: _lists(values[None]) for name, values in columns.items()})
+
+    return pack
+
+
+def _received(mail: pa.Table, others: np.ndarray, rank: int, penalty: Penalty) -> np.ndarray:
+    """The factors of ``others``: first those that came in order, then those that came with ids, as factors or sums to add up."""
+    named = np.diff(mail["ids"].combine_chunks().offsets.to_numpy()) > 0
+    plain = mail.filter(pa.array(~named)).sort_by("source")["part"].combine_chunks().flatten().to_numpy().reshape(-1, rank)
+    if len(plain) == len(others):
+        return plain
+    rest = mail.filter(pa.array(named))
+    ids, place = np.unique(rest["ids"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    parts = rest["part"].combine_chunks().flatten().to_numpy().reshape(len(place), -1)
+    values = np.zeros((len(ids), parts.shape[1]))
+    np.add.at(values, place, parts)
+    values = values[np.searchsorted(ids, others[len(plain):])]
+    return np.vstack([plain, values if values.shape[1] == rank else solve(values, rank, penalty)])
+
+
+def _half_step(rank: int, penalty: Penalty, blocks: Sequence[int], last: bool):
+    """Solve the keys of one block; address the results to those of ``blocks`` that need them or, at last, return them by id."""
+    i, j = np.triu_indices(rank)
+    numbers, ids = pa.list_(pa.float64()), pa.list_(pa.int64())
+    nothing = pa.schema({"id": pa.int64(), "part": numbers} if last else {
+        "block": pa.int32(), "source": pa.int32(), "ids": ids, "part": numbers})
+
+    def step(stored: pa.Table, mail: pa.Table) -> pa.Table:
+        if not len(stored):  # sums go to every block, also to those without ratings
+            return nothing.empty_table()
+        keys, counts, split, seen, rating, others, to, row = (stored[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in (
+            "keys", "counts", "split", "seen", "rating", "others", "to", "row"))
+        factors = _received(mail, others, rank, penalty)
+        place = np.repeat(np.arange(len(keys)), counts)
         sums = np.zeros((len(keys), sums_size(rank)))
-        for at in range(0, len(key), CHUNK):
+        for at in range(0, len(seen), CHUNK):
             y, group = factors[seen[at:at + CHUNK]], place[at:at + CHUNK]
             starts = np.flatnonzero(np.diff(group, prepend=-1))
             sums[group[starts]] += np.add.reduceat(
                 np.hstack([y[:, i] * y[:, j], y * rating[at:at + CHUNK, None], np.ones((len(y), 1))]), starts)
-        split = ratings["split"].to_numpy()[order][first]
+        solved = np.vstack([solve(sums[at:at + CHUNK], rank, penalty) for at in range(0, len(keys), CHUNK)])
         if last:
-            to, row = np.full(len(keys), HOME), np.arange(len(keys))
-        else:
-            needed = np.unique(place * blocks + target[order])
-            needed = needed[~split[needed // blocks]]
-            everywhere = (np.flatnonzero(split)[:, None] * blocks + np.arange(blocks)).ravel()
-            row, to = np.divmod(np.concatenate([needed, everywhere]), blocks)
-        solved = solve(sums, rank, penalty)
+            return pa.concat_tables(pa.table({"id": keys[some], "part": _lists(values[some])})
+                                    for some, values in ((~split, solved), (split, sums)))
+        targets, first = np.unique(to, return_index=True)
+        source, none = stored["block"][0].as_py(), np.zeros((1, 0), np.int64)
+        sent = [(t, none, solved[rows]) for t, rows in zip(targets, np.split(row, first[1:]))]
+        if split.any():
+            sent += [(t, keys[None, split], sums[split]) for t in blocks]
         return pa.concat_tables(pa.table({
-            "block": pa.array(to[some].astype(np.int32)), "id": pa.array(keys[row[some]]), "part": _lists(values[row[some]])})
-            for some, values in ((~split[row], solved), (split[row], sums)))
+            "block": pa.array([t], pa.int32()), "source": pa.array([source], pa.int32()), "ids": _lists(ids),
+            "part": _lists(values.reshape(1, -1))}) for t, ids, values in sent)
 
     return step
 
@@ -120,46 +155,59 @@ def _results(mail: DataFrame, rank: int, penalty: Penalty) -> DataFrame:
         split.mapInArrow(finish, "id long, factors array<double>"))
 
 
-def _block_of(rows: DataFrame, key: str, other: str, blocks: int) -> tuple[DataFrame, Column, Column]:
+def _block_numbers(spark: SparkSession, n: int) -> list[int]:
+    """``n`` numbers that hash partitioning deals out evenly, one to each of ``n`` partitions."""
+    # Of so many candidates, hardly any partition gets none; its place is then taken by any other number.
+    tried = spark.range(20 * n + 100).select(F.col("id").cast("int").alias("b")).select("b", F.pmod(F.hash("b"), F.lit(n)).alias("p"))
+    first = sorted(row.b for row in tried.groupBy("p").agg(F.min("b").alias("b")).collect())
+    return first + list(range(20 * n + 100, 21 * n + 100 - len(first)))
+
+
+def _block_of(rows: DataFrame, key: str, other: str, blocks: Sequence[int]) -> tuple[DataFrame, Column, Column]:
     """Rows with the number of blocks that ``key`` is split over, its block, and whether it is split."""
     # At most one key for every BLOCK_RATINGS ratings has more than that, so they fit a broadcast.
     large = (rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_RATINGS).cast("int").alias(f"{key}_parts"))
              .where(F.col(f"{key}_parts") > 1))
     parts = F.coalesce(F.col(f"{key}_parts"), F.lit(1))
-    block = F.pmod(F.xxhash64(key, F.pmod(F.xxhash64(other), parts)), F.lit(blocks)).cast("int")
-    return rows.join(F.broadcast(large), key, "left"), block, parts > 1
+    block = F.pmod(F.xxhash64(key, F.pmod(F.xxhash64(other), parts)), F.lit(len(blocks))).cast("int")
+    return rows.join(F.broadcast(large), key, "left"), F.get(F.lit(list(blocks)), block), parts > 1
 
 
 def train(ratings: DataFrame, start: Column, rank: int, penalty: Penalty, rounds: int) -> tuple[DataFrame, DataFrame]:
     """Factors (id, factors) of users and items after ``rounds`` rounds, users first.
 
-    ``start`` gives an item's first factors from its ``id``. Each round's factors are written to
-    the shared checkpoint folder, so a lost executor costs one round at most.
+    ``start`` gives an item's first factors from its ``id``. Every few rounds the factors are written to
+    the shared checkpoint folder, so a lost executor costs these rounds at most.
     """
     spark, rows = ratings.sparkSession, ratings.select("user_id", "item_id", "rating").dropna()
-    n, tasks = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(1, -(-n // BLOCK_RATINGS), min(tasks, n // WORTHWHILE))
+    n, cores = rows.count(), spark.sparkContext.defaultParallelism
+    blocks = _block_numbers(spark, max(1, -(-n // BLOCK_RATINGS), min(cores, n // WORTHWHILE)))
     rows, user_block, user_split = _block_of(rows, "user_id", "item_id", blocks)
     rows, item_block, item_split = _block_of(rows, "item_id", "user_id", blocks)
     rows = materialize(rows.select("user_id", "item_id", "rating", user_block.alias("user_block"), user_split.alias("user_split"),
                                    item_block.alias("item_block"), item_split.alias("item_split")), "placed-ratings")
 
     def layout(side: str, other: str) -> DataFrame:
-        return rows.select(F.col(f"{side}_block").alias("block"), F.col(f"{side}_id").alias("key"),
-                           F.col(f"{other}_id").alias("other"), "rating", F.col(f"{other}_block").alias("target"),
-                           F.col(f"{side}_split").alias("split")).repartition(blocks, "block").persist()
+        placed = rows.select(F.col(f"{side}_block").alias("block"), F.col(f"{side}_id").alias("key"),
+                             F.col(f"{other}_id").alias("other"), F.col("rating").cast("double").alias("rating"),
+                             F.col(f"{other}_block").alias("target"), F.col(f"{side}_split").alias("split"),
+                             F.col(f"{other}_split").alias("other_split")).repartition(len(blocks), "block")
+        return placed.groupBy("block").applyInArrow(_pack(max(blocks) + 1), STORED).repartition(len(blocks), "block").persist()
 
     by_user, by_item = layout("user", "item"), layout("item", "user")
     # Only once stored are ratings known to be partitioned by block, so that no half-step shuffles them.
     by_user.count(), by_item.count()
 
     def step(stored: DataFrame, mail: DataFrame, last: bool = False) -> DataFrame:
-        return stored.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(_half_step(rank, penalty, blocks, last), MAIL)
-
-    mail = materialize(rows.select(F.col("user_block").alias("block"), F.col("item_id").alias("id")).distinct()
-                       .select("block", "id", start.alias("part")), "als-items")
-    for _ in range(rounds - 1):
-        mail = materialize(step(by_item, step(by_user, mail)), "als-items")
+        return stored.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(
+            _half_step(rank, penalty, blocks, last), RESULT if last else MAIL)
+
+    mail = materialize(rows.select(F.col("user_block").alias("block"), F.col("item_id").alias("id")).distinct().select(
+        "block", F.lit(0).alias("source"), F.array("id").alias("ids"), start.alias("part")), "als-items")
+    for done in range(1, rounds):
+        mail = step(by_item, step(by_user, mail))
+        if done % ROUNDS_AT_ONCE == 0 or done == rounds - 1:
+            mail = materialize(mail, "als-items")
     # The last round's users are a result and needed for the items, too.
     home = (materialize(step(by_user, mail, last=True), "als-users"),
             materialize(step(by_item, step(by_user, mail), last=True), "als-items"))

@@ -45,6 +45,20 @@ def test_rounds_shuffle_no_ratings(spark, sf001, monkeypatch):
         assert stored and not any("Exchange" in line for i in stored for line in lines[i - 2:i])
 
 
+def test_factors_travel_in_one_row_for_each_pair_of_blocks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(als_blocks, "WORTHWHILE", 1000)
+    sent = []
+
+    def written(df, name):
+        df = materialize(df, name)
+        sent.append(df.count() if "source" in df.columns and len(sent) else 0)
+        return df
+
+    monkeypatch.setattr(als_blocks, "materialize", written)
+    als(tables.ratings(spark, sf001), rounds=2)
+    assert 1 <= sent[2] <= spark.sparkContext.defaultParallelism ** 2
+
+
 def test_no_ratings_give_no_factors(spark, sf0001):
     for side in als(tables.ratings(spark, sf0001).limit(0)):
         assert side.count() == 0
