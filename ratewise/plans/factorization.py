@@ -32,8 +32,11 @@ from ratewise.sources import tables
 RANK = 5
 REG = 1.0
 ROUNDS = 10
-BLOCK_USERS = 4096
-BLOCK_ITEMS = 4096
+# Every item goes to each block of users and the other way round, so larger blocks mean fewer copies.
+BLOCK_USERS = 16_384
+BLOCK_ITEMS = 32_768
+USERS_AT_ONCE = 64   # of a block, scored at once
+FIRST_ITEMS = 1024   # of a block, ranked first for a bound on the best scores
 # Scores within this much of a block's k-th best are passed on, so ties at
 # the cut are settled by item id in the final ranking.
 SCORE_SLACK = 1e-12
@@ -256,6 +259,24 @@ def _n_blocks(df: DataFrame, rows_per_block: int) -> int:
     return max(1, int(np.ceil(n / float(rows_per_block))))
 
 
+def best_of(s: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and values of each row's ``k`` greatest finite entries, with any that tie with the last.
+
+    The first entries of a row give a bound that rules out most of the others without sorting them."""
+    first = s[:, :max(k, FIRST_ITEMS)]
+    bound = -np.partition(-first, k - 1, axis=1)[:, k - 1]
+    rows, cols = np.divmod(np.flatnonzero(s >= bound[:, None] - SCORE_SLACK), s.shape[1])
+    scores = s[rows, cols]
+    order = np.lexsort((-scores, rows))
+    order = order[np.isfinite(scores[order])]
+    rows, cols, scores = rows[order], cols[order], scores[order]
+    last = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+    kth = np.full(len(s), -np.inf)
+    kth[rows[last]] = scores[last]
+    near = scores >= kth[rows] - SCORE_SLACK
+    return rows[near], cols[near], scores[near]
+
+
 def recommend(ratings: DataFrame, users: DataFrame, items: DataFrame, candidates: DataFrame,
               k: int = 10, block_users: int = BLOCK_USERS, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """For every user, the k candidate items they never rated with the
@@ -299,20 +320,21 @@ def recommend(ratings: DataFrame, users: DataFrame, items: DataFrame, candidates
             return out_empty
         uid = u["a"].to_numpy(dtype=np.int64)
         iid = it["a"].to_numpy(dtype=np.int64)
-        s = np.stack(u["vec"].to_numpy()) @ np.stack(it["vec"].to_numpy()).T
+        x, y = np.stack(u["vec"].to_numpy()), np.stack(it["vec"].to_numpy()).T.copy()
         rp = pdf[pdf["kind"] == 2]
-        if not rp.empty:
-            upos = pd.Series(np.arange(len(uid)), index=uid)
-            ipos = pd.Series(np.arange(len(iid)), index=iid)
-            rr = upos.reindex(rp["a"].to_numpy()).to_numpy()
-            cc = ipos.reindex(rp["b"].to_numpy()).to_numpy()
-            ok = ~(np.isnan(rr) | np.isnan(cc))
-            s[rr[ok].astype(int), cc[ok].astype(int)] = -np.inf
-        m = min(kk, s.shape[1])
-        kth = -np.partition(-s, m - 1, axis=1)[:, m - 1]
-        keep = (s >= kth[:, None] - SCORE_SLACK) & np.isfinite(s)
-        rows, cols = np.nonzero(keep)
-        return pd.DataFrame({"user_id": uid[rows], "item_id": iid[cols], "score": s[rows, cols]})
+        rr = pd.Index(uid).get_indexer(rp["a"].to_numpy(dtype=np.int64))
+        cc = pd.Index(iid).get_indexer(rp["b"].to_numpy(dtype=np.int64))
+        known = np.flatnonzero((rr >= 0) & (cc >= 0))
+        known = known[np.argsort(rr[known], kind="stable")]
+        rr, cc = rr[known], cc[known]
+        found = []
+        for at in range(0, len(x), USERS_AT_ONCE):
+            s = x[at:at + USERS_AT_ONCE] @ y
+            lo, hi = np.searchsorted(rr, (at, at + USERS_AT_ONCE))
+            s[rr[lo:hi] - at, cc[lo:hi]] = -np.inf
+            rows, cols, scores = best_of(s, min(kk, s.shape[1]))
+            found.append(pd.DataFrame({"user_id": uid[rows + at], "item_id": iid[cols], "score": scores}))
+        return pd.concat(found)
 
     cand = tasks.groupBy("_bu", "_bi").applyInPandas(
         score_block, "user_id long, item_id long, score double")

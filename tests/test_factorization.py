@@ -99,6 +99,17 @@ def test_recommend_brute_force(spark, sf001, trained, block_users, block_items):
         assert np.allclose(mine.score, [-s for s, _ in scores], atol=1e-9)
 
 
+def test_best_of_long_rows():
+    s = np.random.default_rng(4).integers(0, 900, (7, 5000)).astype(float)  # many ties
+    s[0, :4990] = -np.inf  # fewer candidates than asked for, and none among the first
+    s[1, :A.FIRST_ITEMS] = -np.inf
+    rows, cols, scores = A.best_of(s, 12)
+    for i, row in enumerate(s):
+        wanted = np.flatnonzero((row >= np.sort(row)[-12]) & np.isfinite(row))
+        assert sorted(cols[rows == i]) == list(wanted)
+    assert (scores == s[rows, cols]).all()
+
+
 def test_holdout_report_scores_saved_factors(spark, sf0001, scratch_dir):
     ratings = tables.ratings(spark, sf0001)
     got = {(r.model, r.part): r for r in A.rating_holdout_report(ratings, scratch_dir + "/f").collect()}
