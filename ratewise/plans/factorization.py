@@ -18,8 +18,13 @@ alone; see :mod:`ratewise.plans.als_blocks`.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +37,8 @@ from ratewise.sources import tables
 RANK = 5
 REG = 1.0
 ROUNDS = 10
+CELL_RATINGS = 2_000_000    # scored in one task
+RATINGS_AT_ONCE = 100_000  # of a cell, scored at once
 # Every item goes to each block of users and the other way round, so larger blocks mean fewer copies.
 BLOCK_USERS = 16_384
 BLOCK_ITEMS = 32_768
@@ -141,10 +148,21 @@ def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, rounds: int = RO
     """Train (user_factors, item_factors), each (id, factors), users first.
 
     The penalty ``reg`` |x|^2 counts once for each vector or, with ``per_rating``, once for each of its ratings."""
+    return tuple(side.select("id", "factors") for side in als_models(ratings, [(reg, per_rating)], rank, rounds, init))
+
+
+def als_models(ratings: DataFrame, penalties: Sequence[tuple[float, bool]], rank: int = RANK, rounds: int = ROUNDS,
+               init: str = "hash") -> tuple[DataFrame, DataFrame]:
+    """Train one model for each penalty (reg, per_rating) at once: the factors (model, id, factors) of users and items.
+
+    Models are numbered from 0 in the order of ``penalties``."""
     if rounds < 1:
-        return tuple(materialize(start_factors(ratings, side, rank, init), f"als-{side}s") for side in ("user", "item"))
+        models = F.explode(F.sequence(F.lit(0), F.lit(len(penalties) - 1))).alias("model")
+        return tuple(materialize(start_factors(ratings, side, rank, init).select(models, "id", "factors"), f"als-{side}s")
+                     for side in ("user", "item"))
     start = _constant(rank) if init == "constant" else _hashed("item", "id", rank)
-    return als_blocks.train(ratings, start, int(rank), als_blocks.Penalty(float(reg), per_rating), int(rounds))
+    return als_blocks.train(ratings, start, int(rank), [als_blocks.Penalty(float(reg), per_rating) for reg, per_rating in penalties],
+                            int(rounds))
 
 
 def als_factor_table(users: DataFrame, items: DataFrame) -> DataFrame:
@@ -169,6 +187,56 @@ def predict(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
                              dot("xu", "yi"))).drop("xu", "yi")
 
 
+def model_errors(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """(model, part, n, rmse): errors of each model's x_user . y_item over each ``part`` of the ratings.
+
+    ``users`` and ``items`` are (model, id, factors). Ratings whose user or movie a model doesn't know don't count.
+
+    Users and items are hashed into the rows and columns of a grid, and each rating moves once, into its cell. Factors are
+    copied along their row or column, so ratings never carry the factors of all models through a shuffle.
+    """
+    side = max(1, math.ceil(math.sqrt(ratings.count() / CELL_RATINGS)))
+    line = lambda key: F.pmod(F.xxhash64(key), F.lit(side)).cast("int")
+    along = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    cells = ratings.select((line("user_id") * side + line("item_id")).alias("cell"), "user_id", "item_id",
+                           F.col("rating").cast("double").alias("rating"), "part")
+    factors = users.select(along.alias("at"), F.lit(True).alias("user"), "model", "id", "factors").withColumn(
+        "cell", line("id") * side + F.col("at")).unionByName(
+        items.select(along.alias("at"), F.lit(False).alias("user"), "model", "id", "factors").withColumn(
+            "cell", F.col("at") * side + line("id"))).drop("at")
+
+    def score(rated: pa.Table, known: pa.Table) -> pa.Table:
+        found = {"model": [], "part": [], "n": [], "total": []}
+        parts = pc.unique(rated["part"]).to_pylist()
+        part = pc.index_in(rated["part"], pa.array(parts, pa.string())).to_numpy()
+        keys, rating = {True: rated["user_id"].to_numpy(), False: rated["item_id"].to_numpy()}, rated["rating"].to_numpy()
+        for model in pc.unique(known["model"]).to_pylist() if len(rated) else ():
+            mine, sides_of = known.filter(pc.equal(known["model"], model)), {}
+            for user in (True, False):
+                rows = mine.filter(pc.equal(mine["user"], user)).sort_by("id")
+                sides_of[user] = rows["id"].to_numpy(), rows["factors"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+            if not all(len(ids) for ids, _ in sides_of.values()):
+                continue
+            n, total = np.zeros(len(parts), np.int64), np.zeros(len(parts))
+            for at in range(0, len(rating), RATINGS_AT_ONCE):
+                some, sides, both = slice(at, at + RATINGS_AT_ONCE), [], True
+                for user, (ids, values) in sides_of.items():
+                    row = np.minimum(np.searchsorted(ids, keys[user][some]), len(ids) - 1)
+                    both = both & (ids[row] == keys[user][some])
+                    sides.append(values[row])
+                error = (rating[some] - np.einsum("ij,ij->i", *sides))[both]
+                n += np.bincount(part[some][both], minlength=len(parts))
+                total += np.bincount(part[some][both], error ** 2, len(parts))
+            for values, more in zip(found.values(), ([model] * len(parts), parts, n, total)):
+                values.extend(more)
+        return pa.table(found, pa.schema({"model": pa.int32(), "part": pa.string(), "n": pa.int64(), "total": pa.float64()}))
+
+    scored = cells.groupBy("cell").cogroup(factors.groupBy("cell")).applyInArrow(
+        score, "model int, part string, n long, total double")
+    return scored.where("n > 0").groupBy("model", "part").agg(
+        F.sum("n").alias("n"), F.sqrt(F.sum("total") / F.sum("n")).alias("rmse"))
+
+
 def train_factors(ratings: DataFrame, path: str, rank: int = RANK, reg: float = REG,
                   rounds: int = ROUNDS, per_rating: bool = False) -> None:
     """Learn the factors of users and items and save both tables under ``path``."""

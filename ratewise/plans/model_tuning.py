@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.plans.factorization import predict, saved_factors, train_factors
+from ratewise.plans.factorization import als_models, model_errors, saved_factors, train_factors
 from ratewise.session import materialize, scratch_path
 from ratewise.sources import tables
 
@@ -17,12 +17,9 @@ ONCE, PER_RATING = "once", "per_rating"
 SETTINGS = ((ONCE, 1.0), (ONCE, 10.0), (PER_RATING, 0.1), (PER_RATING, 1.0))
 
 
-def _errors(ratings: DataFrame, model: str) -> dict[str, tuple[int, float]]:
-    """For each ``part`` of the ratings whose user and movie the model knows: their number and root mean square error."""
-    scored = predict(ratings, *saved_factors(ratings.sparkSession, model)).where(F.col("prediction").isNotNull())
-    found = scored.groupBy("part").agg(F.count("*").alias("n"), F.sqrt(F.avg(
-        (F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"))
-    return {row.part: (row.n, row.rmse) for row in found.collect()}
+def _errors(ratings: DataFrame, users: DataFrame, items: DataFrame) -> dict[tuple[int, str], tuple[int, float]]:
+    """For each model and ``part`` of the ratings whose user and movie it knows: their number and root mean square error."""
+    return {(row.model, row.part): (row.n, row.rmse) for row in model_errors(ratings, users, items).collect()}
 
 
 def tune(ratings: DataFrame, path: str, settings: Sequence[tuple[str, float]] = SETTINGS,
@@ -30,25 +27,22 @@ def tune(ratings: DataFrame, path: str, settings: Sequence[tuple[str, float]] =
     """Train one model for each setting (penalty, reg), and the best one anew on all but the latest ratings.
 
     Ratings before ``valid_from`` train, those before ``test_from`` choose the setting with the least
-    error (the first of equals), and the rest test the chosen model, whose factors
-    are saved under ``path``. Only ratings whose user and movie were trained on count. Rows
-    without a user, movie, rating or time take no part. Returns (penalty, reg, train_rmse, n_valid,
-    valid_rmse, chosen, n_test, test_rmse), one row for each setting; test_rmse is null but for the chosen one.
+    error (the first of equals), and the rest test the chosen model, whose factors are saved under ``path``.
+    All settings are trained at once, over ratings laid out once. Only ratings whose user and movie were
+    trained on count. Rows without a user, movie, rating or time take no part. Returns (penalty, reg, train_rmse,
+    n_valid, valid_rmse, chosen, n_test, test_rmse), one row for each setting; test_rmse is null but for the chosen one.
     """
     spark = ratings.sparkSession
     part = F.when(F.col("ts") < valid_from, "train").when(F.col("ts") < test_from, "valid").otherwise("test")
     parts = materialize(ratings.select("user_id", "item_id", "rating", "ts").dropna().withColumn("part", part), "parts")
-    early = parts.where("part = 'train'")
-    results = []
-    for penalty, reg in settings:
-        model = scratch_path(spark, "tuned-model")
-        train_factors(early, model, reg=reg, per_rating=penalty == PER_RATING)
-        errors = _errors(parts.where("part != 'test'"), model)
-        results.append((errors.get("train", (0, None))[1], *errors.get("valid", (0, None))))
+    known = parts.where("part != 'test'")
+    errors = _errors(known, *als_models(parts.where("part = 'train'"), [(reg, penalty == PER_RATING) for penalty, reg in settings]))
+    results = [(errors.get((i, "train"), (0, None))[1], *errors.get((i, "valid"), (0, None))) for i in range(len(settings))]
     best = min(range(len(results)), key=lambda i: (results[i][2] is None, results[i][2] or 0.0, i))
     penalty, reg = settings[best]
-    train_factors(parts.where("part != 'test'"), path, reg=reg, per_rating=penalty == PER_RATING)
-    n_test, test_rmse = _errors(parts.where("part = 'test'"), path).get("test", (0, None))
+    train_factors(known, path, reg=reg, per_rating=penalty == PER_RATING)
+    saved = (side.withColumn("model", F.lit(best)) for side in saved_factors(spark, path))
+    n_test, test_rmse = _errors(parts.where("part = 'test'"), *saved).get((best, "test"), (0, None))
     return spark.createDataFrame(
         [(*setting, *result, i == best, n_test, test_rmse if i == best else None)
          for i, (setting, result) in enumerate(zip(settings, results))],

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from ratewise.plans import als_blocks, model_tuning
-from ratewise.plans.factorization import als, saved_factors, start_factors
+from ratewise.plans import als_blocks, factorization, model_tuning
+from ratewise.plans.factorization import als, als_models, model_errors, saved_factors, start_factors
+from ratewise.session import materialize
 from ratewise.sources import tables
 
 
@@ -60,3 +61,43 @@ def test_choice_of_a_penalty(spark, sf0001, scratch_dir):
 def test_nothing_to_choose_from(spark, sf0001, scratch_dir):
     got = model_tuning.tune(tables.ratings(spark, sf0001).limit(0), scratch_dir + "/none", (("once", 1.0),)).collect()
     assert [tuple(r) for r in got] == [("once", 1.0, None, 0, None, True, 0, None)]
+
+
+def test_ratings_are_laid_out_once_for_all_settings(spark, sf0001, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(als_blocks, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    got = model_tuning.tune(tables.ratings(spark, sf0001), scratch_dir + "/once").collect()
+    assert len(got) == 4 and written.count("placed-ratings") == 2  # all settings, then the chosen one anew
+
+
+@pytest.mark.parametrize("block_ratings", [500_000, 60])
+def test_models_trained_together_equal_those_trained_alone(spark, sf0001, monkeypatch, block_ratings):
+    monkeypatch.setattr(als_blocks, "BLOCK_RATINGS", block_ratings)  # 60: busy users and movies are split
+    monkeypatch.setattr(als_blocks, "WORTHWHILE", 100)
+    ratings, penalties = tables.ratings(spark, sf0001), [(1.0, False), (0.1, True)]
+    together = als_models(ratings, penalties, rounds=2)
+    for model, (reg, per_rating) in enumerate(penalties):
+        for got, alone in zip(together, als(ratings, reg=reg, per_rating=per_rating, rounds=2)):
+            got = {r.id: r.factors for r in got.where(f"model = {model}").collect()}
+            alone = {r.id: r.factors for r in alone.collect()}
+            assert got.keys() == alone.keys()
+            assert all(np.allclose(got[i], alone[i], atol=1e-8) for i in alone)
+
+
+@pytest.mark.parametrize("cell_ratings", [2_000_000, 100])
+def test_errors_of_several_models(spark, monkeypatch, cell_ratings):
+    monkeypatch.setattr(factorization, "CELL_RATINGS", cell_ratings)
+    monkeypatch.setattr(factorization, "RATINGS_AT_ONCE", 30)
+    rng = np.random.default_rng(1)
+    rows = [(int(u), int(i), float(r), ("a", "b")[u % 2]) for u, i, r in zip(*rng.integers(0, 40, (2, 900)), rng.integers(1, 6, 900))]
+    sides = [[(m, k, rng.random(3).tolist()) for m in (0, 1) for k in range(m, 30 + m)] for _ in range(2)]
+    users, items = ({(m, k): np.array(f) for m, k, f in side} for side in sides)
+    got = model_errors(spark.createDataFrame(rows, "user_id long, item_id long, rating double, part string"),
+                       *(spark.createDataFrame(side, "model int, id long, factors array<double>") for side in sides))
+    wanted = {}
+    for m in (0, 1):
+        for u, i, r, part in rows:
+            if (m, u) in users and (m, i) in items:
+                wanted.setdefault((m, part), []).append((r - users[m, u] @ items[m, i]) ** 2)
+    assert {(r.model, r.part): (r.n, pytest.approx(r.rmse)) for r in got.collect()} == {
+        k: (len(v), np.sqrt(np.mean(v))) for k, v in wanted.items()}
