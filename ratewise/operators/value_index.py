@@ -2,8 +2,8 @@
 
 The index holds a table's rows once more, in one part for each value of a column,
 so a lookup by value reads that part alone. A merge finds out which rows it really
-changes and rewrites only the parts that these leave or enter; all other parts
-keep their files.
+changes and rewrites only the parts that these leave or enter, from the table's new rows; all
+other parts keep their files.
 
 Every merge writes new folders under the table's root and then, last of all, a
 small list that says which merge wrote each part. Readers follow the newest list,
@@ -15,6 +15,7 @@ as ratings.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +28,11 @@ from ratewise.operators.keyed import latest_per_key
 CODEC = "zstd"  # each merge writes the table anew, so small files pay
 
 
+def _plain(value):
+    """The value as a key of dictionaries: NaN, which doesn't equal itself, as one object."""
+    return math.nan if value != value else value
+
+
 @dataclass
 class IndexedTable:
     """A table with one row a key, the one with the greatest version, indexed by ``value``.
@@ -56,7 +62,11 @@ class IndexedTable:
         merges = self._merges()
         if not merges:
             return {}
-        return {r["value"]: r["merge"] for r in self.spark.read.parquet(self._folder("parts", merges[-1])).collect()}
+        listed = self.spark.read.schema(self._listed()).parquet(self._folder("parts", merges[-1]))
+        return {_plain(r["value"]): r["merge"] for r in listed.collect()}
+
+    def _listed(self) -> T.StructType:
+        return T.StructType([T.StructField("value", self.schema[self.value].dataType), T.StructField("merge", T.IntegerType())])
 
     def rows(self) -> DataFrame:
         """The table's current rows."""
@@ -89,23 +99,24 @@ class IndexedTable:
                              F.lit(True).alias("_known"))
         won = new.join(old, self.key, "left").where(
             F.col("_known").isNull() | (F.col(self.version) > F.col("_version"))
-            | (F.col(self.version).isNotNull() & F.col("_version").isNull()))
+            | (F.col(self.version).isNotNull() & F.col("_version").isNull())).select(*self.schema.names, "_before")
         won.write.mode("overwrite").parquet(self._folder("changes", number), compression=CODEC)
-        won = self.spark.read.parquet(self._folder("changes", number))
-        changed = won.select(*self.schema.names)
+        won = self.spark.read.schema(won.schema).parquet(self._folder("changes", number))
 
-        current.join(won.select(self.key), self.key, "left_anti").unionByName(changed).write.mode(
+        current.join(won.select(self.key), self.key, "left_anti").unionByName(won.drop("_before")).write.mode(
             "overwrite").parquet(self._folder("rows", number), compression=CODEC)
 
-        touched = [r[0] for r in won.select(F.explode(F.array(self.value, "_before")).alias("v"))
-                   .where("v IS NOT NULL").distinct().collect()]  # one row a value
-        kept = self.lookup(touched).join(won.select(self.key), self.key, "left_anti")
-        (kept.unionByName(changed.where(F.col(self.value).isNotNull())).write.mode("overwrite")
-         .partitionBy(self.value).parquet(self._folder("index", number), compression=CODEC))
-        filled = {r[0] for r in self.spark.read.schema(self.schema).parquet(self._folder("index", number))
-                  .select(self.value).distinct().collect()}
-        parts |= {value: number if value in filled else None for value in touched}
-        listed = T.StructType([T.StructField("value", self.schema[self.value].dataType), T.StructField("merge", T.IntegerType())])
-        self.spark.createDataFrame(list(parts.items()), listed).coalesce(1).write.mode("overwrite").parquet(
+        sides = F.array(F.struct(F.col(self.value).alias("value"), F.lit(True).alias("entered")),
+                        F.struct(F.col("_before").alias("value"), F.lit(False).alias("entered")))
+        touched = {_plain(r["value"]): r["entered"] for r in won.select(F.explode(sides).alias("side")).select("side.*")
+                   .where("value IS NOT NULL").groupBy("value").agg(F.max("entered").alias("entered")).collect()}  # one row a value
+        (self.spark.read.schema(self.schema).parquet(self._folder("rows", number)).where(F.col(self.value).isin(list(touched)))
+         .write.mode("overwrite").partitionBy(self.value).parquet(self._folder("index", number), compression=CODEC))
+        # A part that rows entered is not empty; only those that rows did nothing but leave need a look.
+        left = [value for value, entered in touched.items() if not entered]
+        emptied = set(left) - {_plain(r[0]) for r in self.spark.read.schema(self.schema).parquet(self._folder("index", number))
+                               .where(F.col(self.value).isin(left)).select(self.value).distinct().collect()} if left else set()
+        parts |= {value: None if value in emptied else number for value in touched}
+        self.spark.createDataFrame(list(parts.items()), self._listed()).coalesce(1).write.mode("overwrite").parquet(
             self._folder("parts", number))
         return won.select(self.key, F.col("_before").alias("before"), F.col(self.value).alias("after"))

@@ -7,6 +7,8 @@ import os
 import random
 import re
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from ratewise.operators.keyed import latest_per_key
 from ratewise.operators.value_index import IndexedTable
 from ratewise.plans.review_index import REVIEW_INDEX_UPSERTS_SQL, run_review_index_upserts
@@ -56,3 +58,23 @@ def test_latest_rows_are_shuffled_once(spark, capsys):
     latest.explain("formatted")
     exchanged = re.search(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out).group(1)
     assert len(exchanged.split(", ")) == 2, exchanged  # the key and one struct
+
+
+def test_values_that_are_no_numbers_have_one_part(spark, scratch_dir):
+    schema, nan = "id string, stars double, seq long", float("nan")
+    table = IndexedTable(spark, scratch_dir, spark.createDataFrame([], schema).schema, "id", "stars")
+    for rows in ([("a", nan, 1), ("b", nan, 1), ("c", 1.0, 1)], [("a", 1.0, 2), ("d", nan, 2)]):
+        table.merge(spark.createDataFrame(rows, schema))
+    assert len(table.parts()) == 2
+    assert sorted((r.id, str(r.stars)) for r in table.lookup().collect()) == [("a", "1.0"), ("b", "nan"), ("c", "1.0"), ("d", "nan")]
+
+
+def test_index_parts_are_written_without_another_join(spark, scratch_dir, monkeypatch):
+    schema = "id string, stars double, seq long"
+    table = IndexedTable(spark, scratch_dir, spark.createDataFrame([], schema).schema, "id", "stars")
+    table.merge(spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], schema))
+    joins, join = [], DataFrame.join
+    monkeypatch.setattr(DataFrame, "join", lambda *args: joins.append(args[-1]) or join(*args))
+    table.merge(spark.createDataFrame([("a", 2.0, 2)], schema))
+    assert joins == ["left", "left_anti"]  # what changes, and the rows that stay
+    assert table.parts() == {1.0: None, 2.0: 1}
