Daily rating counts: write each day once, in few files

Symptom: stream_daily_rating_counts spent most of its CPU time on writing small files.
Evidence: Over 121814 ratings of 1096 days, executors used 59.6 CPU seconds in 97 tasks and read 553682 rows; every task that wrote (day, user) totals opened a file for each day, and a first load was copied once more before that.
Fix: Totals are brought together by day before they are written, large days split over several tasks; totals are copied first only if they replace others; these jobs plan with adaptive execution.
Effect: at 1 GB of input CPU 904 -> 465 s, shuffle 0.14 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.17 GB, longest task 68 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3184 -> 2171 s, shuffle 0.84 -> 1.54 GB, spill 0.56 -> 0.50 GB, read 1.38 -> 0.98 GB, longest task 189 -> 134 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 834 -> 435 s, shuffle 0.12 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 58 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -64,14 +64,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, session: SparkSession | None = None):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
     back: one job, and the result has no lineage to recompute if an
     executor is lost (unlike ``checkpoint(eager=True)``, which runs the plan
-    once to count and again to write)."""
+    once to count and again to write).
+
+    ``session`` reads it back in place of the frame's own: the sessions that
+    stateful streams give their batches plan without adaptive execution."""
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return (session or df.sparkSession).read.parquet(path)
 
 
 # Target bytes per partition for data the library sizes itself.

@@ -172,7 +172,7 @@ def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: st
         day = F.date_from_unix_date(
             F.floor(F.unix_seconds(F.col("w.start")) / F.lit(86400)).cast("int"))
         changed = materialize(batch.select(day.alias("day"), "user_id", "n_rows", "sum_rating"),
-                              "daily-changed")
+                              "daily-changed", spark)
         touched = [r["day"] for r in changed.select("day").distinct().collect()]
         if not touched:
             return
@@ -183,9 +183,11 @@ def daily_rating_counts(ratings_stream: DataFrame, out_root: str, checkpoint: st
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             existing = None
-        merged = materialize(merge_snapshot(existing, changed, ["day", "user_id"]),
-                             "daily-merged")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = merge_snapshot(existing, changed, ["day", "user_id"])
+        if existing is not None:  # it reads the partitions that it will replace
+            merged = materialize(merged, "daily-merged")
+        # Each day goes to one task, or to a few if it is large, so that it gets few files.
+        (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(pairs_root))
         days = merged.groupBy("day").agg(
             F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"),

@@ -3,6 +3,7 @@ micro-batches and a restart from the checkpoint."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pandas as pd
@@ -78,6 +79,25 @@ def test_daily_counts_stream(spark, sf001, scratch_dir):
     assert_same_rows(got, exp)
 
 
+def test_each_day_gets_one_file(spark, scratch_dir):
+    day = 86400
+    rows = [(user, user % 7, float(user % 5), d * day + user) for user in range(40) for d in range(12)]
+    rows += [(1, 1, 4.0, 3 * day), (1, 1, 4.0, 3 * day)]  # repeats count
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    def load(part, name):
+        spark.createDataFrame(part, SCHEMAS["ratings"]).write.parquet(f"{landing}/{name}")
+        return J.daily_rating_counts(path_stream(spark, landing + "/*", SCHEMAS["ratings"]), out, scratch_dir + "/ckpt")
+    load(rows[::2], "a")
+    assert {len(files) for folder, _, names in os.walk(f"{out}/pairs") if "day=" in folder
+            for files in [[n for n in names if n.endswith(".parquet")]]} == {1}
+    got = {r["day"]: (r["n_rows"], r["n_users"], r["mean_rating"]) for r in load(rows[1::2], "b").collect()}
+    days = {}
+    for user, _, rating, ts in rows:
+        days.setdefault(ts // day, []).append((user, rating))
+    assert got == {datetime.date(1970, 1, 1) + datetime.timedelta(d): (len(x), len({u for u, _ in x}), sum(r for _, r in x) / len(x))
+                   for d, x in days.items()}
+
+
 def test_top_rated_stream(spark, odd_dir, scratch_dir):
     rev, biz = tables.reviews(spark, odd_dir), tables.businesses(spark, odd_dir)
     landing_r, landing_b = os.path.join(scratch_dir, "r"), os.path.join(scratch_dir, "b")
