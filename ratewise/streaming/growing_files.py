@@ -24,37 +24,40 @@ from ratewise.streaming.changelog import append_batch, read_snapshot, run_to_end
 STATE = "file string, n_lines long, start long, fragment string"
 
 
-def _opened(lines: DataFrame, state: DataFrame) -> DataFrame:
-    """The batch's lines after each file's open fragment, which takes the number before theirs."""
-    grown = lines.groupBy("file").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"),
-                                      F.max("line_no").alias("last")).join(state, "file", "left")
+def _grown(lines: DataFrame, state: DataFrame) -> DataFrame:
+    """Each file of the batch with its last line and the state before; an error if lines are missing."""
+    grown = materialize(lines.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
+    ).join(state, "file", "left"), "grown-files")
     wrong = grown.where((F.col("first") != F.coalesce("n_lines", F.lit(0)) + 1)
                         | (F.col("last") - F.col("first") + 1 != F.col("n"))).first()
     if wrong:
         raise ValueError(f"lines of {wrong['file']} must follow the {wrong['n_lines'] or 0} before without gaps: "
                          f"found {wrong['n']} lines, numbered {wrong['first']} to {wrong['last']}")
-    return lines.select("file", "line_no", "line").unionByName(grown.where("fragment IS NOT NULL").select(
-        "file", F.col("n_lines").alias("line_no"), F.col("fragment").alias("line")))
+    return grown
 
 
 def _repair(lines: DataFrame, state: DataFrame, root: str, batch_id: int) -> None:
     """Publish the units that the batch completes, and the state after it."""
     lines = materialize(lines.select("file", "line_no", "line"), "grown-lines")
-    before = state.select("file", F.col("n_lines").alias("line_no"), "start")
+    files = _grown(lines, state)
+    # A file's open fragment is read as one line that takes the number before the batch's.
+    opened = lines.unionByName(files.where("fragment IS NOT NULL").select(
+        "file", F.col("n_lines").alias("line_no"), F.col("fragment").alias("line")))
+    before = files.select("file", F.col("n_lines").alias("line_no"), "start")
     units = materialize(
-        records.recover_stretches(_opened(lines, state), 4).join(before, ["file", "line_no"], "left")
+        records.recover_stretches(opened, 4).join(before, ["file", "line_no"], "left")
         .select("file", "line_no", F.coalesce("start", "line_no").alias("start"), "text", "status"), "grown-units")
 
     # A fragment that nothing followed is open; a complete line or an overflow after it would have closed it.
     last = units.groupBy("file").agg(F.max("line_no").alias("line_no"))
-    end = units.join(last, ["file", "line_no"])
-    open_now = end.where("status = 'too_few_fields'").select("file", "line_no", "start", F.col("text").alias("fragment"))
+    open_now = materialize(units.where("status = 'too_few_fields'").join(last, ["file", "line_no"]).select(
+        "file", "line_no", "start", F.col("text").alias("fragment")), "open-fragments")
     closed = units.join(open_now.select("file", "line_no"), ["file", "line_no"], "left_anti")
     _publish(closed.select("file", F.col("start").alias("line_no"), "text", "status"), root, batch_id)
 
-    grown = lines.groupBy("file").agg(F.max("line_no").alias("n_lines")).join(
-        open_now.drop("line_no"), "file", "left").select("file", "n_lines", "start", "fragment")
-    write_snapshot(state.join(grown.select("file"), "file", "left_anti").unionByName(grown), f"{root}/state", batch_id)
+    grown = files.select("file", F.col("last").alias("n_lines")).join(open_now.drop("line_no"), "file", "left")
+    write_snapshot(state.join(files.select("file"), "file", "left_anti").unionByName(grown), f"{root}/state", batch_id)
 
 
 def _publish(units: DataFrame, root: str, batch_id: int) -> None:

@@ -9,6 +9,7 @@ import pytest
 
 from ratewise.plans.text_jobs import load_review_text, review_text_rejects
 from ratewise.sources.tables import SCHEMAS
+from ratewise.streaming import growing_files
 from ratewise.streaming.changelog import path_stream
 from ratewise.streaming.growing_files import follow_review_text, followed_reviews, rejected_text
 from tests.helpers import assert_same_rows
@@ -53,3 +54,17 @@ def test_records_appear_when_they_are_complete(spark, scratch_dir):
     spark.createDataFrame([("f", 99, "a^b^c^1")], LINES).select(*schema.names).write.parquet(f"{landing}/gap")
     with pytest.raises(Exception, match="must follow"):
         follow_review_text(path_stream(spark, landing + "/*", schema), out, checkpoint)
+
+
+def test_lines_are_counted_once_a_batch(spark, scratch_dir, monkeypatch):
+    plans, recover = [], growing_files.records.recover_stretches
+
+    def seen(lines, *args):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return recover(lines, *args)
+
+    monkeypatch.setattr(growing_files.records, "recover_stretches", seen)
+    lines = spark.createDataFrame([("f", 1, "a^b^c^1"), ("f", 2, "d^e")], LINES)
+    growing_files._repair(lines, growing_files._state(spark, scratch_dir), scratch_dir, 0)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]  # the repair reads its lines several times
+    assert [r["fragment"] for r in growing_files._state(spark, scratch_dir).collect()] == ["d^e"]
